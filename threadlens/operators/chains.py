@@ -9,7 +9,10 @@ holds a single hourly slice of a run.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,3 +99,8 @@ def chain_pages(lines: DataFrame) -> DataFrame:
     """
     walked = _facts(lines).groupBy("file_name").applyInPandas(_walk_one, WALK_SCHEMA)
     return walked.select("file_name", F.col("page_seq").cast("int"), F.col("line_no").cast("int"), "status")
+
+
+# Executors need not have this package installed: its worker-side code is
+# shipped with the job, by value, instead of being imported there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -60,13 +60,13 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
     number is recovered; a landed file holds one hourly slice, so it stays
     small next to a task's memory.
     """
-    files = spark.read.schema(LANDED_FILES).option("wholetext", True).text(root)
+    files = spark.read.schema(LANDED_FILES).text(root, wholetext=True)
     return _lines_of_files(files)
 
 
 def stream_landed(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landed files as a stream of lines, new files picked up as they land."""
-    reader = spark.readStream.schema(LANDED_FILES).option("wholetext", True)
+    reader = spark.readStream.schema(LANDED_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _lines_of_files(reader.text(root))
+    return _lines_of_files(reader.text(root, wholetext=True))

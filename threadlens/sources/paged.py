@@ -18,10 +18,13 @@ pages; the source instead emits one row for that slice with its ``status``.
 
 from __future__ import annotations
 
+import sys
+
 import importlib
 import json
 from collections.abc import Callable, Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 SOURCE_NAME = "threadlens_pages"
@@ -123,7 +126,8 @@ class PagedSearchReader(DataSourceReader):
         return [_SlicePartition(s) for s in self.slices]
 
     def read(self, partition):
-        factory = _load(self.options.get("fetcher", f"{__name__}:RecordedPages"))(self.options)
+        spec = self.options.get("fetcher")
+        factory = (_load(spec) if spec else RecordedPages)(self.options)
         name = partition.slice_name
         rows = []
         try:
@@ -156,3 +160,8 @@ def read_paged(spark, slices: list[str], **options):
     """Read every slice's chain in parallel; returns pages plus one row per failed slice."""
     spark.dataSource.register(PagedSearchSource)
     return spark.read.format(SOURCE_NAME).option("slices", json.dumps(list(slices))).options(**options).load()
+
+
+# Executors need not have this package installed: its worker-side code is
+# shipped with the job, by value, instead of being imported there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

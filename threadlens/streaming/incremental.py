@@ -28,10 +28,10 @@ def start_incremental_silver(
     fmt: str = "parquet",
 ) -> StreamingQuery:
     """Start the stream with an available-now trigger: process what has landed, then stop."""
-    reader = spark.readStream.schema(LANDED_FILES).option("wholetext", True)
+    reader = spark.readStream.schema(LANDED_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.text(bronze_root).select("extract_date")
+    files = reader.text(bronze_root, wholetext=True).select("extract_date")
 
     def rebuild_dates(batch: DataFrame, batch_id: int) -> None:
         # One row per new file: the dates are a handful of values.
