@@ -105,6 +105,8 @@ def export_csv(df: DataFrame, path: str) -> None:
         .option("header", True)
         .option("escape", '"')
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -117,6 +119,8 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         .option("escape", '"')
         .option("multiLine", True)
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
