@@ -1,4 +1,4 @@
-"""Forecast of daily keyword mentions: linear trend times a weekday profile."""
+"""Forecast of daily keyword mentions: a robust level times a weekday profile."""
 
 from __future__ import annotations
 
@@ -17,43 +17,36 @@ def daily_mentions(posts: DataFrame, keyword: str) -> DataFrame:
     return m.where(F.col(DAY).isNotNull()).groupBy(DAY).agg(F.count_distinct("id").alias("n_posts"))
 
 
-def fit_and_forecast(series: DataFrame, horizon: int = 7, z: float = 1.96) -> DataFrame:
+def fit_and_forecast(series: DataFrame, horizon: int = 7, window_days: int = 28) -> DataFrame:
     """Forecast ``horizon`` days after the last day of a daily series (created_date, n_posts).
 
-    The weekday profile is each weekday's mean over the overall mean; the
-    deseasonalised series gets a least-squares line, whose coefficients come
-    from five sums.  Only those sums and the last date reach the driver.
-    Returns forecast_date, weekday, n_posts_forecast and an approximate
-    95% band (lower, upper) from the residual spread.
+    Mention counts are bursty (a viral day can triple the volume), so the
+    model is robust rather than least-squares: the level is the median of
+    the last ``window_days`` days and each weekday gets the median ratio of
+    its days to that level.  The band spans the 10th to 90th percentile of
+    the observed ratio of actual to fitted values.  All statistics are Spark
+    aggregates over the daily series; only a few numbers reach the driver.
+    Returns forecast_date, weekday, n_posts_forecast, lower and upper.
     """
-    s = series.select(DAY, F.col("n_posts").cast("double").alias("y"), weekday(DAY).alias("weekday"))
-    first = s.agg(F.min(DAY).alias("d0"), F.max(DAY).alias("d1"), F.avg("y").alias("mean")).first()
-    if first["d0"] is None:
+    s = series.select(DAY, F.col("n_posts").cast("double").alias("y"))
+    last = s.agg(F.max(DAY).alias("d1")).first()["d1"]
+    if last is None:
         return s.sparkSession.createDataFrame([], "forecast_date date, weekday string, n_posts_forecast double, lower double, upper double")
-    mean = first["mean"] or 1.0
-    profile = s.groupBy("weekday").agg((F.avg("y") / F.lit(mean)).alias("f"))
-    t = F.datediff(F.col(DAY), F.lit(first["d0"])).cast("double")
-    de = s.join(profile, "weekday").select(t.alias("t"), (F.col("y") / F.when(F.col("f") > 0, F.col("f")).otherwise(F.lit(1.0))).alias("z"), "y", "f")
-    sums = de.agg(
-        F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("z").alias("sz"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"), F.sum(F.col("t") * F.col("z")).alias("stz"),
-    ).first()
-    n, st, sz, stt, stz = sums["n"], sums["st"], sums["sz"], sums["stt"], sums["stz"]
-    denom = n * stt - st * st
-    slope = (n * stz - st * sz) / denom if denom else 0.0
-    intercept = (sz - slope * st) / n
-    fitted = F.lit(intercept) + F.lit(slope) * F.col("t")
-    resid = de.agg(F.stddev_samp(F.col("y") - fitted * F.col("f")).alias("sd")).first()["sd"] or 0.0
-    days = s.sparkSession.range(1, horizon + 1).select(F.date_add(F.lit(first["d1"]), F.col("id").cast("int")).alias("forecast_date"))
+    recent = s.where(F.col(DAY) > F.date_sub(F.lit(last), window_days)).withColumn("weekday", weekday(DAY))
+    level = recent.agg(F.percentile_approx("y", 0.5, 10000).alias("m")).first()["m"] or 0.0
+    ratio = F.col("y") / F.lit(level if level > 0 else 1.0)
+    profile = recent.groupBy("weekday").agg(F.percentile_approx(ratio, 0.5, 10000).alias("f"))
+    fitted = recent.join(profile, "weekday").select((F.col("y") / F.greatest(F.col("f") * F.lit(level), F.lit(1e-9))).alias("r"))
+    q = fitted.agg(F.percentile_approx("r", [0.1, 0.9], 10000).alias("q")).first()["q"] or [1.0, 1.0]
+    days = s.sparkSession.range(1, horizon + 1).select(F.date_add(F.lit(last), F.col("id").cast("int")).alias("forecast_date"))
     out = days.withColumn("weekday", weekday("forecast_date")).join(profile, "weekday", "left")
-    tf = F.datediff("forecast_date", F.lit(first["d0"])).cast("double")
-    pred = F.greatest((F.lit(intercept) + F.lit(slope) * tf) * F.coalesce(F.col("f"), F.lit(1.0)), F.lit(0.0))
+    pred = F.lit(level) * F.coalesce(F.col("f"), F.lit(1.0))
     return out.select(
         "forecast_date",
         "weekday",
         pred.alias("n_posts_forecast"),
-        F.greatest(pred - F.lit(z * resid), F.lit(0.0)).alias("lower"),
-        (pred + F.lit(z * resid)).alias("upper"),
+        (pred * F.lit(min(q[0], 1.0))).alias("lower"),
+        (pred * F.lit(max(q[1], 1.0))).alias("upper"),
     )
 
 

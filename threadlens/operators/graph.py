@@ -1,10 +1,11 @@
 """Reply-network analytics: communities and influence ranks.
 
 Both are iterative DataFrame jobs: each round is a join of the edge list
-with the current per-node values and an aggregation, and the lineage is cut
-with a reliable checkpoint every few rounds so that a lost executor costs
-at most those rounds.  Nothing is collected but one convergence number per
-round.
+with the current per-node values and an aggregation.  Every round's result
+is written as a reliable checkpoint, which keeps the plan of the next round
+small (a round reads the previous one twice, so uncut plans would double
+per round) and means a lost executor costs at most one round.  Nothing is
+collected but a couple of convergence numbers per round.
 """
 
 from __future__ import annotations
@@ -15,9 +16,6 @@ from pyspark.sql import functions as F
 
 from threadlens.session import cut_lineage
 
-CHECKPOINT_EVERY = 5
-
-
 def reply_edges(posts: DataFrame, exclude: str | None = None) -> DataFrame:
     """Undirected reply edges (u, v) as BIGINT ids, both directions, distinct.
 
@@ -52,9 +50,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         jumped = hooked.join(parent, hooked.label == parent.p, "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label")
         )
-        jumped = cut_lineage(jumped) if i % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1 else jumped.persist(StorageLevel.MEMORY_AND_DISK)
+        jumped = cut_lineage(jumped)
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels.unpersist()
         labels = jumped
         if changed == 0:
             break
@@ -73,39 +70,53 @@ def reply_graph_components(posts: DataFrame, brand: str) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 300
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 300, partitions: int | None = None
 ) -> DataFrame:
     """Weighted PageRank over (src, dst, w); rank mass of sink nodes is spread evenly.
 
     ``r(v) = (1-d)/n + d * (sum_{u->v} r(u) w(u,v) / W(u) + S/n)`` where S is
     the rank held by nodes without out-edges.  Iterates until the L1 change
     is below ``tol``.  Returns (node, rank) with ranks summing to 1.
+
+    The normalised edges are hash-partitioned by source and the ranks by
+    node with the same number of partitions, so each round joins them
+    without a shuffle; the only exchange per round is the sum per target.
+    One action per round brings back two numbers: the change and S.
     """
+    spark = edges.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_W"))
-    norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
-    norm = norm.persist(StorageLevel.MEMORY_AND_DISK)
+    norm = (
+        edges.join(out_w, "src")
+        .select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
+        .repartition(parts, "src")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    nodes = cut_lineage(nodes.join(has_out, "node", "left").select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
+    nodes = nodes.join(has_out, "node", "left").select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
+    nodes = cut_lineage(nodes.repartition(parts, "node"))
     n = nodes.count()
     if n == 0:
+        norm.unpersist()
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    ranks = cut_lineage(nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")))
-    sink = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
+    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
+    sink = nodes.where(~F.col("has_out")).count() / n
     for i in range(max_iter):
-        contrib = norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("p")).alias("c")
-        )
+        sent = norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+        contrib = sent.groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         base = (1.0 - damping) / n + damping * sink / n
         new = ranks.join(contrib, ranks.node == contrib.dst, "left").select(
-            "node", "has_out", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"), F.col("rank").alias("_old")
+            "node",
+            "has_out",
+            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"),
+            F.col("rank").alias("_old"),
         )
-        new = cut_lineage(new) if i % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1 else new.persist(StorageLevel.MEMORY_AND_DISK)
+        new = cut_lineage(new)
         stats = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
             F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(F.lit(0.0))).alias("sink"),
         ).first()
-        ranks.unpersist()
         ranks = new.drop("_old")
         sink = stats["sink"] or 0.0
         if stats["delta"] < tol:
