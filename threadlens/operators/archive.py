@@ -67,14 +67,18 @@ def author_expansion(posts: DataFrame, authors: DataFrame) -> DataFrame:
     return latest_profiles(authors).join(ids, "id", "left_semi").select("id", "username", "name", "created_at")
 
 
+def _with_runs(posts: DataFrame) -> DataFrame:
+    t = iso_instant("created_at")
+    dated = posts.withColumn("_t", t).where(F.col("_t").isNotNull())
+    return dated.withColumn("extract_date", F.explode(run_dates_of("_t")))
+
+
 def extraction_windows(posts: DataFrame) -> DataFrame:
     """Every post once per run whose 48-hour window holds its creation instant.
 
     A post at exactly 22:00 belongs to the run whose window starts then.
     """
-    t = iso_instant("created_at")
-    dated = posts.select("id", t.alias("_t")).where(F.col("_t").isNotNull())
-    runs = dated.select("id", "_t", F.explode(run_dates_of("_t")).alias("extract_date"))
+    runs = _with_runs(posts.select("id", "created_at"))
     return runs.select(
         "id",
         "extract_date",
@@ -87,14 +91,14 @@ def extraction_windows(posts: DataFrame) -> DataFrame:
 def assign_runs(posts: DataFrame, run_dates: Sequence[dt.date] | None = None) -> DataFrame:
     """Posts with their run date, hourly slice and instant, one row per (post, run).
 
-    ``run_dates`` restricts the runs; the two candidate runs of each post are
-    computed from its instant, so no calendar is joined.
+    The two candidate runs of each post come from its own instant, so no
+    calendar is joined and a range of run dates is assigned in one pass;
+    ``run_dates`` keeps only those runs.
     """
-    w = extraction_windows(posts).withColumnRenamed("_t", "instant")
+    w = _with_runs(posts).withColumnRenamed("_t", "instant")
     if run_dates is not None:
         w = w.where(F.col("extract_date").isin([F.lit(d) for d in run_dates]))
-    w = w.withColumn("slice", hour_slice("instant", "extract_date"))
-    return w.join(posts, "id").drop("window_start", "window_end")
+    return w.withColumn("slice", hour_slice("instant", "extract_date"))
 
 
 def number_pages(runs: DataFrame, per_slice: bool) -> DataFrame:

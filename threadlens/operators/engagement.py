@@ -139,14 +139,9 @@ def _engagement_sums(posts: DataFrame, accounts: Sequence[str], m: DataFrame | N
     """
     per_conv = _conversation_counts(posts, accounts)
     if m is None:
-        # Derived from the per-(day, conversation) counts: no second pass over the rows.
-        m_cols = [F.sum(f"by_{i}").alias(f"m_{i}") for i in range(len(accounts))]
-        m = (
-            per_conv.where(F.col("conversation_id").isNotNull())
-            .groupBy("conversation_id")
-            .agg(*m_cols)
-            .where(_any_positive(len(accounts)))
-        )
+        # A separate, filtered read: the account filter reaches the scan, so
+        # only the accounts' own rows are read for m.
+        m = brand_rows_by_account(posts, accounts)
     joined = per_conv.join(m, "conversation_id", "left")
     sums: list[Column] = [F.count("conversation_id").alias("n_conversation")]
     for i in range(len(accounts)):

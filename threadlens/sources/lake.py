@@ -50,8 +50,10 @@ def replace_partitions(
     try:
         present = {r[0] for r in df.select(column).distinct().collect()}
         if present:
+            # Rebalance on the partition column: AQE gathers each date's rows
+            # into few files and splits a large date into several.
             (
-                _writer(df.select(*data_cols, column), fmt)
+                _writer(df.select(*data_cols, column).hint("rebalance", column), fmt)
                 .mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(column)
@@ -127,7 +129,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 def export_by_day(df: DataFrame, path: str, column: str = "created_date", fmt: str = "parquet") -> None:
     """Write rows partitioned by their own creation day (one folder per day)."""
-    _writer(df, fmt).mode("overwrite").partitionBy(column).save(path)
+    _writer(df.hint("rebalance", column), fmt).mode("overwrite").partitionBy(column).save(path)
 
 
 def export_clustered(
