@@ -19,12 +19,19 @@ POST_FIELDS = ["author_id", "conversation_id", "created_at", "id", "in_reply_to_
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the parsed ``page`` struct and a ``valid`` flag to landed lines."""
+    """Add the parsed ``page`` struct and a ``valid`` flag to landed lines.
+
+    Lines that were parsed already (they have ``page``) are returned as they
+    are, so one parse can feed posts, authors and the quarantine.
+    """
+    if PAGE in lines.columns and "valid" in lines.columns:
+        return lines
     parsed = lines.withColumn(PAGE, parse_page("line"))
     return parsed.withColumn("valid", page_is_valid(F.col(PAGE)))
 
 
 def _keys(lines: DataFrame) -> list[str]:
+    # The identifying columns of a landed line that are carried to its rows.
     return [c for c in ("extract_date", "file_name", "line_no") if c in lines.columns]
 
 

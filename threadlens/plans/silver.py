@@ -12,10 +12,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.operators.flatten import corrupt_lines, flatten_users, silver_posts
+from threadlens.operators.flatten import corrupt_lines, flatten_users, parse_lines, silver_posts
 from threadlens.schemas import SILVER_POST_COLUMNS, SILVER_USER_COLUMNS
 from threadlens.sources.lake import replace_partitions
 
@@ -44,7 +45,12 @@ def transform(
     partitions, so a rerun is harmless.
     """
     wanted = lines.where(F.col("extract_date").isin([F.lit(d) for d in dates]))
-    replace_partitions(posts_of(wanted), f"{silver_root}/tweet", "process_date", dates, fmt)
-    replace_partitions(users_of(wanted), f"{silver_root}/user", "process_date", dates, fmt)
-    bad = corrupt_lines(wanted).select("file_name", "line_no", "n_chars", "line", F.col("extract_date").alias("process_date"))
-    replace_partitions(bad, quarantine_root, "process_date", dates, fmt)
+    # Parsed once and kept for the three outputs; a lost block is re-parsed from bronze.
+    parsed = parse_lines(wanted.select("extract_date", "file_name", "line_no", "line")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        replace_partitions(posts_of(parsed), f"{silver_root}/tweet", "process_date", dates, fmt)
+        replace_partitions(users_of(parsed), f"{silver_root}/user", "process_date", dates, fmt)
+        bad = corrupt_lines(parsed).select("file_name", "line_no", "n_chars", "line", F.col("extract_date").alias("process_date"))
+        replace_partitions(bad, quarantine_root, "process_date", dates, fmt, keep_empty=False)
+    finally:
+        parsed.unpersist()

@@ -18,6 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 
 def _as_date(d: dt.date | str) -> dt.date:
@@ -37,12 +38,15 @@ def replace_partitions(
     column: str,
     dates: Iterable[dt.date | str] | None = None,
     fmt: str = "parquet",
+    keep_empty: bool = True,
 ) -> None:
     """Write ``df`` partitioned by ``column``, replacing only the dates it covers.
 
     ``dates`` lists the dates this write is responsible for; those that come
     out without rows are overwritten with an empty partition (full schema).
-    Dates not listed and not present in ``df`` are untouched.
+    With ``keep_empty=False`` such a date is only cleared when it already
+    holds files, which suits sparse tables such as a quarantine.  Dates not
+    listed and not present in ``df`` are untouched.
     """
     requested = {_as_date(d) for d in dates} if dates is not None else set()
     data_cols = [c for c in df.columns if c != column]
@@ -60,12 +64,33 @@ def replace_partitions(
                 .save(root)
             )
         empty = df.select(*data_cols).limit(0)
-        for d in sorted(requested - present):
+        missing = requested - present
+        if missing and not keep_empty:
+            missing &= existing_partitions(df.sparkSession, root, column, fmt)
+        for d in sorted(missing):
             _writer(empty, fmt).mode("overwrite").save(f"{root.rstrip('/')}/{column}={d.isoformat()}")
     finally:
         df.unpersist()
 
 
+def existing_partitions(spark: SparkSession, root: str, column: str, fmt: str = "parquet") -> set[dt.date]:
+    """Dates that hold files under ``root`` (a file listing; no job is run)."""
+    try:
+        files = spark.read.format(fmt).load(root).inputFiles()
+    except AnalysisException:
+        return set()
+    marker = f"/{column}="
+    found = set()
+    for f in files:
+        if marker in f:
+            value = f.split(marker, 1)[1].split("/", 1)[0]
+            try:
+                found.add(dt.date.fromisoformat(value))
+            except ValueError:
+                continue
+    return found
+
+
 def replace_date(df: DataFrame, root: str, column: str, date: dt.date | str, fmt: str = "parquet") -> None:
     """Replace one date partition with ``df`` (rows of that date only), even when empty."""
     d = _as_date(date)
