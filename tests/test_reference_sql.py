@@ -30,3 +30,30 @@ def test_query_matches_reference_sql(spark, name, tables):
     assert got_cols == exp_cols
     assert len(got) == len(exp)
     assert got == exp
+
+
+ZONE_SENSITIVE = [
+    "daily_engagement",
+    "hourly_mentions",
+    "brand_response_times",
+    "conversation_summary",
+    "archive_lateness",
+    "extraction_windows",
+    "time_range_filter",
+    "run_labels",
+    "mention_stream_counts",
+]
+
+
+@pytest.mark.parametrize("zone", ["America/Sao_Paulo", "Asia/Kolkata"])
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_do_not_depend_on_session_time_zone(spark, name, zone):
+    folder = os.path.join(data_dir(), "odd")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got_cols, got = spark_rows(job_for(name)(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    exp_cols, exp = duckdb_rows(folder, sql.load(name))
+    assert got_cols == exp_cols
+    assert got == exp

@@ -45,6 +45,15 @@ def iso_instant(created_at: Column | str) -> Column:
     return F.when(c.rlike(ISO_INSTANT_PATTERN), c.try_cast("timestamp_ntz"))
 
 
+def hour_of(instant: Column | str) -> Column:
+    """The instant truncated to its hour, still a zone-free TIMESTAMP_NTZ.
+
+    (``date_trunc`` would return a session-zone timestamp.)
+    """
+    t = _col(instant)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
 def window_start(run_date: Column | str) -> Column:
     """Start of the search window of run date D: D-2 22:00 (TIMESTAMP_NTZ)."""
     d = F.date_sub(_col(run_date), 2)

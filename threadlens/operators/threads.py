@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.functions.dates import created_date, iso_instant
+from threadlens.functions.dates import created_date, hour_of, iso_instant
 from threadlens.functions.text import mention_form_patterns, mentions
 from threadlens.operators.ranking import top_k, top_k_per_group
 
@@ -137,7 +137,7 @@ def mention_form_counts(posts: DataFrame, keyword: str) -> DataFrame:
 def hourly_mentions(posts: DataFrame, keyword: str) -> DataFrame:
     """Per hour (UTC): distinct posts and authors mentioning the keyword."""
     t = iso_instant("created_at")
-    m = posts.where(mentions("text", keyword)).select(F.date_trunc("hour", t).alias("hour"), "id", "author_id").where(
+    m = posts.where(mentions("text", keyword)).select(hour_of(t).alias("hour"), "id", "author_id").where(
         F.col("hour").isNotNull()
     )
     return m.groupBy("hour").agg(F.count_distinct("id").alias("n_posts"), F.count_distinct("author_id").alias("n_authors"))
@@ -216,7 +216,7 @@ def brand_response_times(posts: DataFrame, brand: str) -> DataFrame:
     brand_posts = base.where(author == F.lit(brand)).select("id", "conversation_id", "_t").distinct()
     # A brand post as (instant, numeric id, id): ordering it picks the earliest, then the smaller id.
     brand_key = F.struct(F.col("_t"), F.col("id").cast("decimal(20,0)").alias("n"), F.col("id"))
-    hour = F.date_trunc("hour", F.col("_t"))
+    hour = hour_of(F.col("_t"))
     events = replies.select(
         "conversation_id", hour.alias("_h"), "_t", F.lit(1).alias("_kind"), "id", F.lit(None).cast(BRAND_KEY).alias("_b")
     ).unionByName(

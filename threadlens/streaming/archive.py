@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from threadlens.functions.dates import iso_instant
+from threadlens.functions.dates import hour_of, iso_instant
 from threadlens.functions.text import mentions
 
 LATE_AFTER = "48 hours"
@@ -47,7 +47,7 @@ def start_mention_counts(
     t = iso_instant("created_at")
     rows = _archive_stream(spark, landing_root, schema, max_files)
     counted = rows.where(mentions("text", keyword) & t.isNotNull() & (F.col("archived_at") < t + F.expr(f"INTERVAL {LATE_AFTER}")))
-    timed = counted.select("id", F.date_trunc("hour", t).alias("hour"), t.cast("timestamp").alias("event_time"))
+    timed = counted.select("id", hour_of(t).alias("hour"), t.cast("timestamp").alias("event_time"))
     deduped = timed.withWatermark("event_time", LATE_AFTER).dropDuplicates(["id", "hour", "event_time"])
     hourly = deduped.groupBy("hour").agg(F.count(F.lit(1)).alias("n_posts"))
 
