@@ -91,3 +91,15 @@ def test_cursor_chains(spark):
         "broken.json": ("broken", 1, 0),
         "cut.json": ("corrupt", 1, 0),
     }
+
+
+def test_inferred_pages_show_extra_members(spark, scratch):
+    from threadlens.sources import bronze
+
+    lines = lines_df(spark, _rows('{"data":[{"id":"1","public_metrics":{"like_count":3,"impression_count":99}}]}', '{"data":'))
+    bronze.land_lines(lines, f"{scratch}/b")
+    inferred = bronze.read_pages(spark, f"{scratch}/b", infer=True)
+    assert "impression_count" in inferred.schema["data"].dataType.elementType["public_metrics"].dataType.names
+    declared = bronze.read_pages(spark, f"{scratch}/b")
+    assert "impression_count" not in declared.schema["data"].dataType.elementType["public_metrics"].dataType.names
+    assert declared.where("_corrupt_record IS NOT NULL").count() == 1

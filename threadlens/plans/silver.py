@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from threadlens.operators.flatten import corrupt_lines, flatten_users, parse_lines, silver_posts
 from threadlens.schemas import SILVER_POST_COLUMNS, SILVER_USER_COLUMNS
+from threadlens.session import spread_if_narrow
 from threadlens.sources.lake import replace_partitions
 
 
@@ -46,7 +47,8 @@ def transform(
     """
     wanted = lines.where(F.col("extract_date").isin([F.lit(d) for d in dates]))
     # Parsed once and kept for the three outputs; a lost block is re-parsed from bronze.
-    parsed = parse_lines(wanted.select("extract_date", "file_name", "line_no", "line")).persist(StorageLevel.MEMORY_AND_DISK)
+    raw = spread_if_narrow(wanted.select("extract_date", "file_name", "line_no", "line"))
+    parsed = parse_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         replace_partitions(posts_of(parsed), f"{silver_root}/tweet", "process_date", dates, fmt)
         replace_partitions(users_of(parsed), f"{silver_root}/user", "process_date", dates, fmt)

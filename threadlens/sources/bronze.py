@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from threadlens.schemas import PAGE
+
 LANDED_FILES = T.StructType(
     [
         T.StructField("value", T.StringType()),
@@ -70,3 +72,22 @@ def stream_landed(spark: SparkSession, root: str, max_files_per_trigger: int | N
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return _lines_of_files(reader.text(root, wholetext=True))
+
+
+def read_pages(spark: SparkSession, root: str, infer: bool = False) -> DataFrame:
+    """Read landed pages as nested rows (one per line), with ``extract_date``.
+
+    By default under the declared page schema, so a quiet day still has
+    every column; ``infer=True`` lets Spark infer the schema instead, which
+    also surfaces members the declared schema does not know (an extra
+    metric, for instance).  Lines that are not JSON keep their text in
+    ``_corrupt_record`` rather than disappearing.
+    """
+    reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
+    if not infer:
+        schema = T.StructType(
+            PAGE.fields
+            + [T.StructField("_corrupt_record", T.StringType()), T.StructField("extract_date", T.DateType()), T.StructField("file_name", T.StringType())]
+        )
+        reader = reader.schema(schema)
+    return reader.json(root)
