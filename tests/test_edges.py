@@ -102,4 +102,5 @@ def test_inferred_pages_show_extra_members(spark, scratch):
     assert "impression_count" in inferred.schema["data"].dataType.elementType["public_metrics"].dataType.names
     declared = bronze.read_pages(spark, f"{scratch}/b")
     assert "impression_count" not in declared.schema["data"].dataType.elementType["public_metrics"].dataType.names
-    assert declared.where("_corrupt_record IS NOT NULL").count() == 1
+    rows = declared.select("data", "_corrupt_record").collect()
+    assert sum(r["_corrupt_record"] is not None for r in rows) == 1
