@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.operators.flatten import scan_pages
+from threadlens.operators.flatten import PAGE, parse_lines
 
 AUDIT_SCHEMA = "file_name string, extract_date date, n_lines int, n_reached int, n_unreached int, status string"
 WALK_SCHEMA = "file_name string, page_seq int, line_no int, status string"
@@ -56,10 +56,10 @@ def walk(rows: pd.DataFrame) -> tuple[str, list[int], list[int]]:
 
 
 def _facts(lines: DataFrame) -> DataFrame:
-    scanned = scan_pages(lines.select("extract_date", "file_name", "line_no", "line"))
-    return scanned.join(lines.select("file_name", "line_no", "cursor"), ["file_name", "line_no"]).select(
-        "file_name", "extract_date", "line_no", "cursor", "valid", "next_token"
-    )
+    """Per landed line: its cursor, whether it is valid and the next token, in one pass."""
+    parsed = parse_lines(lines.select("extract_date", "file_name", "line_no", "cursor", "line"))
+    token = F.when(F.col("valid"), F.col(PAGE).getField("meta").getField("next_token"))
+    return parsed.select("file_name", "extract_date", "line_no", "cursor", "valid", token.alias("next_token"))
 
 
 def _audit_one(rows: pd.DataFrame) -> pd.DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.dates import created_date, iso_instant, weekday, window_end, window_start
+from threadlens.functions.pages import parse_page
 from threadlens.operators import archive as arc
 from threadlens.operators import chains, engagement, flatten, forecast, graph, profiles, quality, sketches, texts, threads
 from threadlens.operators.joins import bounded_broadcast
@@ -357,13 +358,9 @@ def extract_to_bronze(spark: SparkSession, tables: str, keyword: str = KEYWORD,
     pages = extract.extract_pages(_archive(spark, tables), _authors(spark, tables), keyword, [d])
     root = new_run_dir(spark, "bronze")
     bronze.land_lines(extract.as_landed_lines(pages), root)
-    landed = flatten.scan_pages(bronze.read_landed(spark, root)).join(bronze.read_landed(spark, root), ["extract_date", "file_name", "line_no"])
-    return landed.select(
-        "extract_date",
-        F.col("line_no").alias("page_no"),
-        F.coalesce("n_posts", F.lit(0)).cast("int").alias("n_posts"),
-        "line",
-    )
+    landed = bronze.read_landed(spark, root)
+    n_posts = F.coalesce(F.size(parse_page("line").getField("data")), F.lit(0)).cast("int")
+    return landed.select("extract_date", F.col("line_no").alias("page_no"), n_posts.alias("n_posts"), "line")
 
 
 def _extract_and_transform(spark: SparkSession, tables: str, keyword: str, dates: list[dt.date]) -> DataFrame:

@@ -50,9 +50,9 @@ def transform(
     raw = spread_if_narrow(wanted.select("extract_date", "file_name", "line_no", "line"))
     parsed = parse_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        replace_partitions(posts_of(parsed), f"{silver_root}/tweet", "process_date", dates, fmt)
-        replace_partitions(users_of(parsed), f"{silver_root}/user", "process_date", dates, fmt)
+        replace_partitions(posts_of(parsed), f"{silver_root}/tweet", "process_date", dates, fmt, cache=False)
+        replace_partitions(users_of(parsed), f"{silver_root}/user", "process_date", dates, fmt, cache=False)
         bad = corrupt_lines(parsed).select("file_name", "line_no", "n_chars", "line", F.col("extract_date").alias("process_date"))
-        replace_partitions(bad, quarantine_root, "process_date", dates, fmt, keep_empty=False)
+        replace_partitions(bad, quarantine_root, "process_date", dates, fmt, keep_empty=False, cache=False)
     finally:
         parsed.unpersist()

@@ -39,6 +39,7 @@ def replace_partitions(
     dates: Iterable[dt.date | str] | None = None,
     fmt: str = "parquet",
     keep_empty: bool = True,
+    cache: bool = True,
 ) -> None:
     """Write ``df`` partitioned by ``column``, replacing only the dates it covers.
 
@@ -46,11 +47,14 @@ def replace_partitions(
     out without rows are overwritten with an empty partition (full schema).
     With ``keep_empty=False`` such a date is only cleared when it already
     holds files, which suits sparse tables such as a quarantine.  Dates not
-    listed and not present in ``df`` are untouched.
+    listed and not present in ``df`` are untouched.  ``df`` is evaluated
+    twice (its dates, then the write); ``cache=False`` skips caching it when
+    its input is cached already.
     """
     requested = {_as_date(d) for d in dates} if dates is not None else set()
     data_cols = [c for c in df.columns if c != column]
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if cache:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         present = {r[0] for r in df.select(column).distinct().collect()}
         if present:
@@ -70,7 +74,8 @@ def replace_partitions(
         for d in sorted(missing):
             _writer(empty, fmt).mode("overwrite").save(f"{root.rstrip('/')}/{column}={d.isoformat()}")
     finally:
-        df.unpersist()
+        if cache:
+            df.unpersist()
 
 
 def existing_partitions(spark: SparkSession, root: str, column: str, fmt: str = "parquet") -> set[dt.date]:
