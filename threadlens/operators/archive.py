@@ -101,24 +101,49 @@ def assign_runs(posts: DataFrame, run_dates: Sequence[dt.date] | None = None) ->
     return w.withColumn("slice", hour_slice("instant", "extract_date"))
 
 
+def _by_slice(runs: DataFrame) -> DataFrame:
+    # The one shuffle of a run's posts; every use below repeats this exact
+    # exchange, so Spark computes it once and reuses it.
+    return runs.repartition("extract_date", "slice")
+
+
+def _slice_counts(runs: DataFrame) -> DataFrame:
+    return _by_slice(runs).groupBy("extract_date", "slice").agg(F.count(F.lit(1)).alias("_n"))
+
+
 def number_pages(runs: DataFrame, per_slice: bool) -> DataFrame:
     """Number posts newest first (ties by larger id) and cut them into pages.
 
     Numbering happens within (run, hourly slice), so a run never lands in
-    one task; ``per_slice=False`` numbers across the whole run by adding
-    each slice's offset, taken from the per-slice counts (48 rows a run).
+    one task.  ``per_slice=False`` numbers across the whole run by adding
+    the counts of the run's later slices (48 small rows per run).  Adds
+    ``rank``, ``page_no`` and ``n_chain``, the number of posts in the chain
+    (slice or run) the page belongs to.
     """
     order = [F.col("instant").desc(), F.col("id").desc()]
-    ranked = runs.withColumn("_rn", F.row_number().over(Window.partitionBy("extract_date", "slice").orderBy(*order)))
+    ranked = _by_slice(runs).withColumn("_rn", F.row_number().over(Window.partitionBy("extract_date", "slice").orderBy(*order)))
+    counts = _slice_counts(runs)
     if per_slice:
-        return ranked.withColumn("page_no", ((F.col("_rn") - 1) / PAGE_SIZE).cast("int") + 1).withColumnRenamed("_rn", "rank")
-    counts = runs.groupBy("extract_date", "slice").agg(F.count(F.lit(1)).alias("_n"))
-    later = Window.partitionBy("extract_date").orderBy(F.col("slice").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("extract_date", "slice", F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_off"))
-    ranked = ranked.join(offsets, ["extract_date", "slice"]).withColumn("rank", F.col("_rn") + F.col("_off"))
+        chains = counts.select("extract_date", "slice", F.lit(0).cast("long").alias("_off"), F.col("_n").alias("n_chain"))
+    else:
+        run = Window.partitionBy("extract_date")
+        later = run.orderBy(F.col("slice").desc()).rowsBetween(Window.unboundedPreceding, -1)
+        chains = counts.select(
+            "extract_date",
+            "slice",
+            F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_off"),
+            F.sum("_n").over(run).alias("n_chain"),
+        )
+    ranked = ranked.join(chains, ["extract_date", "slice"]).withColumn("rank", F.col("_rn") + F.col("_off"))
     return ranked.withColumn("page_no", ((F.col("rank") - 1) / PAGE_SIZE).cast("int") + 1).drop("_rn", "_off")
 
 
+def chains_with_posts(runs: DataFrame, per_slice: bool) -> DataFrame:
+    """The chains (run, or run and slice) that hold at least one post."""
+    counts = _slice_counts(runs)
+    return counts.select("extract_date", "slice") if per_slice else counts.select("extract_date").distinct()
+
+
 def _string_post(p: str = "") -> list:
     def c(name: str):
         return F.col(f"{p}{name}")
@@ -138,27 +163,33 @@ def pack_pages(runs: DataFrame, authors: DataFrame, page_keys: Sequence[str]) ->
     """Nest numbered posts and their authors' latest profiles into pages.
 
     ``runs`` comes from :func:`number_pages`; ``page_keys`` identify a page
-    (e.g. extract_date, page_no).  Returns one row per page with ``data``
-    (posts newest first, ids as decimal strings), ``users`` (distinct
-    authors found in ``authors``, by id), ``n_posts``, ``newest_id`` and
-    ``oldest_id``.
+    (e.g. extract_date, page_no).  Each post first picks up its author's
+    latest profile (a join on the author id, before any grouping), so one
+    aggregation per page builds both lists.  Returns one row per page with
+    ``data`` (posts newest first, ids as decimal strings), ``users``
+    (distinct authors found in ``authors``, by id), ``n_posts``,
+    ``newest_id``, ``oldest_id`` and ``n_chain``.
     """
     keys = list(page_keys)
-    posts = runs.groupBy(*keys).agg(
+    profiles = latest_profiles(authors).select(
+        F.col("id").alias("_aid"),
+        F.struct(F.col("id").alias("_aid"), "created_at", F.col("id").cast("string").alias("id"), "name", "username").alias("_user"),
+    )
+    with_users = runs.join(profiles, runs["author_id"] == profiles["_aid"], "left").drop("_aid")
+    pages = with_users.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct(F.col("rank").alias("_rank"), *_string_post()))).alias("_posts"),
+        F.sort_array(F.collect_set("_user")).alias("_users"),
         F.count(F.lit(1)).cast("int").alias("n_posts"),
         F.max_by("id", F.struct(F.col("instant"), F.col("id"))).alias("newest_id"),
         F.min_by("id", F.struct(F.col("instant"), F.col("id"))).alias("oldest_id"),
+        F.max("n_chain").alias("n_chain"),
     )
-    posts = posts.select(*keys, F.transform("_posts", lambda s: s.dropFields("_rank")).alias("data"), "n_posts", "newest_id", "oldest_id")
-    profiles = latest_profiles(authors).select(
-        F.col("created_at"), F.col("id").cast("string").alias("id"), "name", "username", F.col("id").alias("_aid")
-    )
-    page_authors = runs.where(F.col("author_id").isNotNull()).select(*keys, F.col("author_id").alias("_aid")).distinct()
-    users = (
-        page_authors.join(profiles, "_aid")
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("_aid", "created_at", "id", "name", "username"))).alias("_u"))
-        .select(*keys, F.transform("_u", lambda s: s.dropFields("_aid")).alias("users"))
+    return pages.select(
+        *keys,
+        F.transform("_posts", lambda p: p.dropFields("_rank")).alias("data"),
+        F.when(F.size("_users") > 0, F.transform("_users", lambda u: u.dropFields("_aid"))).alias("users"),
+        "n_posts",
+        "newest_id",
+        "oldest_id",
+        "n_chain",
     )
-    return posts.join(users, keys, "left")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.text import mentions
-from threadlens.operators.archive import assign_runs, latest_copy, number_pages, pack_pages
+from threadlens.operators.archive import PAGE_SIZE, SLICES_PER_RUN, assign_runs, chains_with_posts, latest_copy, number_pages, pack_pages
 
 RUN_KEYS = ["extract_date"]
 
@@ -58,25 +58,23 @@ def extract_pages(
     runs = search_runs(archive, keyword, run_dates)
     numbered = number_pages(runs, per_slice=per_slice)
     chain = ["extract_date", "slice"] if per_slice else ["extract_date"]
-    keys = chain + ["page_no"]
-    pages = pack_pages(numbered, authors, keys)
+    pages = pack_pages(numbered, authors, chain + ["page_no"])
 
+    # Chains without any post still get one page without data.
     calendar = spark.createDataFrame([(d,) for d in run_dates], "extract_date date")
     if per_slice:
-        calendar = calendar.select("extract_date", F.explode(F.sequence(F.lit(0), F.lit(47))).alias("slice"))
-    empty = calendar.join(pages.select(*chain).distinct(), chain, "left_anti").select(
+        calendar = calendar.select("extract_date", F.explode(F.sequence(F.lit(0), F.lit(SLICES_PER_RUN - 1))).alias("slice"))
+    empty = calendar.join(chains_with_posts(runs, per_slice), chain, "left_anti").select(
         *chain,
         F.lit(1).alias("page_no"),
         F.lit(None).cast(pages.schema["data"].dataType).alias("data"),
+        F.lit(None).cast(pages.schema["users"].dataType).alias("users"),
         F.lit(0).alias("n_posts"),
         F.lit(None).cast("long").alias("newest_id"),
         F.lit(None).cast("long").alias("oldest_id"),
-        F.lit(None).cast(pages.schema["users"].dataType).alias("users"),
+        F.lit(0).cast("long").alias("n_chain"),
     )
-    pages = pages.unionByName(empty)
-
-    last = pages.groupBy(*chain).agg(F.max("page_no").alias("_last"))
-    pages = pages.join(last, chain)
+    pages = pages.unionByName(empty).withColumn("_last", F.greatest(F.ceil(F.col("n_chain") / F.lit(PAGE_SIZE)), F.lit(1)))
     chain_cols = [F.lit(keyword)] + [F.col(c) for c in chain]
     next_token = F.when(F.col("page_no") < F.col("_last"), _token(chain_cols, F.col("page_no") + 1))
     cursor = F.when(F.col("page_no") > 1, _token(chain_cols, F.col("page_no")))
