@@ -26,7 +26,7 @@ def reply_edges(posts: DataFrame, exclude: str | None = None) -> DataFrame:
     cond = a.isNotNull() & b.isNotNull() & (a != b)
     if exclude is not None:
         cond = cond & (a != F.lit(exclude)) & (b != F.lit(exclude))
-    pairs = posts.where(cond).select(a.cast("long").alias("u"), b.cast("long").alias("v")).where(
+    pairs = posts.where(cond).select(a.try_cast("long").alias("u"), b.try_cast("long").alias("v")).where(
         F.col("u").isNotNull() & F.col("v").isNotNull()
     )
     return pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()

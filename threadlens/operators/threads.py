@@ -215,14 +215,14 @@ def brand_response_times(posts: DataFrame, brand: str) -> DataFrame:
     )
     brand_posts = base.where(author == F.lit(brand)).select("id", "conversation_id", "_t").distinct()
     # A brand post as (instant, numeric id, id): ordering it picks the earliest, then the smaller id.
-    brand_key = F.struct(F.col("_t"), F.col("id").cast("decimal(20,0)").alias("n"), F.col("id"))
+    brand_key = F.struct(F.col("_t"), F.col("id").try_cast("decimal(20,0)").alias("n"), F.col("id"))
     hour = hour_of(F.col("_t"))
     events = replies.select(
         "conversation_id", hour.alias("_h"), "_t", F.lit(1).alias("_kind"), "id", F.lit(None).cast(BRAND_KEY).alias("_b")
     ).unionByName(
         brand_posts.select("conversation_id", hour.alias("_h"), "_t", F.lit(0).alias("_kind"), "id", brand_key.alias("_b"))
     )
-    within = Window.partitionBy("conversation_id", "_h").orderBy("_t", "_kind", F.col("id").cast("decimal(20,0)")).rowsBetween(
+    within = Window.partitionBy("conversation_id", "_h").orderBy("_t", "_kind", F.col("id").try_cast("decimal(20,0)")).rowsBetween(
         Window.currentRow, Window.unboundedFollowing
     )
     matched = events.withColumn("_next", F.first("_b", ignorenulls=True).over(within)).where(F.col("_kind") == 1)
