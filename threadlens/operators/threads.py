@@ -246,3 +246,21 @@ def brand_response_times(posts: DataFrame, brand: str) -> DataFrame:
         F.col("_brand.id").alias("brand_post_id"),
         F.timestamp_diff("SECOND", F.col("_t"), F.col("_brand._t")).alias("response_seconds"),
     )
+
+
+def brand_reply_coverage(posts: DataFrame, brand: str, within_hours: int = 24) -> DataFrame:
+    """Per day of the reply: replies to ``brand`` and how many it answered in time.
+
+    A reply counts as answered when the brand posted in the same
+    conversation at or after it (see :func:`brand_response_times`) within
+    ``within_hours``.  Also gives the median response time of the answered
+    ones, in seconds (an approximate percentile).
+    """
+    times = brand_response_times(posts, brand)
+    limit = within_hours * 3600
+    answered = F.col("response_seconds").isNotNull() & (F.col("response_seconds") <= F.lit(limit))
+    return times.groupBy(F.to_date("reply_at").alias(DAY)).agg(
+        F.count(F.lit(1)).alias("n_replies"),
+        F.count(F.when(answered, 1)).alias("n_answered"),
+        F.percentile_approx(F.when(answered, F.col("response_seconds")), 0.5, 10000).alias("median_response_seconds"),
+    )

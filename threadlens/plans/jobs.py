@@ -181,6 +181,10 @@ def brand_response_times(spark: SparkSession, tables: str, brand: str = BRAND) -
     return threads.brand_response_times(_posts(spark, tables), brand)
 
 
+def brand_reply_coverage(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
+    return threads.brand_reply_coverage(_posts(spark, tables), brand)
+
+
 def conversation_summary(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
     return threads.conversation_summary(_posts(spark, tables), brand)
 
