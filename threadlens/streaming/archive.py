@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import sys
+
+import pandas as pd
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from threadlens.functions.dates import hour_of, iso_instant
 from threadlens.functions.text import mentions
@@ -64,6 +69,19 @@ def start_mention_counts(
 
 
 DEDUP_COLUMNS = ["id", "author_id", "conversation_id", "created_at", "text", "archived_at"]
+_SEEN = "seen boolean"
+
+
+def _first_arrival(key, batches, state):
+    """Emit a post's earliest row the first time its id is seen; remember the id."""
+    if state.exists:
+        return
+    parts = list(batches)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    if len(rows) > 1:
+        rows = rows.nsmallest(1, "archived_at")
+    state.update((True,))
+    yield rows
 
 
 def start_archive_dedup(
@@ -76,32 +94,27 @@ def start_archive_dedup(
 ) -> StreamingQuery:
     """Emit each post once, from its earliest archived row, as the archive streams in.
 
-    Each batch keeps its earliest row per id and drops ids already emitted
-    by earlier batches.  Output is partitioned by batch id and a batch
-    replaces only its own partition, so a replayed batch after a restart
-    emits nothing twice.
+    A stateful operator keyed by post id keeps one flag per id seen (in the
+    state store, checkpointed with the query); a batch emits the earliest
+    row of every id it sees for the first time.  Batches follow arrival
+    order, so an id's first batch holds its earliest row.  The Parquet file
+    sink commits each batch exactly once, so a restart emits nothing twice.
     """
-    rows = _archive_stream(spark, landing_root, schema, max_files)
-    out_schema = T.StructType([schema[c] for c in DEDUP_COLUMNS] + [T.StructField("batch_id", T.LongType())])
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy("id").agg(F.min_by(F.struct(*DEDUP_COLUMNS[1:]), F.col("archived_at")).alias("_r")).select("id", "_r.*")
-        try:
-            earlier = spark.read.schema(out_schema).parquet(out_root).where(F.col("batch_id") < batch_id).select("id")
-            first = first.join(earlier, "id", "left_anti")
-        except AnalysisException:
-            pass  # nothing emitted yet
-        (
-            first.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(out_root)
-        )
-
+    rows = _archive_stream(spark, landing_root, schema, max_files).select(*DEDUP_COLUMNS)
+    out_schema = T.StructType([schema[c] for c in DEDUP_COLUMNS])
+    firsts = rows.groupBy("id").applyInPandasWithState(
+        _first_arrival, out_schema, _SEEN, "append", GroupStateTimeout.NoTimeout
+    )
     return (
-        rows.writeStream.foreachBatch(emit)
+        firsts.writeStream.format("parquet")
+        .option("path", out_root)
         .option("checkpointLocation", checkpoint)
+        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
+
+
+# Executors need not have this package installed: the stateful function is
+# shipped with the job, by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
