@@ -133,3 +133,34 @@ def test_keyword_token_rules(spark):
 
     got = [r["text"] for r in df.where(mentions("text", "novaloom")).orderBy("id").collect()]
     assert got == ["@Novaloom hi", "#NOVALOOM", "novaloom's", "(novaloom)", "café novaloom!"]
+
+
+def test_post_state_merge_is_idempotent_and_incremental(spark, scratch):
+    from threadlens.plans import state
+
+    posts = spark.read.parquet(os.path.join(data_dir(), "odd", "silver_tweet.parquet"))
+    dates = sorted(r[0] for r in posts.select("process_date").distinct().collect())
+    one_by_one = f"{scratch}/a"
+    for d in dates[:3]:
+        state.merge_post_state(posts, one_by_one, [d])
+    state.merge_post_state(posts, one_by_one, [dates[1]])  # replaying a date changes nothing
+    state.merge_post_state(posts, one_by_one, dates[3:])
+    at_once = f"{scratch}/b"
+    state.merge_post_state(posts, at_once, dates)
+    a = state.current_post_state(state.read_post_state(spark, one_by_one))
+    b = state.current_post_state(state.read_post_state(spark, at_once))
+    assert Counter(map(tuple, a.collect())) == Counter(map(tuple, b.collect()))
+
+
+def test_profile_upsert_is_idempotent(spark, scratch):
+    from threadlens.plans import state
+
+    obs = spark.read.parquet(os.path.join(data_dir(), "odd", "author_archive.parquet"))
+    first, second = obs.where("observed_at < '2024-06-01'"), obs.where("observed_at >= '2024-06-01'")
+    state.upsert_profile_table(spark, first, None, f"{scratch}/v1")
+    state.upsert_profile_table(spark, second, f"{scratch}/v1", f"{scratch}/v2")
+    state.upsert_profile_table(spark, second, f"{scratch}/v2", f"{scratch}/v3")
+    state.upsert_profile_table(spark, obs, None, f"{scratch}/all")
+    v3 = Counter(map(tuple, spark.read.parquet(f"{scratch}/v3").collect()))
+    assert v3 == Counter(map(tuple, spark.read.parquet(f"{scratch}/v2").collect()))
+    assert v3 == Counter(map(tuple, spark.read.parquet(f"{scratch}/all").collect()))

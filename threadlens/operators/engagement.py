@@ -206,7 +206,10 @@ def daily_engagement(posts: DataFrame, brand: str, brand_rows: DataFrame | None
 def engagement_by_account(posts: DataFrame, accounts: Sequence[str]) -> DataFrame:
     """Daily engagement for several accounts in one pass over the posts.
 
-    ``accounts`` are account ids as decimal strings (a configuration list).
+    ``accounts`` are account ids as decimal strings (a configuration list of
+    tracked brands).  Each account adds three counters to the one
+    aggregation per (day, conversation), so the list is meant to stay small
+    (tens of accounts), which keeps the aggregation in generated code.
     Returns one row per (account_id, created_date) with the columns of
     :func:`daily_engagement`; ``account_id`` is a BIGINT.
     """

@@ -35,7 +35,7 @@ from threadlens.streaming import silver as silver_stream
 
 BRAND = "1287744903"
 KEYWORD = "novaloom"
-MAX_TRACKED_ACCOUNTS = 1000
+MAX_TRACKED_ACCOUNTS = 64
 
 
 def _d(s: str | dt.date) -> dt.date:
