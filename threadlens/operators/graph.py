@@ -32,7 +32,7 @@ def reply_edges(posts: DataFrame, exclude: str | None = None) -> DataFrame:
     return pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     ``edges`` holds (u, v) in both directions.  Each round takes the minimum
@@ -55,6 +55,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = jumped
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     edges.unpersist()
     return labels.select("node", F.col("label").alias("component"))
 
