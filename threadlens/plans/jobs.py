@@ -78,34 +78,42 @@ def daily_engagement_table(spark: SparkSession, tables: str, brand: str = BRAND)
 
 
 def daily_distinct_posts(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct posts per creation day, however many extracts carried them."""
     return engagement.daily_distinct_posts(_posts(spark, tables))
 
 
 def daily_distinct_conversations(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct active conversations per creation day; a thread counts on each day it has posts."""
     return engagement.daily_distinct_conversations(_posts(spark, tables))
 
 
 def daily_flag_sums(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
+    """Per creation day, the brand-conversation and reply-to-brand sums over the engagement join."""
     return engagement.daily_flag_sums(_posts(spark, tables), brand)
 
 
 def daily_row_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows per creation day, every copy included: how much the extract overlap inflates volume."""
     return engagement.daily_row_count(_posts(spark, tables))
 
 
 def brand_posts(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
+    """The brand's own rows as (author, conversation), every copy kept: the right side of the engagement join."""
     return engagement.brand_posts(_posts(spark, tables), brand)
 
 
 def conversation_flag(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
+    """Per silver row: the brand's rows sharing its conversation, and whether it found any."""
     return engagement.conversation_flag(_posts(spark, tables), brand)
 
 
 def reply_flag(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
+    """Per silver row: whether it replies directly to the brand."""
     return engagement.reply_flag(_posts(spark, tables), brand)
 
 
 def brand_conversation_join(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
+    """Per conversation: the sizes of the engagement self-join, the fan-out behind the sums."""
     return engagement.brand_conversation_join(_posts(spark, tables), brand)
 
 
@@ -120,18 +128,22 @@ def multi_account_engagement(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def daily_engagement_dedup(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
+    """Daily engagement counting posts: each post's latest copy once, brand conversations once per post."""
     return engagement.daily_engagement_dedup(_posts(spark, tables), brand)
 
 
 def daily_engagement_calendar(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
+    """Gold on a gap-free calendar, days without posts as zeros, for charts and reports."""
     return engagement.engagement_calendar(engagement.daily_engagement(_posts(spark, tables), brand))
 
 
 def rolling_7day_engagement(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
+    """Seven-day trailing totals of the gold figures, smoothing the weekly cycle."""
     return engagement.rolling_7day(engagement.daily_engagement(_posts(spark, tables), brand))
 
 
 def weekday_profile(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
+    """Average daily volume and replies to the brand per weekday."""
     return engagement.weekday_profile(engagement.daily_engagement(_posts(spark, tables), brand))
 
 
@@ -141,6 +153,7 @@ def created_date_of(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def weekday_label(spark: SparkSession, tables: str) -> DataFrame:
+    """Each valid creation day with its English short weekday name."""
     days = _posts(spark, tables).select(created_date("created_at").alias("created_date")).where(F.col("created_date").isNotNull()).distinct()
     return days.select("created_date", weekday("created_date").alias("weekday"))
 
@@ -160,10 +173,12 @@ def gold_incremental_refresh(spark: SparkSession, tables: str, brand: str = BRAN
 
 
 def top_conversations_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """The five busiest conversations of each creation day by distinct posts."""
     return threads.top_conversations_daily(_posts(spark, tables))
 
 
 def top_repliers_to_brand(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
+    """The twenty accounts with most distinct replies to the brand over the whole period."""
     return threads.top_repliers(_posts(spark, tables), brand)
 
 
@@ -178,42 +193,52 @@ def top_repliers_named(spark: SparkSession, tables: str, brand: str = BRAND) ->
 
 
 def brand_response_times(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
+    """For each reply to the brand, the brand's next post in that conversation and the wait."""
     return threads.brand_response_times(_posts(spark, tables), brand)
 
 
 def brand_reply_coverage(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
+    """Per day: replies to the brand, how many it answered within 24 hours, median wait."""
     return threads.brand_reply_coverage(_posts(spark, tables), brand)
 
 
 def conversation_summary(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
+    """One profile row per conversation: size, participants, time span, brand part."""
     return threads.conversation_summary(_posts(spark, tables), brand)
 
 
 def author_activity_daily(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
+    """Per author and creation day: distinct posts, conversations and replies to the brand."""
     return threads.author_activity_daily(_posts(spark, tables), brand)
 
 
 def daily_unique_authors(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
+    """Per creation day: distinct authors other than the brand, and those replying to it."""
     return threads.daily_unique_authors(_posts(spark, tables), brand)
 
 
 def mention_form_counts(spark: SparkSession, tables: str, keyword: str = KEYWORD) -> DataFrame:
+    """Distinct posts writing the keyword as a handle, a hashtag or plain text."""
     return threads.mention_form_counts(_posts(spark, tables), keyword)
 
 
 def hourly_mentions(spark: SparkSession, tables: str, keyword: str = KEYWORD) -> DataFrame:
+    """Per UTC hour: distinct posts and authors mentioning the keyword."""
     return threads.hourly_mentions(_posts(spark, tables), keyword)
 
 
 def late_posts(spark: SparkSession, tables: str) -> DataFrame:
+    """Posts first captured more than a day after their creation day."""
     return threads.late_posts(_posts(spark, tables))
 
 
 def metric_growth(spark: SparkSession, tables: str) -> DataFrame:
+    """How each post's likes and retweets grew between its first and last capture."""
     return threads.metric_growth(_posts(spark, tables))
 
 
 def extract_overlap_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Per run date: rows, ids, ids shared with the previous run, plain duplicate rows."""
     return threads.extract_overlap_audit(_posts(spark, tables))
 
 
@@ -226,42 +251,52 @@ def silver_row_validation(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def reply_graph_components(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
+    """Communities of accounts linked by replies to each other, the brand hub left out."""
     return graph.reply_graph_components(_posts(spark, tables), brand)
 
 
 def author_reply_rank(spark: SparkSession, tables: str) -> DataFrame:
+    """Influence of accounts in the reply network (weighted PageRank)."""
     return graph.author_reply_rank(_posts(spark, tables))
 
 
 def mention_volume_forecast(spark: SparkSession, tables: str, keyword: str = KEYWORD) -> DataFrame:
+    """The next week's daily count of posts mentioning the keyword, with a band."""
     return forecast.mention_volume_forecast(_posts(spark, tables), keyword)
 
 
 def text_topic_clusters(spark: SparkSession, tables: str, keyword: str = KEYWORD) -> DataFrame:
+    """Posts mentioning the keyword grouped into topics, with each topic's share."""
     return texts.text_topic_clusters(_posts(spark, tables), keyword)
 
 
 def repeated_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Copy-pasted messages: normalised texts posted as five or more distinct posts."""
     return texts.repeated_texts(_posts(spark, tables))
 
 
 def near_duplicate_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Clusters of posts whose texts are nearly the same, beyond exact copies."""
     return texts.near_duplicate_texts(_posts(spark, tables))
 
 
 def daily_conversations_approx(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate distinct active conversations per day, from HLL sketches."""
     return sketches.daily_conversations_approx(_posts(spark, tables))
 
 
 def daily_unique_authors_approx(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
+    """Approximate distinct authors other than the brand per day, from HLL sketches."""
     return sketches.daily_unique_authors_approx(_posts(spark, tables), brand)
 
 
 def heavy_authors_approx(spark: SparkSession, tables: str) -> DataFrame:
+    """The twenty accounts posting most rows, with their counts."""
     return sketches.heavy_authors(_posts(spark, tables))
 
 
 def post_sample(spark: SparkSession, tables: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """A reproducible one-percent sample of distinct posts, kept independently per post."""
     return sketches.sample_posts(_posts(spark, tables), fraction, seed)
 
 
@@ -278,14 +313,17 @@ def latest_post_state(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def silver_author_latest(spark: SparkSession, tables: str) -> DataFrame:
+    """Latest known profile of every author in the silver author table."""
     return profiles.silver_author_latest(_users(spark, tables))
 
 
 def author_name_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Accounts seen with more than one handle or display name."""
     return profiles.author_name_changes(_users(spark, tables))
 
 
 def daily_new_authors(spark: SparkSession, tables: str) -> DataFrame:
+    """Per run date: distinct authors seen, and those seen for the first time."""
     return profiles.daily_new_authors(_users(spark, tables))
 
 
@@ -297,6 +335,7 @@ def author_profile_current(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def author_profile_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Periods in which each account's handle and display name stayed the same."""
     return profiles.profile_history(_authors(spark, tables))
 
 
@@ -304,24 +343,29 @@ def author_profile_history(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def keyword_search(spark: SparkSession, tables: str, keyword: str = KEYWORD) -> DataFrame:
+    """Latest archived copies of posts mentioning the keyword as a whole token."""
     return arc.keyword_search(_archive(spark, tables), keyword).select("id", "author_id", "created_at", "text")
 
 
 def time_range_filter(
     spark: SparkSession, tables: str, start: str | None = "2024-05-10T00:00:00Z", end: str | None = "2024-05-12T06:30:00Z"
 ) -> DataFrame:
+    """Latest archived copies created in a half-open range whose bounds are optional."""
     return arc.time_range_filter(arc.latest_copy(_archive(spark, tables)), start, end).select("id", "created_at")
 
 
 def select_fields(spark: SparkSession, tables: str) -> DataFrame:
+    """Archived posts restricted to the seven requested post fields."""
     return arc.select_fields(_archive(spark, tables))
 
 
 def author_expansion(spark: SparkSession, tables: str, keyword: str = KEYWORD) -> DataFrame:
+    """Latest profiles of the authors of posts matching the keyword."""
     return arc.author_expansion(arc.keyword_search(_archive(spark, tables), keyword), _authors(spark, tables))
 
 
 def extraction_windows(spark: SparkSession, tables: str) -> DataFrame:
+    """Every archived post with the two daily runs whose 48-hour windows hold it."""
     return arc.extraction_windows(arc.latest_copy(_archive(spark, tables))).drop("_t")
 
 
@@ -393,27 +437,32 @@ def scheduled_daily_run(spark: SparkSession, tables: str, keyword: str = KEYWORD
 
 
 def explode_posts(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per post carried by each valid landed page, with its position."""
     return flatten.explode_posts(_lines(spark, tables).select("file_name", "line_no", "line")).select(
         "file_name", "line_no", F.col("pos").cast("int").alias("pos"), F.col("post.id").alias("id")
     )
 
 
 def project_post_fields(spark: SparkSession, tables: str) -> DataFrame:
+    """The six named string fields of every landed post."""
     posts = flatten.explode_posts(_lines(spark, tables).select("file_name", "line_no", "line"))
     return flatten.project_post_fields(posts).withColumn("pos", F.col("pos").cast("int"))
 
 
 def flatten_metrics(spark: SparkSession, tables: str) -> DataFrame:
+    """The public metrics of every landed post as columns."""
     posts = flatten.explode_posts(_lines(spark, tables).select("file_name", "line_no", "line"))
     return flatten.flatten_metrics(posts).withColumn("pos", F.col("pos").cast("int"))
 
 
 def flatten_users(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per author profile included in each valid landed page, duplicates kept."""
     users = flatten.flatten_users(_lines(spark, tables).select("extract_date", "file_name", "line_no", "line"))
     return users.withColumn("pos", F.col("pos").cast("int"))
 
 
 def json_scan_nested(spark: SparkSession, tables: str) -> DataFrame:
+    """Per landed line: whether it is a valid page, and its sizes, cursor and result count."""
     return flatten.scan_pages(_lines(spark, tables).select("file_name", "line_no", "line"))
 
 
@@ -426,12 +475,14 @@ def corrupt_line_quarantine(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def extract_quality_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per landed run date: files, bad lines, empty pages, posts and missing fields; warns on bad lines."""
     report = quality.extract_quality_report(_lines(spark, tables))
     quality.alert_on_corrupt(report)
     return report
 
 
 def cursor_chain_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Per landed file: whether its cursor chain is complete, broken, ambiguous or cut short."""
     return chains.cursor_chain_audit(_lines(spark, tables))
 
 
@@ -444,6 +495,7 @@ def paged_source(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def page_to_json(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid landed pages re-serialised under the page schema, one JSON line each."""
     return flatten.reserialise_pages(_lines(spark, tables).select("file_name", "line_no", "line"))
 
 
@@ -516,6 +568,7 @@ def _silver_by_run(spark: SparkSession, tables: str) -> str:
 
 
 def partitioned_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """Silver written partitioned by run date and read back as one table."""
     return lake.read_table(spark, _silver_by_run(spark, tables), SILVER_POST)
 
 
@@ -531,6 +584,7 @@ def partition_overwrite(spark: SparkSession, tables: str, filtered: str = "2024-
 
 
 def snapshot_overwrite(spark: SparkSession, tables: str, first_brand: str = "50023757", brand: str = BRAND) -> DataFrame:
+    """Gold written for one brand, then replaced by another brand's gold, read back."""
     posts = _posts(spark, tables)
     path = new_run_dir(spark, "gold")
     gold.build_gold(posts, first_brand, path)
@@ -539,18 +593,21 @@ def snapshot_overwrite(spark: SparkSession, tables: str, first_brand: str = "500
 
 
 def gold_readback(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
+    """Gold written as JSON Lines and read back under its declared types."""
     path = new_run_dir(spark, "gold")
     lake.replace_table(engagement.daily_engagement(_posts(spark, tables), brand), path, fmt="json")
     return gold.read_gold(spark, path)
 
 
 def single_file_export(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
+    """Gold written as exactly one data file and read back."""
     path = new_run_dir(spark, "gold")
     gold.build_gold(_posts(spark, tables), brand, path, single_file=True)
     return gold.read_gold(spark, path)
 
 
 def sized_export(spark: SparkSession, tables: str, n_files: int = 5) -> DataFrame:
+    """Silver rebalanced into five files of similar size; files and rows read back."""
     path = new_run_dir(spark, "export")
     lake.export_sized(_posts(spark, tables), path, n_files)
     back = spark.read.parquet(path)
@@ -559,6 +616,7 @@ def sized_export(spark: SparkSession, tables: str, n_files: int = 5) -> DataFram
 
 
 def csv_export(spark: SparkSession, tables: str) -> DataFrame:
+    """Silver exported as CSV with a header and read back unchanged."""
     path = new_run_dir(spark, "csv")
     lake.export_csv(_posts(spark, tables).select(*SILVER_POST.names), path)
     return lake.read_csv_export(spark, path, SILVER_POST)
@@ -572,6 +630,7 @@ def _export_by_day(spark: SparkSession, tables: str) -> str:
 
 
 def event_date_export(spark: SparkSession, tables: str) -> DataFrame:
+    """Silver exported by creation day; rows per day folder read back."""
     back = spark.read.parquet(_export_by_day(spark, tables))
     return back.groupBy("created_date").agg(F.count(F.lit(1)).alias("n_rows"))
 
@@ -583,6 +642,7 @@ def partition_pruned_read(spark: SparkSession, tables: str, day: str = "2024-05-
 
 
 def clustered_export(spark: SparkSession, tables: str) -> DataFrame:
+    """Silver exported by creation day with each day's rows gathered; rows and files per day."""
     path = new_run_dir(spark, "clustered")
     posts = _posts(spark, tables).withColumn("created_date", created_date("created_at"))
     lake.export_clustered(posts, path)
@@ -596,6 +656,7 @@ def clustered_export(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def mention_stream_counts(spark: SparkSession, tables: str, keyword: str = KEYWORD) -> DataFrame:
+    """Hourly keyword mentions counted by a stream over the archive, late arrivals dropped."""
     archive = _archive(spark, tables)
     root = new_run_dir(spark, "archive-stream")
     archive_stream.land_archive(archive, f"{root}/landing")
@@ -607,6 +668,7 @@ def mention_stream_counts(spark: SparkSession, tables: str, keyword: str = KEYWO
 
 
 def archive_dedup_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The archive streamed into a feed that emits each post once, at its first arrival."""
     archive = _archive(spark, tables)
     root = new_run_dir(spark, "archive-dedup")
     archive_stream.land_archive(archive, f"{root}/landing")
@@ -616,6 +678,7 @@ def archive_dedup_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def silver_stream_daily_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-day rows and distinct posts kept up to date by streams over silver."""
     silver_root = _silver_by_run(spark, tables)
     out = new_run_dir(spark, "silver-counts")
     for q in silver_stream.start_daily_counts(spark, silver_root, out, f"{out}/_checkpoint"):
