@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.dates import created_date, weekday
@@ -278,36 +278,47 @@ def daily_engagement_dedup(posts: DataFrame, brand: str) -> DataFrame:
 
 
 def engagement_calendar(gold: DataFrame) -> DataFrame:
-    """Gold on a gap-free calendar from its first to its last dated row; gaps are zeros."""
+    """Gold on a gap-free calendar from its first to its last dated row; gaps are zeros.
+
+    Each dated gold row also emits the missing days up to the next dated
+    row, so gold is read once.  The ordering window runs over the daily
+    rows of gold, one per calendar day, which stays small.
+    """
     dated = gold.where(F.col(DAY).isNotNull())
-    bounds = dated.agg(F.min(DAY).alias("lo"), F.max(DAY).alias("hi"))
-    days = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias(DAY))
+    nxt = F.lead(DAY).over(Window.orderBy(DAY))
+    spans = dated.withColumn("_next", nxt)
+    gap_end = F.coalesce(F.date_sub(F.col("_next"), 1), F.col(DAY))
+    days = spans.select("*", F.explode(F.sequence(F.col(DAY), F.greatest(gap_end, F.col(DAY)))).alias("_d"))
     counts = ["n_tweets", "n_conversation", "brand_conversation", "reply_brand"]
-    out = days.join(dated.drop("weekday"), DAY, "left")
-    return out.select(DAY, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts], weekday(DAY).alias("weekday"))
+    same = F.col("_d") == F.col(DAY)
+    return days.select(
+        F.col("_d").alias(DAY),
+        *[F.when(same, F.col(c)).otherwise(F.lit(0)).cast("long").alias(c) for c in counts],
+        weekday("_d").alias("weekday"),
+    )
 
 
 def rolling_7day(gold: DataFrame) -> DataFrame:
     """Seven-day trailing sums of the gold figures, one row per dated gold row.
 
     Each gold row is spread to the seven days it contributes to and summed
-    there, so no window ever needs the whole calendar in one partition.
+    there; a day is kept when its own row contributed (offset 0), so gold
+    is read once and no window needs the whole calendar in one partition.
     """
     dated = gold.where(F.col(DAY).isNotNull())
     spread = dated.select(
         F.explode(F.sequence(F.lit(0), F.lit(6))).alias("offset"), DAY, "n_tweets", "brand_conversation", "reply_brand"
     ).select(
-        F.date_add(DAY, F.col("offset")).alias("target"), "n_tweets", "brand_conversation", "reply_brand"
+        F.date_add(DAY, F.col("offset")).alias(DAY), "offset", "n_tweets", "brand_conversation", "reply_brand"
     )
-    sums = spread.groupBy("target").agg(
+    sums = spread.groupBy(DAY).agg(
         F.sum("n_tweets").alias("tweets_7d"),
         F.sum("brand_conversation").alias("brand_conversation_7d"),
         F.sum("reply_brand").alias("reply_brand_7d"),
         F.count(F.lit(1)).cast("int").alias("n_days_present"),
+        F.max((F.col("offset") == 0).cast("int")).alias("_own"),
     )
-    return dated.select(DAY).join(sums.withColumnRenamed("target", DAY), DAY, "inner").select(
-        DAY, "tweets_7d", "brand_conversation_7d", "reply_brand_7d", "n_days_present"
-    )
+    return sums.where(F.col("_own") == 1).select(DAY, "tweets_7d", "brand_conversation_7d", "reply_brand_7d", "n_days_present")
 
 
 def weekday_profile(gold: DataFrame) -> DataFrame:
