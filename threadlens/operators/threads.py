@@ -264,3 +264,22 @@ def brand_reply_coverage(posts: DataFrame, brand: str, within_hours: int = 24) -
         F.count(F.when(answered, 1)).alias("n_answered"),
         F.percentile_approx(F.when(answered, F.col("response_seconds")), 0.5, 10000).alias("median_response_seconds"),
     )
+
+
+def brand_activity_daily(posts: DataFrame, brand: str) -> DataFrame:
+    """Per creation day, the brand's own activity.
+
+    Distinct posts by the brand, distinct replies it made to other accounts,
+    distinct conversations it posted in and distinct accounts it replied to.
+    Only the brand's rows are read (the author filter reaches the scan).
+    """
+    own = posts.where(F.col("author_id") == F.lit(brand)).select(
+        created_date("created_at").alias(DAY), "id", "conversation_id", "in_reply_to_user_id"
+    )
+    to_others = F.col("in_reply_to_user_id").isNotNull() & (F.col("in_reply_to_user_id") != F.lit(brand))
+    return own.groupBy(DAY).agg(
+        F.count_distinct("id").alias("n_posts"),
+        F.count_distinct(F.when(to_others, F.col("id"))).alias("n_replies"),
+        F.count_distinct("conversation_id").alias("n_conversations"),
+        F.count_distinct(F.when(to_others, F.col("in_reply_to_user_id"))).alias("n_accounts_replied"),
+    )

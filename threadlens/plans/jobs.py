@@ -202,6 +202,11 @@ def brand_reply_coverage(spark: SparkSession, tables: str, brand: str = BRAND) -
     return threads.brand_reply_coverage(_posts(spark, tables), brand)
 
 
+def brand_activity_daily(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
+    """Per creation day: the brand's own posts, replies, conversations and accounts replied to."""
+    return threads.brand_activity_daily(_posts(spark, tables), brand)
+
+
 def conversation_summary(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
     """One profile row per conversation: size, participants, time span, brand part."""
     return threads.conversation_summary(_posts(spark, tables), brand)
