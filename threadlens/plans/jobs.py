@@ -28,7 +28,7 @@ from threadlens.plans import extract, gold, silver, state
 from threadlens.schemas import SILVER_POST
 from threadlens.session import new_run_dir, read_table
 from threadlens.sources import bronze, lake
-from threadlens.sources.paged import read_paged
+from threadlens.sources.paged import read_paged, record_pages
 from threadlens.streaming import archive as archive_stream
 from threadlens.streaming import incremental
 from threadlens.streaming import silver as silver_stream
@@ -493,9 +493,13 @@ def cursor_chain_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 def paged_source(spark: SparkSession, tables: str) -> DataFrame:
     """Recorded pages read through the paged source, one chain per landed file, in parallel."""
-    path = f"{tables.rstrip('/')}/page_lines.parquet"
-    slices = sorted(r[0] for r in _lines(spark, tables).select("file_name").distinct().collect())
-    pages = read_paged(spark, slices, path=path)
+    lines = _lines(spark, tables)
+    recorded = new_run_dir(spark, "recorded-pages")
+    record_pages(lines, recorded)
+    # The slice list is the source's configuration: one name per landed chain.
+    slices = sorted(r[0] for r in lines.select("file_name").distinct().collect())
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    pages = read_paged(spark, slices, path=recorded, layout="by_slice", partitions=str(tasks))
     return pages.where(F.col("status") == "ok").select("file_name", "extract_date", "page_seq", "line_no", "n_posts")
 
 

@@ -78,19 +78,24 @@ class RecordedPages:
     """Replays recorded pages of one slice from a Parquet table of landed lines.
 
     The table has file_name, extract_date, line_no, cursor and line; a slice
-    is a file_name.  Each task reads only its slice's rows (a pushed-down
-    filter on file_name).
+    is a file_name.  Each task reads only its own slice: with the
+    ``by_slice`` layout of :func:`record_pages` that is one folder, with a
+    flat table a filter on file_name pushed into the Parquet reader.
     """
 
     def __init__(self, options: dict):
-        self.path = options["path"]
+        self.path = options["path"].rstrip("/")
+        self.by_slice = options.get("layout", "flat") == "by_slice"
 
     def __call__(self, slice_name: str) -> Callable[[str | None], Page]:
         import pyarrow.dataset as ds
 
-        table = ds.dataset(self.path, format="parquet").to_table(
-            columns=["extract_date", "line_no", "cursor", "line"], filter=ds.field("file_name") == slice_name
-        )
+        columns = ["extract_date", "line_no", "cursor", "line"]
+        if self.by_slice:
+            folder = f"{self.path}/file_name={_escape_partition_value(slice_name)}"
+            table = ds.dataset(folder, format="parquet").to_table(columns=columns)
+        else:
+            table = ds.dataset(self.path, format="parquet").to_table(columns=columns, filter=ds.field("file_name") == slice_name)
         by_cursor: dict[str | None, list[Page]] = {}
         for row in table.to_pylist():
             by_cursor.setdefault(row["cursor"], []).append(Page(row["line"], row["line_no"], row["extract_date"]))
@@ -106,44 +111,75 @@ class RecordedPages:
         return fetch
 
 
+# Characters that Spark escapes as %XX in partition folder names.
+_PATH_ESCAPES = set('"#%\'*/:=?\\\x7f{[]^')
+
+
+def _escape_partition_value(value: str) -> str:
+    return "".join(f"%{ord(c):02X}" if c in _PATH_ESCAPES or ord(c) < 0x20 else c for c in value)
+
+
+def record_pages(lines, root: str) -> None:
+    """Store landed lines (with their cursors) as a replayable table, one folder per slice.
+
+    Read it back with ``read_paged(..., path=root, layout="by_slice")``: each
+    task then opens only its own slice's folder.
+    """
+    cols = ["file_name", "extract_date", "line_no", "cursor", "line"]
+    lines.select(*cols).repartition("file_name").write.mode("overwrite").partitionBy("file_name").parquet(root)
+
+
 def _load(spec: str):
     module, _, name = spec.partition(":")
     return getattr(importlib.import_module(module), name)
 
 
 class _SlicePartition(InputPartition):
-    def __init__(self, slice_name: str):
-        super().__init__(slice_name)
-        self.slice_name = slice_name
+    def __init__(self, slices: list[str]):
+        super().__init__(slices)
+        self.slices = slices
 
 
 class PagedSearchReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = dict(options)
         self.slices = json.loads(self.options["slices"])
+        self.n_partitions = int(self.options.get("partitions", len(self.slices)) or 1)
 
     def partitions(self):
-        return [_SlicePartition(s) for s in self.slices]
+        # Slices are dealt round-robin to at most n_partitions tasks.
+        n = max(1, min(self.n_partitions, len(self.slices)))
+        return [_SlicePartition(self.slices[i::n]) for i in range(n)]
 
     def read(self, partition):
         spec = self.options.get("fetcher")
         factory = (_load(spec) if spec else RecordedPages)(self.options)
-        name = partition.slice_name
-        rows = []
-        try:
-            fetch = factory(name)
-            for seq, page, parsed in follow_chain(fetch):
-                data = parsed.get("data") or []
-                rows.append((name, page.extract_date, seq, page.line_no, len(data), "ok", page.text))
-        except ChainError as err:
-            # The whole chain is dropped; only its failure is reported.
-            yield (name, None, None, None, None, err.status, None)
-            return
-        yield from rows
+        for name in partition.slices:
+            yield from _read_slice(factory, name)
+
+
+def _read_slice(factory, name: str):
+    rows = []
+    try:
+        fetch = factory(name)
+        for seq, page, parsed in follow_chain(fetch):
+            data = parsed.get("data") or []
+            rows.append((name, page.extract_date, seq, page.line_no, len(data), "ok", page.text))
+    except ChainError as err:
+        # The whole chain is dropped; only its failure is reported.
+        yield (name, None, None, None, None, err.status, None)
+        return
+    yield from rows
 
 
 class PagedSearchSource(DataSource):
-    """``spark.read.format("threadlens_pages")`` with options ``slices`` (JSON list) and ``fetcher``."""
+    """``spark.read.format("threadlens_pages")``.
+
+    Options: ``slices`` (JSON list of slice names), ``partitions`` (tasks to
+    spread them over; one per slice by default), ``fetcher``
+    (``module:callable`` factory; recorded pages by default) and whatever
+    the fetcher reads (``path``, ``layout`` for recorded pages).
+    """
 
     @classmethod
     def name(cls):
