@@ -164,3 +164,39 @@ def test_profile_upsert_is_idempotent(spark, scratch):
     v3 = Counter(map(tuple, spark.read.parquet(f"{scratch}/v3").collect()))
     assert v3 == Counter(map(tuple, spark.read.parquet(f"{scratch}/v2").collect()))
     assert v3 == Counter(map(tuple, spark.read.parquet(f"{scratch}/all").collect()))
+
+
+def test_extract_to_bronze_pages_follow_the_search_order(spark):
+    import json
+
+    import duckdb
+
+    tables = os.path.join(data_dir(), "odd")
+    got = sorted(jobs.extract_to_bronze(spark, tables, run_date="2024-05-21").collect(), key=lambda r: r["page_no"])
+    con = duckdb.connect()
+    inst = (
+        "CASE WHEN regexp_full_match(created_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?Z') "
+        "THEN TRY_CAST(replace(replace(created_at, 'T', ' '), 'Z', '') AS TIMESTAMP) END"
+    )
+    expected = [
+        str(r[0])
+        for r in con.execute(
+            f"""
+            WITH latest AS (SELECT DISTINCT ON (id) * FROM '{tables}/post_archive.parquet' ORDER BY id, archived_at DESC),
+            m AS (SELECT id, {inst} AS t FROM latest
+                  WHERE coalesce(regexp_matches(lower(text), '(^|[^\\p{{L}}\\p{{N}}_])novaloom($|[^\\p{{L}}\\p{{N}}_])'), false))
+            SELECT id FROM m WHERE t >= TIMESTAMP '2024-05-19 22:00:00' AND t < TIMESTAMP '2024-05-21 22:00:00'
+            ORDER BY t DESC, id DESC
+            """
+        ).fetchall()
+    ]
+    pages = [json.loads(r["line"]) for r in got]
+    ids = [p["id"] for page in pages for p in page.get("data", [])]
+    assert ids == expected
+    assert [r["page_no"] for r in got] == list(range(1, len(got) + 1))
+    assert all(len(page.get("data", [])) == r["n_posts"] <= 10 for page, r in zip(pages, got))
+    assert all(("next_token" in page["meta"]) == (i < len(pages) - 1) for i, page in enumerate(pages))
+    for page in pages:
+        authors = {p["author_id"] for p in page.get("data", []) if "author_id" in p}
+        users = {u["id"] for u in page.get("includes", {}).get("users", [])}
+        assert users <= authors
