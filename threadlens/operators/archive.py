@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.dates import hour_slice, iso_instant, run_dates_of, window_end, window_start
 from threadlens.functions.text import mentions
+from threadlens.operators.joins import salted_lookup
 
 POST_FIELDS = ["author_id", "conversation_id", "created_at", "id", "in_reply_to_user_id", "public_metrics", "text"]
 PAGE_SIZE = 10
@@ -101,47 +102,54 @@ def assign_runs(posts: DataFrame, run_dates: Sequence[dt.date] | None = None) ->
     return w.withColumn("slice", hour_slice("instant", "extract_date"))
 
 
-def _by_slice(runs: DataFrame) -> DataFrame:
-    # The one shuffle of a run's posts; every use below repeats this exact
-    # exchange, so Spark computes it once and reuses it.
-    return runs.repartition("extract_date", "slice")
+def _with_minute(runs: DataFrame) -> DataFrame:
+    # Minute of the hour (0..59): the unit numbered by one task.
+    return runs.withColumn("_minute", F.minute("instant"))
 
 
-def _slice_counts(runs: DataFrame) -> DataFrame:
-    return _by_slice(runs).groupBy("extract_date", "slice").agg(F.count(F.lit(1)).alias("_n"))
+def _by_minute(runs: DataFrame) -> DataFrame:
+    # The one shuffle of a run's posts, on (run, slice, minute); every use
+    # below repeats this exact exchange, so Spark computes it once.
+    return _with_minute(runs).repartition("extract_date", "slice", "_minute")
+
+
+def _minute_counts(runs: DataFrame) -> DataFrame:
+    return _by_minute(runs).groupBy("extract_date", "slice", "_minute").agg(F.count(F.lit(1)).alias("_n"))
 
 
 def number_pages(runs: DataFrame, per_slice: bool) -> DataFrame:
     """Number posts newest first (ties by larger id) and cut them into pages.
 
-    Numbering happens within (run, hourly slice), so a run never lands in
-    one task.  ``per_slice=False`` numbers across the whole run by adding
-    the counts of the run's later slices (48 small rows per run).  Adds
-    ``rank``, ``page_no`` and ``n_chain``, the number of posts in the chain
-    (slice or run) the page belongs to.
+    Posts are numbered within (run, hourly slice, minute), so even an hour
+    holding a third of a run's posts is numbered by up to sixty tasks; each
+    minute's rank is then offset by the posts of the later minutes of its
+    chain, taken from the per-minute counts (at most 48 x 60 small rows a
+    run).  ``per_slice=True`` makes each hourly slice its own chain,
+    otherwise the whole run is one chain.  Adds ``rank``, ``page_no`` and
+    ``n_chain``, the number of posts in the chain.
     """
     order = [F.col("instant").desc(), F.col("id").desc()]
-    ranked = _by_slice(runs).withColumn("_rn", F.row_number().over(Window.partitionBy("extract_date", "slice").orderBy(*order)))
-    counts = _slice_counts(runs)
-    if per_slice:
-        chains = counts.select("extract_date", "slice", F.lit(0).cast("long").alias("_off"), F.col("_n").alias("n_chain"))
-    else:
-        run = Window.partitionBy("extract_date")
-        later = run.orderBy(F.col("slice").desc()).rowsBetween(Window.unboundedPreceding, -1)
-        chains = counts.select(
-            "extract_date",
-            "slice",
-            F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_off"),
-            F.sum("_n").over(run).alias("n_chain"),
-        )
-    ranked = ranked.join(chains, ["extract_date", "slice"]).withColumn("rank", F.col("_rn") + F.col("_off"))
-    return ranked.withColumn("page_no", ((F.col("rank") - 1) / PAGE_SIZE).cast("int") + 1).drop("_rn", "_off")
+    within = Window.partitionBy("extract_date", "slice", "_minute").orderBy(*order)
+    ranked = _by_minute(runs).withColumn("_rn", F.row_number().over(within))
+    chain = ["extract_date", "slice"] if per_slice else ["extract_date"]
+    newest_first = [F.col("slice").desc(), F.col("_minute").desc()]
+    later = Window.partitionBy(*chain).orderBy(*newest_first).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = _minute_counts(runs).select(
+        "extract_date",
+        "slice",
+        "_minute",
+        F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_off"),
+        F.sum("_n").over(Window.partitionBy(*chain)).alias("n_chain"),
+    )
+    ranked = ranked.join(offsets, ["extract_date", "slice", "_minute"]).withColumn("rank", F.col("_rn") + F.col("_off"))
+    return ranked.withColumn("page_no", ((F.col("rank") - 1) / PAGE_SIZE).cast("int") + 1).drop("_rn", "_off", "_minute")
 
 
 def chains_with_posts(runs: DataFrame, per_slice: bool) -> DataFrame:
     """The chains (run, or run and slice) that hold at least one post."""
-    counts = _slice_counts(runs)
-    return counts.select("extract_date", "slice") if per_slice else counts.select("extract_date").distinct()
+    counts = _minute_counts(runs)
+    chain = ["extract_date", "slice"] if per_slice else ["extract_date"]
+    return counts.select(*chain).distinct()
 
 
 def _string_post(p: str = "") -> list:
@@ -175,7 +183,9 @@ def pack_pages(runs: DataFrame, authors: DataFrame, page_keys: Sequence[str]) ->
         F.col("id").alias("_aid"),
         F.struct(F.col("id").alias("_aid"), "created_at", F.col("id").cast("string").alias("id"), "name", "username").alias("_user"),
     )
-    with_users = runs.join(profiles, runs["author_id"] == profiles["_aid"], "left").drop("_aid")
+    # A lookup unique per author, salted so that a heavy poster's posts are
+    # spread over several tasks instead of one.
+    with_users = salted_lookup(runs, profiles.withColumnRenamed("_aid", "author_id"), "author_id", salt_by=["id"])
     pages = with_users.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct(F.col("rank").alias("_rank"), *_string_post()))).alias("_posts"),
         F.sort_array(F.collect_set("_user")).alias("_users"),
