@@ -14,6 +14,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Session settings the jobs are written for (all standard Spark options):
+# adaptive execution re-plans joins from measured sizes (a small side is
+# broadcast only once its real size is known) and splits skewed join
+# partitions; large streaming state lives in RocksDB.
+SESSION_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up for local sessions only."""
     sc = spark.sparkContext
