@@ -72,7 +72,12 @@ def reply_graph_components(posts: DataFrame, brand: str) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 300, partitions: int | None = None
+    edges: DataFrame,
+    damping: float = 0.85,
+    tol: float = 1e-10,
+    max_iter: int = 300,
+    partitions: int | None = None,
+    salts: int = 8,
 ) -> DataFrame:
     """Weighted PageRank over (src, dst, w); rank mass of sink nodes is spread evenly.
 
@@ -80,18 +85,21 @@ def pagerank(
     the rank held by nodes without out-edges.  Iterates until the L1 change
     is below ``tol``.  Returns (node, rank) with ranks summing to 1.
 
-    The normalised edges are hash-partitioned by source and the ranks by
-    node with the same number of partitions, so each round joins them
-    without a shuffle; the only exchange per round is the sum per target.
-    One action per round brings back two numbers: the change and S.
+    The normalised edges are hash-partitioned once by (source, salt), the
+    salt being a hash of the target, so an account that replies to millions
+    of others is spread over ``salts`` partitions.  Each round copies the
+    ranks once per salt and partitions them the same way, so the edge list
+    is never shuffled again; the only other exchange per round is the sum
+    per target.  One action per round brings back two numbers: the change
+    and S.
     """
     spark = edges.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_W"))
     norm = (
         edges.join(out_w, "src")
-        .select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
-        .repartition(parts, "src")
+        .select("src", "dst", (F.col("w") / F.col("_W")).alias("p"), F.pmod(F.xxhash64("dst"), F.lit(salts)).alias("_salt"))
+        .repartition(parts, "src", "_salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
@@ -105,7 +113,8 @@ def pagerank(
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
     sink = nodes.where(~F.col("has_out")).count() / n
     for i in range(max_iter):
-        sent = norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+        copies = ranks.select(F.col("node").alias("src"), "rank", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
+        sent = norm.join(copies.repartition(parts, "src", "_salt"), ["src", "_salt"])
         contrib = sent.groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         base = (1.0 - damping) / n + damping * sink / n
         new = ranks.join(contrib, ranks.node == contrib.dst, "left").select(
