@@ -74,16 +74,17 @@ def stream_landed(spark: SparkSession, root: str, max_files_per_trigger: int | N
     return _lines_of_files(reader.text(root, wholetext=True))
 
 
-def read_pages(spark: SparkSession, root: str, infer: bool = False) -> DataFrame:
+def read_pages(spark: SparkSession, root: str, infer: bool = False, mode: str = "PERMISSIVE") -> DataFrame:
     """Read landed pages as nested rows (one per line), with ``extract_date``.
 
     By default under the declared page schema, so a quiet day still has
     every column; ``infer=True`` lets Spark infer the schema instead, which
     also surfaces members the declared schema does not know (an extra
-    metric, for instance).  Lines that are not JSON keep their text in
-    ``_corrupt_record`` rather than disappearing.
+    metric, for instance).  Under the default ``PERMISSIVE`` mode lines that
+    are not JSON keep their text in ``_corrupt_record`` rather than
+    disappearing; ``FAILFAST`` stops at the first such line instead.
     """
-    reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
+    reader = spark.read.option("mode", mode).option("columnNameOfCorruptRecord", "_corrupt_record")
     if not infer:
         schema = T.StructType(
             PAGE.fields
