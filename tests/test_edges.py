@@ -104,3 +104,12 @@ def test_inferred_pages_show_extra_members(spark, scratch):
     assert "impression_count" not in declared.schema["data"].dataType.elementType["public_metrics"].dataType.names
     rows = declared.select("data", "_corrupt_record").collect()
     assert sum(r["_corrupt_record"] is not None for r in rows) == 1
+
+
+def test_csv_keeps_null_and_empty_apart(spark, scratch):
+    # Invented values: empty strings, NULLs, quotes, newlines and a leading space.
+    rows = [("", "x", None), (None, "", 'a"b'), ("q", None, " \nz")]
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    lake.export_csv(df, f"{scratch}/csv")
+    back = lake.read_csv_export(spark, f"{scratch}/csv", df.schema)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)

@@ -120,7 +120,15 @@ def read_table(
     """Read a (date-partitioned) table; partition values become typed columns."""
     r = spark.read.format(fmt).options(**options)
     if fmt == "csv":
-        r = r.option("header", True).option("escape", '"').option("multiLine", True)
+        r = (
+            r.option("header", True)
+            .option("escape", '"')
+            .option("multiLine", True)
+            .option("nullValue", _CSV_NULL_MARKER)
+            .option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+        )
     if schema is not None:
         r = r.schema(schema)
     return r.load(root)
@@ -143,6 +151,13 @@ def export_csv(df: DataFrame, path: str) -> None:
     )
 
 
+# Read-side marker for an unquoted empty field (how NULL is written).  The CSV
+# reader turns an unquoted empty field into this marker and then into NULL,
+# while a quoted empty field ("") becomes the empty string; a text equal to
+# the marker (control characters around "null") would read as NULL.
+_CSV_NULL_MARKER = "\u0001null\u0001"
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV export back with its schema, keeping NULL and empty strings apart."""
     return (
@@ -150,6 +165,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         .option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
+        .option("nullValue", _CSV_NULL_MARKER)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
