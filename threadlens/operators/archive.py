@@ -203,3 +203,22 @@ def pack_pages(runs: DataFrame, authors: DataFrame, page_keys: Sequence[str]) ->
         "oldest_id",
         "n_chain",
     )
+
+
+def archive_lateness(archive: DataFrame, late_hours: int = 24) -> DataFrame:
+    """Per creation day (UTC): archived posts, those first arriving ``late_hours`` or more after
+    creation, and the greatest lateness in whole hours (rounded down).
+
+    A post's arrival is its earliest archived row; its creation time is read
+    from that row.
+    """
+    first = archive.groupBy("id").agg(
+        F.min("archived_at").alias("first_at"), F.min_by("created_at", "archived_at").alias("created_at")
+    )
+    dated = first.select("id", "first_at", iso_instant("created_at").alias("t")).where(F.col("t").isNotNull())
+    late_s = F.timestamp_diff("SECOND", F.col("t"), F.col("first_at"))
+    return dated.groupBy(F.to_date("t").alias("created_date")).agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.count(F.when(late_s >= late_hours * 3600, 1)).alias("n_late"),
+        F.max(F.floor(late_s / F.lit(3600))).cast("long").alias("max_late_hours"),
+    )

@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.functions.dates import created_date, iso_instant, weekday, window_end, window_start
+from threadlens.functions.dates import created_date, weekday, window_end, window_start
 from threadlens.functions.pages import parse_page
 from threadlens.operators import archive as arc
 from threadlens.operators import chains, engagement, flatten, forecast, graph, profiles, quality, sketches, texts, threads
@@ -33,8 +33,10 @@ from threadlens.streaming import archive as archive_stream
 from threadlens.streaming import incremental
 from threadlens.streaming import silver as silver_stream
 
+# The monitored brand: its account id (as written in silver) and its search keyword.
 BRAND = "1287744903"
 KEYWORD = "novaloom"
+# Tracked accounts are configuration; each adds counters to one aggregation.
 MAX_TRACKED_ACCOUNTS = 64
 
 
@@ -376,16 +378,7 @@ def extraction_windows(spark: SparkSession, tables: str) -> DataFrame:
 
 def archive_lateness(spark: SparkSession, tables: str) -> DataFrame:
     """Per creation day: archived posts, late arrivals (24 h or more) and the worst lateness."""
-    a = _archive(spark, tables)
-    first = a.groupBy("id").agg(F.min("archived_at").alias("first_at"), F.min_by("created_at", "archived_at").alias("created_at"))
-    t = iso_instant("created_at")
-    dated = first.select("id", "first_at", t.alias("t")).where(F.col("t").isNotNull())
-    late_s = F.timestamp_diff("SECOND", F.col("t"), F.col("first_at"))
-    return dated.groupBy(F.to_date("t").alias("created_date")).agg(
-        F.count(F.lit(1)).alias("n_posts"),
-        F.count(F.when(late_s >= 24 * 3600, 1)).alias("n_late"),
-        F.max(F.floor(late_s / F.lit(3600))).cast("long").alias("max_late_hours"),
-    )
+    return arc.archive_lateness(_archive(spark, tables))
 
 
 def pack_pages(spark: SparkSession, tables: str) -> DataFrame:
