@@ -71,6 +71,9 @@ def reply_graph_components(posts: DataFrame, brand: str) -> DataFrame:
     )
 
 
+NODES_PER_PARTITION = 200_000
+
+
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
@@ -94,22 +97,24 @@ def pagerank(
     and S.
     """
     spark = edges.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_W"))
+    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
+    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
+    nodes = cut_lineage(nodes.join(has_out, "node", "left").select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
+    n = nodes.count()
+    if n == 0:
+        return nodes.select("node", F.lit(0.0).alias("rank"))
+    # Partitions sized from the graph (about NODES_PER_PARTITION nodes each),
+    # never more than the session's shuffle partitions.
+    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = partitions or max(1, min(limit, -(-n // NODES_PER_PARTITION)))
+    nodes = cut_lineage(nodes.repartition(parts, "node"))
     norm = (
         edges.join(out_w, "src")
         .select("src", "dst", (F.col("w") / F.col("_W")).alias("p"), F.pmod(F.xxhash64("dst"), F.lit(salts)).alias("_salt"))
         .repartition(parts, "src", "_salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    nodes = nodes.join(has_out, "node", "left").select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-    nodes = cut_lineage(nodes.repartition(parts, "node"))
-    n = nodes.count()
-    if n == 0:
-        norm.unpersist()
-        return nodes.select("node", F.lit(0.0).alias("rank"))
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
     sink = nodes.where(~F.col("has_out")).count() / n
     for i in range(max_iter):
