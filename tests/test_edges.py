@@ -113,3 +113,26 @@ def test_csv_keeps_null_and_empty_apart(spark, scratch):
     lake.export_csv(df, f"{scratch}/csv")
     back = lake.read_csv_export(spark, f"{scratch}/csv", df.schema)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_paged_source_reports_failed_chains(spark, scratch):
+    from threadlens.sources.paged import read_paged, record_pages
+
+    rows = [
+        (D, "ok.json", 1, None, '{"meta":{"next_token":"t2"}}'),
+        (D, "ok.json", 2, "t2", '{"data":[{"id":"1"}],"meta":{"next_token":""}}'),
+        (D, "rep.json", 1, None, '{"meta":{"next_token":"t2"}}'),
+        (D, "rep.json", 2, "t2", '{"meta":{}}'),
+        (D, "rep.json", 3, "t2", '{"meta":{}}'),
+        (D, "loop.json", 1, None, '{"meta":{"next_token":"t2"}}'),
+        (D, "loop.json", 2, "t2", '{"meta":{"next_token":"t2"}}'),
+        (D, "cut.json", 1, None, '{"meta":{"next_token":"t2"}}'),
+        (D, "cut.json", 2, "t2", '{"meta":'),
+    ]
+    record_pages(lines_df(spark, rows), f"{scratch}/rec")
+    names = ["ok.json", "rep.json", "loop.json", "cut.json"]
+    got = read_paged(spark, names, path=f"{scratch}/rec", layout="by_slice", partitions="2").collect()
+    status = {r["file_name"]: r["status"] for r in got if r["status"] != "ok"}
+    assert status == {"rep.json": "repeated", "loop.json": "repeated", "cut.json": "corrupt"}
+    ok = sorted((r["page_seq"], r["line_no"], r["n_posts"]) for r in got if r["file_name"] == "ok.json")
+    assert ok == [(1, 1, 0), (2, 2, 1)]
