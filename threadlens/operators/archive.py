@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.dates import hour_slice, iso_instant, run_dates_of, window_end, window_start
 from threadlens.functions.text import mentions
-from threadlens.operators.joins import salted_lookup
 
 POST_FIELDS = ["author_id", "conversation_id", "created_at", "id", "in_reply_to_user_id", "public_metrics", "text"]
 PAGE_SIZE = 10
@@ -183,9 +182,10 @@ def pack_pages(runs: DataFrame, authors: DataFrame, page_keys: Sequence[str]) ->
         F.col("id").alias("_aid"),
         F.struct(F.col("id").alias("_aid"), "created_at", F.col("id").cast("string").alias("id"), "name", "username").alias("_user"),
     )
-    # A lookup unique per author, salted so that a heavy poster's posts are
-    # spread over several tasks instead of one.
-    with_users = salted_lookup(runs, profiles.withColumnRenamed("_aid", "author_id"), "author_id", salt_by=["id"])
+    # A lookup unique per author that grows with the data, so it is not
+    # replicated for salting: adaptive execution splits the partition of a
+    # heavy poster when its share of the posts makes it skewed.
+    with_users = runs.join(profiles, runs["author_id"] == profiles["_aid"], "left").drop("_aid")
     pages = with_users.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct(F.col("rank").alias("_rank"), *_string_post()))).alias("_posts"),
         F.sort_array(F.collect_set("_user")).alias("_users"),
