@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from threadlens.operators.flatten import PAGE, parse_lines
 
 AUDIT_SCHEMA = "file_name string, extract_date date, n_lines int, n_reached int, n_unreached int, status string"
-WALK_SCHEMA = "file_name string, page_seq int, line_no int, status string"
 
 
 def walk(rows: pd.DataFrame) -> tuple[str, list[int], list[int]]:
@@ -82,25 +81,6 @@ def cursor_chain_audit(lines: DataFrame) -> DataFrame:
     return _facts(lines).groupBy("file_name").applyInPandas(_audit_one, AUDIT_SCHEMA)
 
 
-def _walk_one(rows: pd.DataFrame) -> pd.DataFrame:
-    status, reached, _ = walk(rows)
-    name = rows["file_name"].iloc[0]
-    if status != "ok":
-        return pd.DataFrame({"file_name": [name], "page_seq": [None], "line_no": [None], "status": [status]})
-    return pd.DataFrame(
-        {"file_name": [name] * len(reached), "page_seq": list(range(1, len(reached) + 1)), "line_no": reached, "status": ["ok"] * len(reached)}
-    )
-
-
-def chain_pages(lines: DataFrame) -> DataFrame:
-    """The pages reached along each file's chain, in order (page_seq from 1).
-
-    A file whose chain fails yields one row with page_seq NULL and its status.
-    """
-    walked = _facts(lines).groupBy("file_name").applyInPandas(_walk_one, WALK_SCHEMA)
-    return walked.select("file_name", F.col("page_seq").cast("int"), F.col("line_no").cast("int"), "status")
-
-
 # Executors need not have this package installed: its worker-side code is
 # shipped with the job, by value, instead of being imported there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

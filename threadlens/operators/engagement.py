@@ -28,11 +28,6 @@ from threadlens.operators.joins import salted_lookup
 DAY = "created_date"
 
 
-def with_created_date(posts: DataFrame) -> DataFrame:
-    """Add ``created_date``, the calendar day written in ``created_at``."""
-    return posts.withColumn(DAY, created_date("created_at"))
-
-
 def brand_posts(posts: DataFrame, brand: str) -> DataFrame:
     """The account's own rows as (author_id, conversation_id), every copy kept."""
     return posts.where(F.col("author_id") == F.lit(brand)).select("author_id", "conversation_id")
@@ -115,14 +110,6 @@ def _conversation_counts(posts: DataFrame, accounts: Sequence[str]) -> DataFrame
     return posts.groupBy(created_date("created_at").alias(DAY), "conversation_id").agg(*aggs)
 
 
-def _any_positive(n: int) -> Column:
-    cond = None
-    for i in range(n):
-        c = F.col(f"m_{i}") > 0
-        cond = c if cond is None else (cond | c)
-    return cond
-
-
 def brand_rows_by_account(posts: DataFrame, accounts: Sequence[str]) -> DataFrame:
     """``m_i`` per conversation: rows by each account (every copy); conversations with any."""
     author = F.col("author_id")

@@ -74,11 +74,6 @@ def daily_engagement(spark: SparkSession, tables: str, brand: str = BRAND) -> Da
     return gold.read_gold(spark, gold_path)
 
 
-def daily_engagement_table(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
-    """The gold rows computed straight from the silver post table (no writes)."""
-    return engagement.daily_engagement(_posts(spark, tables), brand)
-
-
 def daily_distinct_posts(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct posts per creation day, however many extracts carried them."""
     return engagement.daily_distinct_posts(_posts(spark, tables))

@@ -66,14 +66,6 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
     return _lines_of_files(files)
 
 
-def stream_landed(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed files as a stream of lines, new files picked up as they land."""
-    reader = spark.readStream.schema(LANDED_FILES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _lines_of_files(reader.text(root, wholetext=True))
-
-
 def read_pages(spark: SparkSession, root: str, infer: bool = False, mode: str = "PERMISSIVE") -> DataFrame:
     """Read landed pages as nested rows (one per line), with ``extract_date``.
 

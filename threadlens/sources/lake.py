@@ -96,13 +96,6 @@ def existing_partitions(spark: SparkSession, root: str, column: str, fmt: str =
     return found
 
 
-def replace_date(df: DataFrame, root: str, column: str, date: dt.date | str, fmt: str = "parquet") -> None:
-    """Replace one date partition with ``df`` (rows of that date only), even when empty."""
-    d = _as_date(date)
-    data = df.where(F.col(column) == F.lit(d)).drop(column) if column in df.columns else df
-    _writer(data, fmt).mode("overwrite").save(f"{root.rstrip('/')}/{column}={d.isoformat()}")
-
-
 def replace_table(df: DataFrame, path: str, fmt: str = "json", single_file: bool = False) -> None:
     """Replace a whole table with a new snapshot; nothing of the old one survives.
 
