@@ -74,6 +74,7 @@ def test_rerun_with_no_rows_clears_only_that_date(spark, scratch):
 
 
 def test_cursor_chains(spark):
+    # Made-up landed files; the last line of cut.json is cut short on purpose.
     rows = [
         (D, "ok.json", 1, None, '{"meta":{"next_token":"t2"}}'),
         (D, "ok.json", 2, "t2", '{"data":[{"id":"1"}],"meta":{"next_token":""}}'),
@@ -96,6 +97,7 @@ def test_cursor_chains(spark):
 def test_inferred_pages_show_extra_members(spark, scratch):
     from threadlens.sources import bronze
 
+    # Made-up pages: an extra metric member, then a line cut short on purpose.
     lines = lines_df(spark, _rows('{"data":[{"id":"1","public_metrics":{"like_count":3,"impression_count":99}}]}', '{"data":'))
     bronze.land_lines(lines, f"{scratch}/b")
     inferred = bronze.read_pages(spark, f"{scratch}/b", infer=True)
@@ -118,6 +120,7 @@ def test_csv_keeps_null_and_empty_apart(spark, scratch):
 def test_paged_source_reports_failed_chains(spark, scratch):
     from threadlens.sources.paged import read_paged, record_pages
 
+    # Made-up recorded pages; cut.json ends with a page cut short on purpose.
     rows = [
         (D, "ok.json", 1, None, '{"meta":{"next_token":"t2"}}'),
         (D, "ok.json", 2, "t2", '{"data":[{"id":"1"}],"meta":{"next_token":""}}'),
