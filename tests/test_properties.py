@@ -4,6 +4,7 @@ import datetime as dt
 import os
 from collections import Counter
 
+import pytest
 from conftest import data_dir
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -200,3 +201,16 @@ def test_extract_to_bronze_pages_follow_the_search_order(spark):
         authors = {p["author_id"] for p in page.get("data", []) if "author_id" in p}
         users = {u["id"] for u in page.get("includes", {}).get("users", [])}
         assert users <= authors
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.01"])
+def test_long_form_engagement_equals_wide(spark, tables):
+    posts = spark.read.parquet(os.path.join(data_dir(), tables, "silver_tweet.parquet"))
+    tracked = spark.read.parquet(os.path.join(data_dir(), tables, "tracked_accounts.parquet"))
+    accounts = sorted(str(r[0]) for r in tracked.select("account_id").collect())
+    wide = engagement_by_account(posts, accounts)
+    from threadlens.operators.engagement import engagement_by_account_table
+
+    long = engagement_by_account_table(posts, tracked.select(F.col("account_id").alias("account")))
+    assert long.columns == wide.columns
+    assert Counter(map(tuple, long.collect())) == Counter(map(tuple, wide.collect()))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.dates import created_date, weekday
-from threadlens.operators.joins import salted_lookup
+from threadlens.operators.joins import bounded_broadcast, salted_lookup
 
 DAY = "created_date"
 
@@ -222,6 +222,71 @@ def engagement_by_account(posts: DataFrame, accounts: Sequence[str]) -> DataFram
     )
 
 
+def engagement_by_account_table(posts: DataFrame, accounts: DataFrame, max_broadcast: int = 100_000) -> DataFrame:
+    """Daily engagement for a table of accounts (column ``account``, decimal strings).
+
+    The long-form counterpart of :func:`engagement_by_account` for account
+    lists of any length: instead of one column set per account, the posts
+    written by or replying to a listed account are counted per
+    (day, conversation, account), and those counts meet ``m`` per
+    (conversation, account).  Returns the same columns.
+    """
+    day = created_date("created_at").alias(DAY)
+    p = posts.select(day, "conversation_id", "author_id", "in_reply_to_user_id")
+    acc = accounts.select(F.col("account").cast("string").alias("a")).where(F.col("a").isNotNull()).distinct()
+    acc_side = bounded_broadcast(acc, max_broadcast)
+    per_conv = p.groupBy(DAY, "conversation_id").agg(F.count("author_id").alias("n_authored"))
+    by = (
+        p.join(acc_side, p["author_id"] == acc_side["a"])
+        .groupBy(DAY, "conversation_id", "a")
+        .agg(F.count(F.lit(1)).alias("by"))
+    )
+    author = F.col("author_id")
+    replies = (
+        p.join(acc_side, p["in_reply_to_user_id"] == acc_side["a"])
+        .groupBy(DAY, "conversation_id", "a")
+        .agg(
+            F.count(F.when(author.isNotNull() & (author != F.col("a")), 1)).alias("reply_elig"),
+            F.count(F.when(author.isNull() | (author == F.col("a")), 1)).alias("reply_other"),
+        )
+    )
+    m = by.where(F.col("conversation_id").isNotNull()).groupBy("conversation_id", "a").agg(F.sum("by").alias("m"))
+    with_n = m.join(per_conv, "conversation_id")
+    by_r = by.select(F.col(DAY).alias("_d"), F.col("conversation_id").alias("_c"), F.col("a").alias("_a"), "by")
+    same = [with_n[DAY].eqNullSafe(by_r["_d"]), with_n["conversation_id"] == by_r["_c"], with_n["a"] == by_r["_a"]]
+    bc = (
+        with_n.join(by_r, same, "left")
+        .groupBy("a", DAY)
+        .agg(F.sum((F.col("n_authored") - F.coalesce(F.col("by"), F.lit(0))) * F.col("m")).alias("brand_conversation"))
+    )
+    rb = (
+        replies.join(m, ["conversation_id", "a"], "left")
+        .groupBy("a", DAY)
+        .agg(
+            F.sum(F.col("reply_elig") * F.greatest(F.coalesce(F.col("m"), F.lit(0)), F.lit(1)) + F.col("reply_other")).alias(
+                "reply_brand"
+            )
+        )
+    )
+    days = _join_on_day(daily_distinct_posts(posts), per_conv.groupBy(DAY).agg(F.count("conversation_id").alias("n_conversation")))
+    # Every account gets a row for every day with posts: the calendar of days
+    # is small (one row per day), so it is broadcast to the accounts.
+    grid = acc.crossJoin(F.broadcast(days))
+    keys = [grid["a"] == bc["a"], grid[DAY].eqNullSafe(bc[DAY])]
+    out = grid.join(bc, keys, "left").select(grid["a"], grid[DAY], "n_tweets", "n_conversation", "brand_conversation")
+    keys = [out["a"] == rb["a"], out[DAY].eqNullSafe(rb[DAY])]
+    out = out.join(rb, keys, "left").select(out["a"], out[DAY], "n_tweets", "n_conversation", "brand_conversation", "reply_brand")
+    return out.select(
+        F.col("a").cast("long").alias("account_id"),
+        DAY,
+        "n_tweets",
+        "n_conversation",
+        F.coalesce("brand_conversation", F.lit(0)).cast("long").alias("brand_conversation"),
+        F.coalesce("reply_brand", F.lit(0)).cast("long").alias("reply_brand"),
+        weekday(DAY).alias("weekday"),
+    )
+
+
 def daily_engagement_dedup(posts: DataFrame, brand: str) -> DataFrame:
     """Daily engagement counting posts, not join rows.
 

@@ -36,7 +36,7 @@ from threadlens.streaming import silver as silver_stream
 # The monitored brand: its account id (as written in silver) and its search keyword.
 BRAND = "1287744903"
 KEYWORD = "novaloom"
-# Tracked accounts are configuration; each adds counters to one aggregation.
+# Up to this many tracked accounts get counters in one aggregation; more use the long form.
 MAX_TRACKED_ACCOUNTS = 64
 
 
@@ -115,13 +115,19 @@ def brand_conversation_join(spark: SparkSession, tables: str, brand: str = BRAND
 
 
 def multi_account_engagement(spark: SparkSession, tables: str) -> DataFrame:
-    """Daily engagement of every tracked account, computed in one pass over silver."""
-    tracked = read_table(spark, tables, "tracked_accounts").select(F.col("account_id").cast("string").alias("a"))
-    # A configuration list: checked to be small before it is brought to the driver.
+    """Daily engagement of every tracked account at once.
+
+    A short list of accounts (the usual case) is counted in one pass over
+    silver with a set of counters per account; a longer list switches to
+    the long-form plan, which has no limit on the number of accounts.
+    """
+    tracked = read_table(spark, tables, "tracked_accounts").select(F.col("account_id").cast("string").alias("account"))
+    posts = _posts(spark, tables)
     if tracked.limit(MAX_TRACKED_ACCOUNTS + 1).count() > MAX_TRACKED_ACCOUNTS:
-        raise ValueError(f"more than {MAX_TRACKED_ACCOUNTS} tracked accounts")
+        return engagement.engagement_by_account_table(posts, tracked)
+    # At most MAX_TRACKED_ACCOUNTS ids: checked before they reach the driver.
     accounts = sorted(r[0] for r in tracked.distinct().collect() if r[0] is not None)
-    return engagement.engagement_by_account(_posts(spark, tables), accounts)
+    return engagement.engagement_by_account(posts, accounts)
 
 
 def daily_engagement_dedup(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
