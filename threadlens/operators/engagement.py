@@ -269,9 +269,13 @@ def engagement_by_account_table(posts: DataFrame, accounts: DataFrame, max_broad
         )
     )
     days = _join_on_day(daily_distinct_posts(posts), per_conv.groupBy(DAY).agg(F.count("conversation_id").alias("n_conversation")))
-    # Every account gets a row for every day with posts: the calendar of days
-    # is small (one row per day), so it is broadcast to the accounts.
-    grid = acc.crossJoin(F.broadcast(days))
+    # Every account gets a row for every day with posts.  The days are a
+    # calendar (one value per day, bounded by the date range, not by the
+    # data), so they are listed once and attached to each account.
+    day_list = [r[0] for r in days.select(DAY).collect()]
+    calendar = F.array(*[F.lit(d).cast("date") for d in day_list]) if day_list else F.array().cast("array<date>")
+    grid = acc.select("a", F.explode(calendar).alias(DAY))
+    grid = _join_on_day(grid, days)
     keys = [grid["a"] == bc["a"], grid[DAY].eqNullSafe(bc[DAY])]
     out = grid.join(bc, keys, "left").select(grid["a"], grid[DAY], "n_tweets", "n_conversation", "brand_conversation")
     keys = [out["a"] == rb["a"], out[DAY].eqNullSafe(rb[DAY])]
