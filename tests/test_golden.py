@@ -67,3 +67,21 @@ def test_gold_is_a_single_file(spark, scratch):
     assert files == 1
     assert D2 in {r[0] for r in gold.read_gold(spark, f"{scratch}/gold").select("created_date").collect()}
     assert D1 in EXPECTED_GOLD
+
+
+def test_refresh_rewrites_only_changed_days(spark, scratch):
+    import os
+
+    from conftest import data_dir
+
+    posts = spark.read.parquet(os.path.join(data_dir(), "odd", "silver_tweet.parquet"))
+    brand = "1287744903"
+    before = posts.where("process_date < '2024-06-10'")
+    after = posts.where("process_date >= '2024-06-10'")
+    root = f"{scratch}/gold"
+    gold.write_gold_by_day(daily_engagement(before, brand), root)
+    old = {r["created_date"]: tuple(r) for r in gold.read_gold_by_day(spark, root).collect()}
+    changed = {r["created_date"] for r in gold.refresh_gold(spark, posts, after, brand, root).collect()}
+    new = {r["created_date"]: tuple(r) for r in daily_engagement(posts, brand).collect()}
+    assert changed == {d for d, row in new.items() if old.get(d) != row}
+    assert {r["created_date"]: tuple(r) for r in gold.read_gold_by_day(spark, root).collect()} == new
