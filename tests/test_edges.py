@@ -1,7 +1,9 @@
 """Edge inputs: quiet days, corrupt lines, reruns and odd post times."""
 
 import datetime as dt
+import os
 
+from conftest import data_dir
 from pages_fixture import lines_df
 from pyspark.sql import functions as F
 
@@ -139,3 +141,13 @@ def test_paged_source_reports_failed_chains(spark, scratch):
     assert status == {"rep.json": "repeated", "loop.json": "repeated", "cut.json": "corrupt"}
     ok = sorted((r["page_seq"], r["line_no"], r["n_posts"]) for r in got if r["file_name"] == "ok.json")
     assert ok == [(1, 1, 0), (2, 2, 1)]
+
+
+def test_validation_splits_rows_without_changing_them(spark):
+    from threadlens.operators.quality import split_valid
+
+    posts = spark.read.parquet(os.path.join(data_dir(), "odd", "silver_tweet.parquet"))
+    passing, failing = split_valid(posts)
+    assert passing.columns == posts.columns
+    assert passing.count() + failing.count() == posts.count()
+    assert failing.where("reason IS NULL").count() == 0

@@ -252,9 +252,9 @@ def extract_overlap_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 def silver_row_validation(spark: SparkSession, tables: str) -> DataFrame:
     """Silver rows breaking a rule, written to a quarantine table and read back."""
-    checked = quality.silver_row_validation(_posts(spark, tables))
+    _, failing = quality.split_valid(_posts(spark, tables))
     out = new_run_dir(spark, "silver-quarantine")
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(out)
+    failing.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select("id", "process_date", "reason")
 
 
