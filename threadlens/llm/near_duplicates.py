@@ -6,7 +6,7 @@
    k places further on.  One table lookup per shingle yields all coordinates.
 3. Classes that agree in a band of coordinates share a bucket.  Each bucket is
    one group of texts, in which the exact similarity decides; comparisons end
-   once its members hang together, and only links that join something are kept.
+   once its members hang together, and each is linked to the first one it hangs together with.
    Buckets with the same members are compared once, and large buckets are
    dealt out in pairs of blocks, so that a task holds two blocks at most.
 4. Links are followed to connected components.
@@ -91,7 +91,7 @@ def _sketch(size: int):
 
 
 def linked_in_group(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that connect what is similar in a group: pairs of positions with enough in common.
+    """What hangs together in a group: pairs of the first position and each other one.
 
     Two members are compared unless they hang together already, or both lie
     on side 1 or both on side 2 (another group compares those).
@@ -112,7 +112,6 @@ def linked_in_group(sets: list[np.ndarray], side: np.ndarray, percent: int) -> l
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     inside = np.zeros(int(number.max()) + 1, np.int32)
     label = np.arange(len(sets))
-    links = []
     for i in range(len(sets) - 1):
         rest = slice(i + 1, None)
         wanted = (label[rest] != label[i]) & ((side[rest] != side[i]) | (side[i] == 0))
@@ -126,13 +125,13 @@ def linked_in_group(sets: list[np.ndarray], side: np.ndarray, percent: int) -> l
             a, b = root(i), root(int(j))
             if a != b:
                 parent[max(a, b)] = min(a, b)
-                links.append((i, int(j)))
-        label = np.array([root(k) for k in range(len(sets))]) if links else label
-    return links
+        label = np.array([root(k) for k in range(len(sets))])
+    return [(root(k), k) for k in range(len(sets)) if root(k) != k]
 
 
 def _links(size: int, percent: int):
     def work(group: pa.Table) -> pa.Table:
+        group = group.sort_by("doc_id")
         ids, side = group["doc_id"].to_numpy(), group["side"].to_numpy()
         found = linked_in_group([shingles(t, size) for t in group["text"].to_pylist()], side, percent)
         return pa.table({"u": pa.array([ids[i] for i, _ in found], pa.int64()), "v": pa.array([ids[j] for _, j in found], pa.int64())})
