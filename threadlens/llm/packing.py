@@ -10,21 +10,23 @@ nothing is shuffled or gathered.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 END_ID = 2
 PIECES = "doc_id {doc_id}, start long, length long, ids binary, loss_tokens long, doc_tokens long, sequence_id long, offset long"
-_CACHED_CHUNKS = 400_000
 
 
 @dataclass(frozen=True)
@@ -36,27 +38,62 @@ class Limits:
     loss_tokens: int = 4096
 
 
-class ChunkTokenizer:
-    """Token ids of whole texts as little-endian 32-bit integers.
+class WordTokenizer:
+    """Token ids of whole texts as little-endian 32-bit integers, remembered per word.
 
-    For tokenizers that drop white space and never look across it, as the word-end BPE
-    vocabularies do: ids are kept per chunk between spaces, so a frequent
-    word is encoded once.  The store is emptied when full.
+    For tokenizers that lower-case, drop white space, split by a pattern and encode each
+    part by itself.  In plain texts what stands between spaces is encoded once
+    and remembered; at most two generations of it are kept.  Texts with other
+    characters than ASCII and Latin letters, or with special tokens, go
+    through the tokenizer as a whole.
     """
 
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+    OTHER = re.compile(r"[^\t-\r -~\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]")
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        chunked = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > _CACHED_CHUNKS:
-            self.known = {}
-        new = list({c for chunks in chunked for c in chunks if c not in self.known})
-        for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[chunk] = struct.pack(f"<{len(found.ids)}I", *found.ids)
-        get = self.known.__getitem__
-        return [b"".join(map(get, chunks)) for chunks in chunked]
+    def __init__(self, path: str, keep: int = 300_000):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        splits = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"]
+        self.split = regex.compile(next(p["pattern"]["Regex"] for p in splits if p["type"] == "Split")).findall
+        # The model reads each byte as a character of its own; for ASCII it is the same one.
+        self.bytes_of = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xC0, 0x100))}
+        self.parts = _Remembered(self._encode_part, keep)
+        self.words = _Remembered(self._encode_word, keep)
+
+    def _encode_part(self, part: str) -> bytes:
+        ids = [t.id for t in self.model.tokenize(part if part.isascii() else part.translate(self.bytes_of))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _encode_word(self, word: str) -> bytes:
+        return self.parts[word] if word.isalpha() else b"".join([self.parts[p] for p in self.split(word)])
+
+    def encode(self, text: str) -> bytes:
+        if self.OTHER.search(text) or any(s in text for s in self.special):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}I", *ids)
+        found = b"".join(map(self.words.__getitem__, text.lower().replace("\n", " ").split(" ")))
+        self.words.age()
+        self.parts.age()
+        return found
+
+
+class _Remembered(dict):
+    """Results of ``make``; those not asked for during a whole generation are forgotten."""
+
+    def __init__(self, make: Callable[[str], bytes], keep: int):
+        super().__init__()
+        self.make, self.keep, self.before = make, keep, {}
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.before.get(key)
+        self[key] = found = self.make(key) if found is None else found
+        return found
+
+    def age(self) -> None:
+        if len(self) > self.keep:
+            self.before = dict(self)
+            self.clear()
 
 
 @dataclass
@@ -81,7 +118,7 @@ class _Example:
 class Packer:
     """Packs examples from a pool of bounded size; ``done`` gathers the finished pieces."""
 
-    def __init__(self, limits: Limits, first_id: int, pool: int = 256):
+    def __init__(self, limits: Limits, first_id: int, pool: int = 64):
         self.limits, self.next_id, self.pool_size = limits, first_id, pool
         self.pool: list[_Example] = []
         self.done: list[tuple] = []
@@ -144,7 +181,7 @@ def pack(documents: DataFrame, tokenizer_file: str | None = None, limits: Limits
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ChunkTokenizer(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        tokenizer = WordTokenizer(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         packer = Packer(limits, TaskContext.get().partitionId() << 33)
         end = struct.pack("<I", END_ID)
 
@@ -158,8 +195,8 @@ def pack(documents: DataFrame, tokenizer_file: str | None = None, limits: Limits
             types = [batch["doc_id"].type, pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * 4]
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                texts = tokenizer.encode([t or "" for t in part["text"].to_pylist()])
-                prompts = tokenizer.encode([t or "" for t in part["prompt"].to_pylist()]) if prompt else [b""] * len(texts)
+                texts = [tokenizer.encode(t or "") for t in part["text"].to_pylist()]
+                prompts = [tokenizer.encode(t or "") for t in part["prompt"].to_pylist()] if prompt else [b""] * len(texts)
                 for doc_id, before, ids in zip(part["doc_id"].to_pylist(), prompts, texts, strict=True):
                     packer.add(_Example(doc_id, before + ids + end, len(before) // 4))
                 yield pieces()
