@@ -8,24 +8,21 @@ from pyspark.sql import types as T
 
 from threadlens.schemas import PAGE
 
-CORRUPT = "_corrupt_record"
-_PAGE_WITH_CORRUPT = T.StructType(PAGE.fields + [T.StructField(CORRUPT, T.StringType())])
-
-
 def parse_page(line: Column | str) -> Column:
-    """Parse a line under the declared page schema, keeping the corrupt text.
+    """Parse a line under the declared page schema; NULL unless it is one complete JSON object.
 
-    The result struct has ``data``, ``includes``, ``meta`` and
-    ``_corrupt_record``; the latter is set when the line is not one complete
-    JSON object.  Members outside the schema are ignored.
+    The line is read as the only element of an array: text after the object,
+    a second object or a cut end then spoil the array or its length.
+    Members outside the schema are ignored.
     """
     c = F.col(line) if isinstance(line, str) else line
-    return F.from_json(c, _PAGE_WITH_CORRUPT, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    pages = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(PAGE), {"allowSingleQuotes": "false"})
+    return F.when(F.size(pages) == 1, F.get(pages, F.lit(0)))
 
 
 def page_is_valid(parsed: Column) -> Column:
     """True when a parsed line was one complete JSON object."""
-    return parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
+    return parsed.isNotNull()
 
 
 def page_json(page: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.functions.pages import CORRUPT, page_is_valid, page_json, parse_page
+from threadlens.functions.pages import page_is_valid, page_json, parse_page
 from threadlens.schemas import METRICS, SILVER_POST_COLUMNS, SILVER_USER_COLUMNS
 
 PAGE = "page"
@@ -111,5 +111,4 @@ def corrupt_lines(lines: DataFrame) -> DataFrame:
 def reserialise_pages(lines: DataFrame) -> DataFrame:
     """Valid pages parsed under the page schema and written back as one JSON line each."""
     parsed = parse_lines(lines).where("valid")
-    page = F.col(PAGE).dropFields(CORRUPT)
-    return parsed.select(*_keys(lines), page_json(page).alias("json"))
+    return parsed.select(*_keys(lines), page_json(F.col(PAGE)).alias("json"))
