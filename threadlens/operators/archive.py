@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.dates import hour_slice, iso_instant, run_dates_of, window_end, window_start
@@ -30,9 +30,17 @@ def latest_copy(archive: DataFrame, key: str = "id", order: str = "archived_at")
     return archive.groupBy(key).agg(latest.alias("_r")).select(key, "_r.*")
 
 
+def latest_matching(archive: DataFrame, condition: Column, key: str = "id", order: str = "archived_at") -> DataFrame:
+    """``latest_copy`` where ``condition`` holds; of other copies only key and order are shuffled."""
+    others = [c for c in archive.columns if c != key]
+    row = F.struct(F.when(condition, F.struct(*others)).alias("r"))
+    latest = archive.groupBy(key).agg(F.max_by(row, F.col(order)).alias("_l"))
+    return latest.where(F.col("_l.r").isNotNull()).select(key, "_l.r.*")
+
+
 def keyword_search(archive: DataFrame, keyword: str) -> DataFrame:
     """Latest copies of archived posts that mention ``keyword`` as a whole token."""
-    return latest_copy(archive).where(mentions("text", keyword))
+    return latest_matching(archive, mentions("text", keyword))
 
 
 def time_range_filter(posts: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:

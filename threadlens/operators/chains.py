@@ -34,6 +34,7 @@ def walk(rows: pd.DataFrame) -> tuple[str, list[int], list[int]]:
         by_cursor.setdefault(key, []).append(rec)
     cursor = None
     read: list[int] = []
+    seen: set[int] = set()
     reached: list[int] = []
     while True:
         found = by_cursor.get(cursor, [])
@@ -42,9 +43,10 @@ def walk(rows: pd.DataFrame) -> tuple[str, list[int], list[int]]:
         if not found:
             return "broken", reached, read
         rec = found[0]
-        if rec.line_no in read:
+        if rec.line_no in seen:
             return "repeated", reached, read
         read.append(rec.line_no)
+        seen.add(rec.line_no)
         if not rec.valid:
             return "corrupt", reached, read
         reached.append(rec.line_no)

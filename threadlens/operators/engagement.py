@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.dates import created_date, weekday
-from threadlens.operators.joins import bounded_broadcast, salted_lookup
+from threadlens.operators.joins import salted_lookup
 
 DAY = "created_date"
 
@@ -222,7 +222,7 @@ def engagement_by_account(posts: DataFrame, accounts: Sequence[str]) -> DataFram
     )
 
 
-def engagement_by_account_table(posts: DataFrame, accounts: DataFrame, max_broadcast: int = 100_000) -> DataFrame:
+def engagement_by_account_table(posts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Daily engagement for a table of accounts (column ``account``, decimal strings).
 
     The long-form counterpart of :func:`engagement_by_account` for account
@@ -234,16 +234,15 @@ def engagement_by_account_table(posts: DataFrame, accounts: DataFrame, max_broad
     day = created_date("created_at").alias(DAY)
     p = posts.select(day, "conversation_id", "author_id", "in_reply_to_user_id")
     acc = accounts.select(F.col("account").cast("string").alias("a")).where(F.col("a").isNotNull()).distinct()
-    acc_side = bounded_broadcast(acc, max_broadcast)
     per_conv = p.groupBy(DAY, "conversation_id").agg(F.count("author_id").alias("n_authored"))
     by = (
-        p.join(acc_side, p["author_id"] == acc_side["a"])
+        p.join(acc, p["author_id"] == acc["a"])
         .groupBy(DAY, "conversation_id", "a")
         .agg(F.count(F.lit(1)).alias("by"))
     )
     author = F.col("author_id")
     replies = (
-        p.join(acc_side, p["in_reply_to_user_id"] == acc_side["a"])
+        p.join(acc, p["in_reply_to_user_id"] == acc["a"])
         .groupBy(DAY, "conversation_id", "a")
         .agg(
             F.count(F.when(author.isNotNull() & (author != F.col("a")), 1)).alias("reply_elig"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.dates import created_date, weekday
 from threadlens.functions.text import mentions
+from threadlens.session import cut_lineage
 
 DAY = "created_date"
 
@@ -17,12 +18,12 @@ def daily_mentions(posts: DataFrame, keyword: str) -> DataFrame:
     return m.where(F.col(DAY).isNotNull()).groupBy(DAY).agg(F.count_distinct("id").alias("n_posts"))
 
 
-def fit_and_forecast(series: DataFrame, horizon: int = 7, window_days: int = 28) -> DataFrame:
+def fit_and_forecast(series: DataFrame, horizon: int = 7) -> DataFrame:
     """Forecast ``horizon`` days after the last day of a daily series (created_date, n_posts).
 
     Mention counts are bursty (a viral day can triple the volume), so the
     model is robust rather than least-squares: the level is the median of
-    the last ``window_days`` days and each weekday gets the median ratio of
+    all observed days and each weekday gets the median ratio of
     its days to that level.  The band spans the 10th to 90th percentile of
     the observed ratio of actual to fitted values.  All statistics are Spark
     aggregates over the daily series; only a few numbers reach the driver.
@@ -32,11 +33,11 @@ def fit_and_forecast(series: DataFrame, horizon: int = 7, window_days: int = 28)
     last = s.agg(F.max(DAY).alias("d1")).first()["d1"]
     if last is None:
         return s.sparkSession.createDataFrame([], "forecast_date date, weekday string, n_posts_forecast double, lower double, upper double")
-    recent = s.where(F.col(DAY) > F.date_sub(F.lit(last), window_days)).withColumn("weekday", weekday(DAY))
-    level = recent.agg(F.percentile_approx("y", 0.5, 10000).alias("m")).first()["m"] or 0.0
+    history = s.withColumn("weekday", weekday(DAY))
+    level = history.agg(F.percentile_approx("y", 0.5, 10000).alias("m")).first()["m"] or 0.0
     ratio = F.col("y") / F.lit(level if level > 0 else 1.0)
-    profile = recent.groupBy("weekday").agg(F.percentile_approx(ratio, 0.5, 10000).alias("f"))
-    fitted = recent.join(profile, "weekday").select((F.col("y") / F.greatest(F.col("f") * F.lit(level), F.lit(1e-9))).alias("r"))
+    profile = history.groupBy("weekday").agg(F.percentile_approx(ratio, 0.5, 10000).alias("f"))
+    fitted = history.join(profile, "weekday").select((F.col("y") / F.greatest(F.col("f") * F.lit(level), F.lit(1e-9))).alias("r"))
     q = fitted.agg(F.percentile_approx("r", [0.1, 0.9], 10000).alias("q")).first()["q"] or [1.0, 1.0]
     days = s.sparkSession.range(1, horizon + 1).select(F.date_add(F.lit(last), F.col("id").cast("int")).alias("forecast_date"))
     out = days.withColumn("weekday", weekday("forecast_date")).join(profile, "weekday", "left")
@@ -52,4 +53,4 @@ def fit_and_forecast(series: DataFrame, horizon: int = 7, window_days: int = 28)
 
 def mention_volume_forecast(posts: DataFrame, keyword: str, horizon: int = 7) -> DataFrame:
     """Next ``horizon`` days of keyword mentions forecast from the observed history."""
-    return fit_and_forecast(daily_mentions(posts, keyword), horizon)
+    return fit_and_forecast(cut_lineage(daily_mentions(posts, keyword)), horizon)

@@ -71,9 +71,6 @@ def reply_graph_components(posts: DataFrame, brand: str) -> DataFrame:
     )
 
 
-NODES_PER_PARTITION = 200_000
-
-
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
@@ -104,10 +101,7 @@ def pagerank(
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    # Partitions sized from the graph (about NODES_PER_PARTITION nodes each),
-    # never more than the session's shuffle partitions.
-    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = partitions or max(1, min(limit, -(-n // NODES_PER_PARTITION)))
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = cut_lineage(nodes.repartition(parts, "node"))
     norm = (
         edges.join(out_w, "src")
@@ -137,6 +131,8 @@ def pagerank(
         sink = stats["sink"] or 0.0
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks did not converge in {max_iter} rounds")
     norm.unpersist()
     return ranks.select("node", "rank")
 

@@ -8,17 +8,6 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unchanged and the planner picks a
-    shuffle join.  Meant for configuration-sized inputs (tracked accounts,
-    a top-k list), where the count is cheap.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def salted_lookup(
     left: DataFrame, lookup: DataFrame, key: str, how: str = "left", buckets: int = 32, salt_by: list[str] | None = None
 ) -> DataFrame:

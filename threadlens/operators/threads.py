@@ -222,10 +222,12 @@ def brand_response_times(posts: DataFrame, brand: str) -> DataFrame:
     ).unionByName(
         brand_posts.select("conversation_id", hour.alias("_h"), "_t", F.lit(0).alias("_kind"), "id", brand_key.alias("_b"))
     )
-    within = Window.partitionBy("conversation_id", "_h").orderBy("_t", "_kind", F.col("id").try_cast("decimal(20,0)")).rowsBetween(
-        Window.currentRow, Window.unboundedFollowing
-    )
-    matched = events.withColumn("_next", F.first("_b", ignorenulls=True).over(within)).where(F.col("_kind") == 1)
+    # Newest first, so a running last value suffices; at equal times the
+    # brand's posts stand before the replies, the smallest id last.
+    within = Window.partitionBy("conversation_id", "_h").orderBy(
+        F.desc("_t"), "_kind", F.desc(F.col("id").try_cast("decimal(20,0)")), F.desc("id")
+    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    matched = events.withColumn("_next", F.last("_b", ignorenulls=True).over(within)).where(F.col("_kind") == 1)
 
     # Per (conversation, hour): the first brand post in that hour, for the fallback.
     firsts = brand_posts.groupBy("conversation_id", hour.alias("_h")).agg(
@@ -233,9 +235,9 @@ def brand_response_times(posts: DataFrame, brand: str) -> DataFrame:
     )
     reply_hours = replies.select("conversation_id", hour.alias("_h")).distinct().withColumn("_first", F.lit(None).cast(firsts.schema["_first"].dataType))
     hours = firsts.unionByName(reply_hours)
-    later = Window.partitionBy("conversation_id").orderBy("_h").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy("conversation_id").orderBy(F.desc("_h")).rowsBetween(Window.unboundedPreceding, -1)
     fallback = hours.groupBy("conversation_id", "_h").agg(F.min("_first").alias("_first")).withColumn(
-        "_after", F.first("_first", ignorenulls=True).over(later)
+        "_after", F.last("_first", ignorenulls=True).over(later)
     ).select("conversation_id", "_h", "_after")
 
     out = matched.join(fallback, ["conversation_id", "_h"], "left").withColumn("_brand", F.coalesce("_next", "_after"))

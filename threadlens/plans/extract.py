@@ -16,8 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.functions.text import mentions
-from threadlens.operators.archive import PAGE_SIZE, SLICES_PER_RUN, assign_runs, chains_with_posts, latest_copy, number_pages, pack_pages
+from threadlens.operators.archive import PAGE_SIZE, SLICES_PER_RUN, assign_runs, chains_with_posts, keyword_search, number_pages, pack_pages
 
 RUN_KEYS = ["extract_date"]
 
@@ -40,8 +39,7 @@ def _token(chain: Sequence[F.Column], page_no: F.Column) -> F.Column:
 
 def search_runs(archive: DataFrame, keyword: str, run_dates: Sequence[dt.date]) -> DataFrame:
     """Latest copies of matching posts, one row per (post, run) whose window holds it."""
-    matching = latest_copy(archive).where(mentions("text", keyword))
-    return assign_runs(matching, list(run_dates))
+    return assign_runs(keyword_search(archive, keyword), list(run_dates))
 
 
 def extract_pages(

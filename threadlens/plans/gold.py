@@ -59,6 +59,7 @@ def refresh_gold(spark: SparkSession, all_posts: DataFrame, new_posts: DataFrame
     """
     days = affected_days(all_posts, new_posts, brand)
     dated = all_posts.withColumn(DAY, created_date("created_at"))
+    days = F.broadcast(days)  # one row per calendar day
     scoped = dated.join(days, dated[DAY].eqNullSafe(days[DAY]), "left_semi").drop(DAY)
     fresh = daily_engagement(scoped, brand, brand_rows=all_posts)
     old = read_gold_by_day(spark, gold_root)

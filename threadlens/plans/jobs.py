@@ -23,7 +23,6 @@ from threadlens.functions.dates import created_date, weekday, window_end, window
 from threadlens.functions.pages import parse_page
 from threadlens.operators import archive as arc
 from threadlens.operators import chains, engagement, flatten, forecast, graph, profiles, quality, sketches, texts, threads
-from threadlens.operators.joins import bounded_broadcast
 from threadlens.plans import extract, gold, silver, state
 from threadlens.schemas import SILVER_POST
 from threadlens.session import new_run_dir, read_table
@@ -36,8 +35,6 @@ from threadlens.streaming import silver as silver_stream
 # The monitored brand: its account id (as written in silver) and its search keyword.
 BRAND = "1287744903"
 KEYWORD = "novaloom"
-# Up to this many tracked accounts get counters in one aggregation; more use the long form.
-MAX_TRACKED_ACCOUNTS = 64
 
 
 def _d(s: str | dt.date) -> dt.date:
@@ -115,19 +112,9 @@ def brand_conversation_join(spark: SparkSession, tables: str, brand: str = BRAND
 
 
 def multi_account_engagement(spark: SparkSession, tables: str) -> DataFrame:
-    """Daily engagement of every tracked account at once.
-
-    A short list of accounts (the usual case) is counted in one pass over
-    silver with a set of counters per account; a longer list switches to
-    the long-form plan, which has no limit on the number of accounts.
-    """
+    """Daily engagement of every tracked account at once, for account lists of any length."""
     tracked = read_table(spark, tables, "tracked_accounts").select(F.col("account_id").cast("string").alias("account"))
-    posts = _posts(spark, tables)
-    if tracked.limit(MAX_TRACKED_ACCOUNTS + 1).count() > MAX_TRACKED_ACCOUNTS:
-        return engagement.engagement_by_account_table(posts, tracked)
-    # At most MAX_TRACKED_ACCOUNTS ids: checked before they reach the driver.
-    accounts = sorted(r[0] for r in tracked.distinct().collect() if r[0] is not None)
-    return engagement.engagement_by_account(posts, accounts)
+    return engagement.engagement_by_account_table(_posts(spark, tables), tracked)
 
 
 def daily_engagement_dedup(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
@@ -189,7 +176,7 @@ def top_repliers_named(spark: SparkSession, tables: str, brand: str = BRAND) ->
     """Top repliers labelled with their latest handle and name from the silver author table."""
     top = threads.top_repliers(_posts(spark, tables), brand)
     # top has at most 20 rows: a proven bound for the broadcast.
-    ids = bounded_broadcast(top.select(F.col("author_id").alias("id")), 20)
+    ids = F.broadcast(top.select(F.col("author_id").alias("id")))
     users = _users(spark, tables).join(ids, "id", "left_semi")
     latest = profiles.silver_author_latest(users).select(F.col("id").alias("author_id"), "username", "name")
     return top.join(latest, "author_id", "left").select("rank", "author_id", "username", "name", "n_replies")
@@ -251,8 +238,9 @@ def extract_overlap_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def silver_row_validation(spark: SparkSession, tables: str) -> DataFrame:
-    """Silver rows breaking a rule, written to a quarantine table and read back."""
-    _, failing = quality.split_valid(_posts(spark, tables))
+    """Silver rows that break a rule, from the quarantine table; the others go to a table of their own, unchanged."""
+    passing, failing = quality.split_valid(_posts(spark, tables))
+    passing.write.parquet(new_run_dir(spark, "silver-valid"))
     out = new_run_dir(spark, "silver-quarantine")
     failing.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select("id", "process_date", "reason")
@@ -359,7 +347,7 @@ def time_range_filter(
     spark: SparkSession, tables: str, start: str | None = "2024-05-10T00:00:00Z", end: str | None = "2024-05-12T06:30:00Z"
 ) -> DataFrame:
     """Latest archived copies created in a half-open range whose bounds are optional."""
-    return arc.time_range_filter(arc.latest_copy(_archive(spark, tables)), start, end).select("id", "created_at")
+    return arc.time_range_filter(arc.latest_copy(_archive(spark, tables).select("id", "created_at", "archived_at")), start, end).select("id", "created_at")
 
 
 def select_fields(spark: SparkSession, tables: str) -> DataFrame:
@@ -374,7 +362,7 @@ def author_expansion(spark: SparkSession, tables: str, keyword: str = KEYWORD) -
 
 def extraction_windows(spark: SparkSession, tables: str) -> DataFrame:
     """Every archived post with the two daily runs whose 48-hour windows hold it."""
-    return arc.extraction_windows(arc.latest_copy(_archive(spark, tables))).drop("_t")
+    return arc.extraction_windows(arc.latest_copy(_archive(spark, tables).select("id", "created_at", "archived_at"))).drop("_t")
 
 
 def archive_lateness(spark: SparkSession, tables: str) -> DataFrame:
@@ -406,7 +394,7 @@ def extract_to_bronze(spark: SparkSession, tables: str, keyword: str = KEYWORD,
     root = new_run_dir(spark, "bronze")
     bronze.land_lines(extract.as_landed_lines(pages), root)
     landed = bronze.read_landed(spark, root)
-    n_posts = F.coalesce(F.size(parse_page("line").getField("data")), F.lit(0)).cast("int")
+    n_posts = F.size(F.coalesce(parse_page("line").getField("data"), F.array())).cast("int")
     return landed.select("extract_date", F.col("line_no").alias("page_no"), n_posts.alias("n_posts"), "line")
 
 
@@ -469,7 +457,8 @@ def corrupt_line_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Invalid landed lines, written to a quarantine table apart from silver and read back."""
     bad = flatten.corrupt_lines(_lines(spark, tables).select("extract_date", "file_name", "line_no", "line"))
     out = new_run_dir(spark, "quarantine")
-    lake.replace_partitions(bad, out, "extract_date")
+    # One plain table: without a bad line it is empty, but it is there.
+    bad.write.parquet(out)
     return spark.read.parquet(out).select("extract_date", "file_name", "line_no", "n_chars")
 
 

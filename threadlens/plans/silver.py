@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from threadlens.operators.flatten import corrupt_lines, flatten_users, parse_lines, silver_posts
 from threadlens.schemas import SILVER_POST_COLUMNS, SILVER_USER_COLUMNS
-from threadlens.session import spread_if_narrow
+from threadlens.session import spread
 from threadlens.sources.lake import replace_partitions
 
 
@@ -47,12 +47,12 @@ def transform(
     """
     wanted = lines.where(F.col("extract_date").isin([F.lit(d) for d in dates]))
     # Parsed once and kept for the three outputs; a lost block is re-parsed from bronze.
-    raw = spread_if_narrow(wanted.select("extract_date", "file_name", "line_no", "line"))
+    raw = spread(wanted.select("extract_date", "file_name", "line_no", "line"))
     parsed = parse_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        replace_partitions(posts_of(parsed), f"{silver_root}/tweet", "process_date", dates, fmt, cache=False)
-        replace_partitions(users_of(parsed), f"{silver_root}/user", "process_date", dates, fmt, cache=False)
+        replace_partitions(posts_of(parsed), f"{silver_root}/tweet", "process_date", dates, fmt)
+        replace_partitions(users_of(parsed), f"{silver_root}/user", "process_date", dates, fmt)
         bad = corrupt_lines(parsed).select("file_name", "line_no", "n_chars", "line", F.col("extract_date").alias("process_date"))
-        replace_partitions(bad, quarantine_root, "process_date", dates, fmt, keep_empty=False, cache=False)
+        replace_partitions(bad, quarantine_root, "process_date", dates, fmt, keep_empty=False)
     finally:
         parsed.unpersist()

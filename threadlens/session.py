@@ -53,15 +53,9 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan gives fewer tasks.
-
-    For CPU-heavy steps (parsing JSON pages) over an input with fewer splits
-    than cores, e.g. one large file.  An input that is already split at
-    least that wide is returned unchanged, so at scale no shuffle is added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+def spread(df: DataFrame) -> DataFrame:
+    """Deal ``df`` evenly over the session's shuffle partitions, before costly work on its rows."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

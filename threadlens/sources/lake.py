@@ -14,7 +14,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,7 +38,6 @@ def replace_partitions(
     dates: Iterable[dt.date | str] | None = None,
     fmt: str = "parquet",
     keep_empty: bool = True,
-    cache: bool = True,
 ) -> None:
     """Write ``df`` partitioned by ``column``, replacing only the dates it covers.
 
@@ -47,35 +45,28 @@ def replace_partitions(
     out without rows are overwritten with an empty partition (full schema).
     With ``keep_empty=False`` such a date is only cleared when it already
     holds files, which suits sparse tables such as a quarantine.  Dates not
-    listed and not present in ``df`` are untouched.  ``df`` is evaluated
-    twice (its dates, then the write); ``cache=False`` skips caching it when
-    its input is cached already.
+    listed and not present in ``df`` are untouched.  The dates are read from
+    the date column alone before the write, so nothing is cached.
     """
     requested = {_as_date(d) for d in dates} if dates is not None else set()
     data_cols = [c for c in df.columns if c != column]
-    if cache:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        present = {r[0] for r in df.select(column).distinct().collect()}
-        if present:
-            # Rebalance on the partition column: AQE gathers each date's rows
-            # into few files and splits a large date into several.
-            (
-                _writer(df.select(*data_cols, column).hint("rebalance", column), fmt)
-                .mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(column)
-                .save(root)
-            )
-        empty = df.select(*data_cols).limit(0)
-        missing = requested - present
-        if missing and not keep_empty:
-            missing &= existing_partitions(df.sparkSession, root, column, fmt)
-        for d in sorted(missing):
-            _writer(empty, fmt).mode("overwrite").save(f"{root.rstrip('/')}/{column}={d.isoformat()}")
-    finally:
-        if cache:
-            df.unpersist()
+    present = {r[0] for r in df.select(column).distinct().collect()}
+    if present:
+        # Rebalance on the partition column: AQE gathers each date's rows
+        # into few files and splits a large date into several.
+        (
+            _writer(df.select(*data_cols, column).hint("rebalance", column), fmt)
+            .mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(column)
+            .save(root)
+        )
+    empty = df.select(*data_cols).limit(0)
+    missing = requested - present
+    if missing and not keep_empty:
+        missing &= existing_partitions(df.sparkSession, root, column, fmt)
+    for d in sorted(missing):
+        _writer(empty, fmt).mode("overwrite").save(f"{root.rstrip('/')}/{column}={d.isoformat()}")
 
 
 def existing_partitions(spark: SparkSession, root: str, column: str, fmt: str = "parquet") -> set[dt.date]:
@@ -182,6 +173,7 @@ def export_clustered(
     """
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
     buckets = counts.select(column, F.greatest(F.ceil(F.col("_n") / F.lit(rows_per_file)), F.lit(1)).alias("_k"))
+    buckets = F.broadcast(buckets)  # one row per calendar day
     salted = df.join(buckets, df[column].eqNullSafe(buckets[column]), "left").drop(buckets[column])
     salted = salted.withColumn("_b", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_k")))
     out = salted.repartition(column, "_b").drop("_b", "_k")
