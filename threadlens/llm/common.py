@@ -61,6 +61,15 @@ def broadcast_within(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+# Every document draws one of so many numbers; samples take the smallest ones.
+DRAWS = 1 << 40
+
+
+def draw(doc_id: str = "doc_id") -> Column:
+    """A number from 0 to ``DRAWS`` - 1 that depends on the id alone."""
+    return F.pmod(F.xxhash64(doc_id), F.lit(DRAWS))
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
     """(text, label) of at most ``size`` labelled documents outside the held-out fifth.
 
@@ -70,7 +79,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: i
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("doc_id is not null and label is not null")
     known = known.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("label").alias("label"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    # Twice as many as needed are ranked, not all labels.
+    upto = int(min(1.0, 2 * size / max(known.count(), 1)) * DRAWS)
+    chosen = known.where(draw() < upto).orderBy(draw(), "doc_id").limit(size)
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 

@@ -23,7 +23,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.llm.common import held_out
+from threadlens.llm.common import DRAWS, broadcast_within, draw, held_out
+from threadlens.session import cut_lineage
 
 ORDER = 3
 UNKNOWN = "und"
@@ -127,8 +128,11 @@ def train(documents: DataFrame, sample: int = 1000, min_times: int = 2) -> Langu
     The driver receives the counts, whose number the sample bounds.
     """
     known = documents.select("doc_id", "lang").where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= sample).select("doc_id", "lang")
+    # Of each language twice as many as needed are ranked, however many it has.
+    sizes = cut_lineage(known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")))
+    few = known.join(broadcast_within(sizes, 100_000), "lang").where(draw().cast("double") * F.col("n") < 2.0 * sample * DRAWS)
+    order = Window.partitionBy("lang").orderBy(draw(), "doc_id")
+    chosen = few.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= sample).select("doc_id", "lang")
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("lang", "text")
     grams = texts.mapInArrow(_count, "lang string, gram long, times long").groupBy("lang", "gram").agg(F.sum("times").alias("times"))
     got = grams.toArrow()
