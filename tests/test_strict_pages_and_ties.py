@@ -2,6 +2,7 @@
 
 from threadlens.operators import archive, flatten, texts, threads
 from threadlens.operators.engagement import engagement_by_account_table
+from threadlens.sources import bronze
 
 
 def test_only_one_complete_json_object_is_a_page(spark):
@@ -36,3 +37,13 @@ def test_search_judges_the_latest_copy(spark):
 def test_engagement_of_no_accounts_is_empty(spark):
     posts = spark.createDataFrame([("1", "c", "9", "7", "2024-05-01T10:00:00.000Z")], "id string, conversation_id string, author_id string, in_reply_to_user_id string, created_at string")
     assert engagement_by_account_table(posts, spark.createDataFrame([], "account string")).count() == 0
+
+
+def test_landing_a_date_again_leaves_nothing_old(spark, scratch):
+    def land(*rows):
+        bronze.land_lines(spark.createDataFrame(rows, "extract_date string, file_name string, line_no int, line string").selectExpr("to_date(extract_date) extract_date", "file_name", "line_no", "line"), scratch + "/bronze")
+
+    land(("2024-05-01", "a.json", 1, "{}"), ("2024-05-01", "b 1:2.json", 1, "{}"), ("2024-05-02", "c.json", 1, "{}"))
+    land(("2024-05-01", "a.json", 1, "{}"), ("2024-05-01", "a.json", 2, "cut"))
+    got = sorted((str(r.extract_date), r.file_name, r.line_no, r.line) for r in bronze.read_landed(spark, scratch + "/bronze").collect())
+    assert got == [("2024-05-01", "a.json", 1, "{}"), ("2024-05-01", "a.json", 2, "cut"), ("2024-05-02", "c.json", 1, "{}")]

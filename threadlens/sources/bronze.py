@@ -8,6 +8,9 @@ Landing a date again replaces that date's files and nothing else.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,10 +30,11 @@ def land_lines(lines: DataFrame, root: str) -> None:
     """Write landed lines (extract_date, file_name, line_no, line) as text files.
 
     Rows are shuffled on (extract_date, file_name) so that one task writes a
-    whole file, and sorted by line number within it.  Dynamic partition
-    overwrite replaces exactly the files of the dates being landed; file
-    names are fixed per run and slice, so a rerun rewrites the same files.
+    whole file, and sorted by line number within it.  Landing a date again
+    replaces it: its files are overwritten, and those that the new run no
+    longer has are emptied.
     """
+    gone = _files_gone(lines, root)
     out = (
         lines.repartition("extract_date", "file_name")
         .sortWithinPartitions("extract_date", "file_name", "line_no")
@@ -42,6 +46,21 @@ def land_lines(lines: DataFrame, root: str) -> None:
         .partitionBy("extract_date", "file_name")
         .text(root)
     )
+    for folder in gone:
+        out.select("value").limit(0).write.mode("overwrite").text(folder)
+
+
+def _files_gone(lines: DataFrame, root: str) -> list[str]:
+    """Folders of files that were landed for the dates of ``lines`` but are not among them."""
+    keys = ["extract_date", "file_name"]
+    files = lines.select(*keys).distinct()
+    try:
+        landed = lines.sparkSession.read.schema(LANDED_FILES).text(root)
+    except AnalysisException:  # nothing was landed yet
+        return []
+    paths = landed.select(*keys, F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")).distinct()
+    rerun = paths.join(files.select("extract_date").distinct(), "extract_date", "left_semi")
+    return [unquote(r["folder"]) for r in rerun.join(files, keys, "left_anti").select("folder").distinct().collect()]
 
 
 def _lines_of_files(files: DataFrame) -> DataFrame:
