@@ -17,7 +17,8 @@ def parse_page(line: Column | str) -> Column:
     """
     c = F.col(line) if isinstance(line, str) else line
     pages = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(PAGE), {"allowSingleQuotes": "false"})
-    return F.when(F.size(pages) == 1, F.get(pages, F.lit(0)))
+    # Handed on through an array, so that the line is parsed once for both uses.
+    return F.get(F.transform(F.array(pages), lambda p: F.when(F.size(p) == 1, F.get(p, F.lit(0)))), F.lit(0))
 
 
 def page_is_valid(parsed: Column) -> Column:
