@@ -7,7 +7,7 @@ import decimal
 
 import duckdb
 
-TABLES = ["page_lines", "silver_tweet", "silver_user", "post_archive", "author_archive", "tracked_accounts"]
+TABLES = ["page_lines", "silver_tweet", "silver_user", "post_archive", "author_archive", "tracked_accounts", "reply_links", "labelled_posts"]
 
 
 def normalise(v):

@@ -38,10 +38,17 @@ def test_repeated_texts_ignore_case_and_spacing(spark):
     assert got == {"buy now": (5, 3)}
 
 
-def test_topics_follow_the_vocabulary(spark):
-    rows = [("1", "@novaloom my package delivery is late"), ("2", "novaloom login password reset broken"), ("3", "novaloom hello"), ("4", "no mention")]
-    got = {r["id"]: r["topic"] for r in texts.topic_assignments(_df(spark, rows), "novaloom").collect()}
-    assert got == {"0": "delivery", "1": "login", "2": "other"}
+def test_topics_and_sentiment_are_learned_from_labelled_posts(spark):
+    labelled = spark.createDataFrame(
+        [("zork blim", "harbour", "positive"), ("zork fen", "harbour", "positive"), ("quax", "garden", "negative"), ("quax", None, "unsure")],
+        "text string, topic string, sentiment string",
+    )
+    rows = [("1", "@novaloom my ZORK, late"), ("2", "novaloom quax quax"), ("3", "novaloom hello"), ("4", "zork")]
+    posts = _df(spark, rows)
+    got = {r["id"]: r["topic"] for r in texts.topic_assignments(posts, labelled, "novaloom").collect()}
+    assert got == {"0": "harbour", "1": "garden", "2": "harbour"}  # without a known word the commonest topic wins
+    (day,) = texts.daily_sentiment(posts, labelled, "novaloom").collect()
+    assert day["n_posts"] == 3 and round(day["share_positive"] * 3) == 2 and round(day["share_negative"] * 3) == 1 and day["share_neutral"] == 0
 
 
 def test_forecast_beats_flat_mean_on_held_out_week(spark):

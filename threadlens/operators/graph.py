@@ -1,4 +1,4 @@
-"""Reply-network analytics: communities and influence ranks.
+"""Reply-network analytics: communities, influence ranks and depths of reply chains.
 
 Both are iterative DataFrame jobs: each round is a join of the edge list
 with the current per-node values and an aggregation.  Every round's result
@@ -14,8 +14,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.operators.archive import latest_copy
 from threadlens.session import cut_lineage
 
+
 def reply_edges(posts: DataFrame, exclude: str | None = None) -> DataFrame:
     """Undirected reply edges (u, v) as BIGINT ids, both directions, distinct.
 
@@ -71,6 +73,39 @@ def reply_graph_components(posts: DataFrame, brand: str) -> DataFrame:
     )
 
 
+def reply_depths(links: DataFrame) -> DataFrame:
+    """Depth of every post in ``links`` (id, in_reply_to_status_id): the replies above it.
+
+    A link to nothing, or to a post that is not older, does not count.  Each
+    round doubles how far a post looks up, so a chain of n replies takes
+    log2(n) rounds.  Returns (id, depth) of the posts that have a link that counts.
+    """
+    up = F.col("in_reply_to_status_id")
+    steps = cut_lineage(links.where(up < F.col("id")).select("id", up.alias("up"), F.lit(1).cast("long").alias("depth"), F.lit(False).alias("done")))
+    while not steps.where(~F.col("done")).isEmpty():
+        above = steps.select(F.col("id").alias("up"), F.col("up").alias("_up"), F.col("depth").alias("_depth"), F.col("done").alias("_done"))
+        moved = steps.where(~F.col("done")).join(above, "up", "left").select(
+            "id",
+            F.coalesce("_up", "up").alias("up"),
+            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
+            F.coalesce("_done", F.lit(True)).alias("done"),
+        )
+        steps = cut_lineage(steps.where("done").unionByName(moved))
+    return steps.select("id", "depth")
+
+
+def conversation_depth(archive: DataFrame, links: DataFrame) -> DataFrame:
+    """Per conversation: its posts, the longest chain of replies above one, and the first such post.
+
+    Each archived post counts once, in the conversation of its latest copy.
+    """
+    posts = latest_copy(archive.select("id", "conversation_id", "archived_at")).where(F.col("conversation_id").isNotNull())
+    depth = F.coalesce("depth", F.lit(0)).cast("long")
+    deepest = F.min(F.struct((-depth).alias("d"), "id"))
+    per_thread = posts.join(reply_depths(links), "id", "left").groupBy("conversation_id").agg(F.count(F.lit(1)).alias("n_posts"), deepest.alias("_p"))
+    return per_thread.select("conversation_id", "n_posts", (-F.col("_p.d")).alias("max_depth"), F.col("_p.id").alias("deepest_post_id"))
+
+
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,

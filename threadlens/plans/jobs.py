@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from threadlens.functions.dates import created_date, weekday, window_end, window_start
 from threadlens.functions.pages import parse_page
 from threadlens.operators import archive as arc
-from threadlens.operators import chains, engagement, flatten, forecast, graph, profiles, quality, sketches, texts, threads
-from threadlens.plans import extract, gold, silver, state
+from threadlens.operators import audience, chains, engagement, flatten, forecast, graph, profiles, quality, sketches, texts, threads
+from threadlens.plans import erasure, extract, gold, open_silver, silver, state
 from threadlens.schemas import SILVER_POST
 from threadlens.session import new_run_dir, read_table
 from threadlens.sources import bronze, lake
@@ -61,6 +61,10 @@ def _authors(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "author_archive")
 
 
+def _labelled(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "labelled_posts")
+
+
 # ---------------------------------------------------------------- gold family
 
 
@@ -263,7 +267,27 @@ def mention_volume_forecast(spark: SparkSession, tables: str, keyword: str = KEY
 
 def text_topic_clusters(spark: SparkSession, tables: str, keyword: str = KEYWORD) -> DataFrame:
     """Posts mentioning the keyword grouped into topics, with each topic's share."""
-    return texts.text_topic_clusters(_posts(spark, tables), keyword)
+    return texts.text_topic_clusters(_posts(spark, tables), _labelled(spark, tables), keyword)
+
+
+def daily_sentiment(spark: SparkSession, tables: str, keyword: str = KEYWORD) -> DataFrame:
+    """Per day: posts mentioning the keyword and their shares of negative, neutral and positive ones."""
+    return texts.daily_sentiment(_posts(spark, tables), _labelled(spark, tables), keyword)
+
+
+def mention_spikes(spark: SparkSession, tables: str, keyword: str = KEYWORD) -> DataFrame:
+    """Hours with far more mentions than the week before, and the conversation behind each."""
+    return audience.mention_spikes(_posts(spark, tables), keyword)
+
+
+def author_retention(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
+    """Weekly cohorts of accounts replying to the brand, and how many come back in later weeks."""
+    return audience.author_retention(_posts(spark, tables), brand)
+
+
+def conversation_depth(spark: SparkSession, tables: str) -> DataFrame:
+    """The longest chain of replies in each archived conversation."""
+    return graph.conversation_depth(_archive(spark, tables), read_table(spark, tables, "reply_links"))
 
 
 def repeated_texts(spark: SparkSession, tables: str) -> DataFrame:
@@ -526,6 +550,19 @@ def bronze_to_silver(spark: SparkSession, tables: str, run_date: str = "2024-05-
     return posts.where(F.col("process_date") == F.lit(d))
 
 
+def silver_all_metrics(spark: SparkSession, tables: str) -> DataFrame:
+    """Every landed date to silver with all metrics and profile fields found; the metrics read back, one per row."""
+    root = new_run_dir(spark, "silver-open")
+    open_silver.transform(_lines(spark, tables), root)
+    return open_silver.read_metrics(spark, root).select("process_date", "id", "metric", "value")
+
+
+def account_erasure(spark: SparkSession, tables: str, account: str = "50007919", brand: str = BRAND) -> DataFrame:
+    """One account erased from bronze and silver, gold recomputed; rows removed and left per run date."""
+    lines, posts, users = _lines(spark, tables), _posts(spark, tables), _users(spark, tables)
+    return erasure.erase_account(lines, posts, users, account, brand, new_run_dir(spark, "erased"))
+
+
 def bronze_to_gold(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
     """Every landed date to silver, then gold from all of silver."""
     lines = _lines(spark, tables)

@@ -53,6 +53,14 @@ PAGE = T.StructType(
     ]
 )
 
+# The same page with every public metric and every member of an author's profile, whatever their names.
+OPEN_PAGE = T.StructType(
+    [
+        T.StructField("data", T.ArrayType(T.StructType([f for f in POST.fields if f.name != "public_metrics"] + [T.StructField("public_metrics", T.MapType(S, T.VariantType()))]))),
+        T.StructField("includes", T.StructType([T.StructField("users", T.ArrayType(T.MapType(S, S)))])),
+    ]
+)
+
 # Silver post table, in written order; process_date is the partition column.
 SILVER_POST_COLUMNS = [
     "author_id",

@@ -24,6 +24,11 @@ def _as_date(d: dt.date | str) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
 
+def quoted(column: str) -> str:
+    """A column name for use in expressions, whatever characters it holds."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def _writer(df: DataFrame, fmt: str):
     w = df.write
     if fmt == "csv":
@@ -49,7 +54,7 @@ def replace_partitions(
     the date column alone before the write, so nothing is cached.
     """
     requested = {_as_date(d) for d in dates} if dates is not None else set()
-    data_cols = [c for c in df.columns if c != column]
+    data_cols = [quoted(c) for c in df.columns if c != column]
     present = {r[0] for r in df.select(column).distinct().collect()}
     if present:
         # Rebalance on the partition column: AQE gathers each date's rows
