@@ -119,28 +119,53 @@ def test_csv_keeps_null_and_empty_apart(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
 
 
-def test_paged_source_reports_failed_chains(spark, scratch):
-    from threadlens.sources.paged import read_paged, record_pages
+# Made-up recorded pages; cut.json ends with a page cut short on purpose.
+RECORDED = [
+    (D, "ok.json", 1, None, '{"meta":{"next_token":"t2"}}'),
+    (D, "ok.json", 3, "t2", '{"data":[{"id":"1"}],"meta":{"next_token":""}}'),
+    (D, "ok.json", 2, "t9", '{"meta":{"next_token":"never asked for"}}'),
+    (D, "rep.json", 1, None, '{"meta":{"next_token":"t2"}}'),
+    (D, "rep.json", 2, "t2", '{"meta":{}}'),
+    (D, "rep.json", 3, "t2", '{"meta":{}}'),
+    (D, "loop.json", 1, None, '{"meta":{"next_token":"t2"}}'),
+    (D, "loop.json", 2, "t2", '{"meta":{"next_token":"t2"}}'),
+    (D, "cut.json", 1, None, '{"meta":{"next_token":"t2"}}'),
+    (D, "cut.json", 2, "t2", '{"meta":'),
+    (D, "lost.json", 1, None, '{"meta":{"next_token":"t2"}}'),
+]
+FAILURES = {"rep.json": "repeated", "loop.json": "repeated", "cut.json": "corrupt", "lost.json": "broken"}
+
+
+def test_replayed_chains_report_failures(spark):
+    from threadlens.operators.chains import replay_chains
+
+    got = replay_chains(lines_df(spark, RECORDED)).collect()
+    assert {r["file_name"]: r["status"] for r in got if r["status"] != "ok"} == FAILURES
+    ok = sorted((r["file_name"], r["page_seq"], r["line_no"], r["n_posts"]) for r in got if r["status"] == "ok")
+    assert ok == [("ok.json", 1, 1, 0), ("ok.json", 2, 3, 1)]
+
+
+def test_searches_of_a_service_are_landed_whole_or_not_at_all(spark, scratch):
+    from threadlens.sources import bronze
+    from threadlens.sources.paged import fetch_searches, land_searches
 
-    # Made-up recorded pages; cut.json ends with a page cut short on purpose.
-    rows = [
-        (D, "ok.json", 1, None, '{"meta":{"next_token":"t2"}}'),
-        (D, "ok.json", 2, "t2", '{"data":[{"id":"1"}],"meta":{"next_token":""}}'),
-        (D, "rep.json", 1, None, '{"meta":{"next_token":"t2"}}'),
-        (D, "rep.json", 2, "t2", '{"meta":{}}'),
-        (D, "rep.json", 3, "t2", '{"meta":{}}'),
-        (D, "loop.json", 1, None, '{"meta":{"next_token":"t2"}}'),
-        (D, "loop.json", 2, "t2", '{"meta":{"next_token":"t2"}}'),
-        (D, "cut.json", 1, None, '{"meta":{"next_token":"t2"}}'),
-        (D, "cut.json", 2, "t2", '{"meta":'),
-    ]
-    record_pages(lines_df(spark, rows), f"{scratch}/rec")
-    names = ["ok.json", "rep.json", "loop.json", "cut.json"]
-    got = read_paged(spark, names, path=f"{scratch}/rec", layout="by_slice", partitions="2").collect()
-    status = {r["file_name"]: r["status"] for r in got if r["status"] != "ok"}
-    assert status == {"rep.json": "repeated", "loop.json": "repeated", "cut.json": "corrupt"}
-    ok = sorted((r["page_seq"], r["line_no"], r["n_posts"]) for r in got if r["file_name"] == "ok.json")
-    assert ok == [(1, 1, 0), (2, 2, 1)]
+    answers = {(r[1], r[3]): r[4] for r in RECORDED if r[1] != "rep.json"}
+
+    def service(name):
+        return lambda cursor: answers[name, cursor]
+
+    def run(names, n):
+        slices = spark.createDataFrame([(f, D) for f in names], "file_name string, extract_date date")
+        fetch_searches(slices, service).write.parquet(f"{scratch}/fetched-{n}")
+        failed = land_searches(spark.read.parquet(f"{scratch}/fetched-{n}"), f"{scratch}/bronze")
+        landed = sorted((r["file_name"], r["line_no"], r["line"]) for r in bronze.read_landed(spark, f"{scratch}/bronze").collect())
+        return {r["file_name"]: r["status"] for r in failed.collect()}, landed
+
+    failed, landed = run(["ok.json", "loop.json", "cut.json", "lost.json"], 1)
+    assert failed == {f: s for f, s in FAILURES.items() if f != "rep.json"}
+    assert landed == [("ok.json", 1, RECORDED[0][4]), ("ok.json", 2, RECORDED[1][4])]
+    # The date is fetched again and every slice fails: nothing old stays.
+    assert run(["cut.json"], 2) == ({"cut.json": "corrupt"}, [])
 
 
 def test_validation_splits_rows_without_changing_them(spark):

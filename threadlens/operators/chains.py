@@ -1,4 +1,4 @@
-"""Cursor-chain audit of landed files.
+"""Cursor chains of landed files: an audit, and the pages that a chain reaches.
 
 Each landed file holds one chain: its first line was fetched without a
 cursor and every later line with the ``next_token`` of the page before.
@@ -20,6 +20,8 @@ from threadlens.operators.flatten import PAGE, parse_lines
 
 AUDIT_SCHEMA = "file_name string, extract_date date, n_lines int, n_reached int, n_unreached int, status string"
 
+REPLAY_SCHEMA = "file_name string, extract_date date, page_seq int, line_no int, n_posts int, status string"
+
 
 def walk(rows: pd.DataFrame) -> tuple[str, list[int], list[int]]:
     """Follow one file's chain; returns (status, lines of valid pages reached, lines read).
@@ -60,7 +62,8 @@ def _facts(lines: DataFrame) -> DataFrame:
     """Per landed line: its cursor, whether it is valid and the next token, in one pass."""
     parsed = parse_lines(lines.select("extract_date", "file_name", "line_no", "cursor", "line"))
     token = F.when(F.col("valid"), F.col(PAGE).getField("meta").getField("next_token"))
-    return parsed.select("file_name", "extract_date", "line_no", "cursor", "valid", token.alias("next_token"))
+    n_posts = F.when(F.col("valid"), F.size(F.coalesce(F.col(PAGE).getField("data"), F.array())))
+    return parsed.select("file_name", "extract_date", "line_no", "cursor", "valid", token.alias("next_token"), n_posts.alias("n_posts"))
 
 
 def _audit_one(rows: pd.DataFrame) -> pd.DataFrame:
@@ -83,6 +86,24 @@ def cursor_chain_audit(lines: DataFrame) -> DataFrame:
     return _facts(lines).groupBy("file_name").applyInPandas(_audit_one, AUDIT_SCHEMA)
 
 
+def _replay_one(rows: pd.DataFrame) -> pd.DataFrame:
+    status, reached, _ = walk(rows)
+    if status != "ok":
+        return pd.DataFrame(
+            {"file_name": rows["file_name"].iloc[:1], "extract_date": [rows["extract_date"].min()], "page_seq": [0], "line_no": [None], "n_posts": [None], "status": [status]}
+        )
+    pages = rows.drop_duplicates("line_no").set_index("line_no").loc[reached].reset_index()
+    return pages.assign(page_seq=range(1, len(pages) + 1), status=status)[["file_name", "extract_date", "page_seq", "line_no", "n_posts", "status"]]
+
+
+def replay_chains(lines: DataFrame) -> DataFrame:
+    """The pages that each landed file's chain reaches, in order; for a failed chain one row with its status.
+
+    Only cursors and counts leave the JVM, never the pages.
+    """
+    return _facts(lines).groupBy("file_name").applyInPandas(_replay_one, REPLAY_SCHEMA)
+
+
 # Executors need not have this package installed: its worker-side code is
 # shipped with the job, by value, instead of being imported there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -27,7 +27,7 @@ from threadlens.plans import erasure, extract, gold, open_silver, silver, state
 from threadlens.schemas import SILVER_POST
 from threadlens.session import new_run_dir, read_table
 from threadlens.sources import bronze, lake
-from threadlens.sources.paged import read_paged, record_pages
+from threadlens.sources.paged import land_searches
 from threadlens.streaming import archive as archive_stream
 from threadlens.streaming import incremental
 from threadlens.streaming import silver as silver_stream
@@ -498,18 +498,29 @@ def cursor_chain_audit(spark: SparkSession, tables: str) -> DataFrame:
     return chains.cursor_chain_audit(_lines(spark, tables))
 
 
+def _replayed(spark: SparkSession, tables: str) -> DataFrame:
+    """Recorded searches replayed chain by chain; written once, failed chains included."""
+    out = new_run_dir(spark, "replayed")
+    chains.replay_chains(_lines(spark, tables)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def paged_source(spark: SparkSession, tables: str) -> DataFrame:
-    """Recorded pages read through the paged source, one chain per landed file, in parallel."""
-    lines = _lines(spark, tables)
-    recorded = new_run_dir(spark, "recorded-pages")
-    record_pages(lines, recorded)
-    # The slice list is the source's configuration: one name per landed chain.
-    slices = sorted(r[0] for r in lines.select("file_name").distinct().collect())
-    tasks = 2 * spark.sparkContext.defaultParallelism
-    pages = read_paged(spark, slices, path=recorded, layout="by_slice", partitions=str(tasks))
+    """Recorded pages in the order of their cursor chains; failed chains go to a report of their own."""
+    pages = _replayed(spark, tables)
+    pages.where(F.col("status") != "ok").select("file_name", "status").write.parquet(new_run_dir(spark, "failed-chains"))
     return pages.where(F.col("status") == "ok").select("file_name", "extract_date", "page_seq", "line_no", "n_posts")
 
 
+def paged_search_to_bronze(spark: SparkSession, tables: str) -> DataFrame:
+    """Whole recorded searches landed as bronze and read back; failed slices go to a report of their own."""
+    text = _lines(spark, tables).select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"])
+    fetched = _replayed(spark, tables).join(text, ["file_name", "line_no"], "left")
+    root = new_run_dir(spark, "bronze")
+    land_searches(fetched, root).write.parquet(new_run_dir(spark, "failed-searches"))
+    return bronze.read_landed(spark, root)
+
+
 def page_to_json(spark: SparkSession, tables: str) -> DataFrame:
     """Valid landed pages re-serialised under the page schema, one JSON line each."""
     return flatten.reserialise_pages(_lines(spark, tables).select("file_name", "line_no", "line"))

@@ -26,15 +26,16 @@ LANDED_FILES = T.StructType(
 )
 
 
-def land_lines(lines: DataFrame, root: str) -> None:
+def land_lines(lines: DataFrame, root: str, dates: DataFrame | None = None) -> None:
     """Write landed lines (extract_date, file_name, line_no, line) as text files.
 
     Rows are shuffled on (extract_date, file_name) so that one task writes a
     whole file, and sorted by line number within it.  Landing a date again
     replaces it: its files are overwritten, and those that the new run no
-    longer has are emptied.
+    longer has are emptied.  ``dates`` (``extract_date``) names the dates of the
+    run where some may have come out without lines.
     """
-    gone = _files_gone(lines, root)
+    gone = _files_gone(lines, root, dates)
     out = (
         lines.repartition("extract_date", "file_name")
         .sortWithinPartitions("extract_date", "file_name", "line_no")
@@ -50,8 +51,8 @@ def land_lines(lines: DataFrame, root: str) -> None:
         out.select("value").limit(0).write.mode("overwrite").text(folder)
 
 
-def _files_gone(lines: DataFrame, root: str) -> list[str]:
-    """Folders of files that were landed for the dates of ``lines`` but are not among them."""
+def _files_gone(lines: DataFrame, root: str, dates: DataFrame | None) -> list[str]:
+    """Folders of files that were landed for the dates, or those of ``lines``, but are not among them."""
     keys = ["extract_date", "file_name"]
     files = lines.select(*keys).distinct()
     try:
@@ -59,7 +60,7 @@ def _files_gone(lines: DataFrame, root: str) -> list[str]:
     except AnalysisException:  # nothing was landed yet
         return []
     paths = landed.select(*keys, F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")).distinct()
-    rerun = paths.join(files.select("extract_date").distinct(), "extract_date", "left_semi")
+    rerun = paths.join(dates if dates is not None else files.select("extract_date").distinct(), "extract_date", "left_semi")
     return [unquote(r["folder"]) for r in rerun.join(files, keys, "left_anti").select("folder").distinct().collect()]
 
 

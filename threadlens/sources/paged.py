@@ -1,201 +1,94 @@
-"""A paged search source: each slice of a search is a chain of pages linked by cursors.
-
-The first page of a slice is fetched without a cursor; each page names the
-cursor of the next in ``meta.next_token`` and the chain ends when that is
-absent or empty.  Slices are independent, so the source reads them in
-parallel, one input partition per slice; a chain itself is sequential.
-
-The fetching is pluggable: the ``fetcher`` option names a factory
-``module:callable`` that receives the reader options and returns
-``fetch(slice, cursor) -> str`` (the page's JSON text).  The bundled
-:class:`RecordedPages` replays pages recorded in a table of landed lines,
-which is how past extracts are re-read and how the source is tested.
-
-A chain that cannot be followed (a cursor matching several pages, a cursor
-matching none, a page that is not JSON, a page reached twice) yields no
-pages; the source instead emits one row for that slice with its ``status``.
+"""Fetching whole searches from a paged search service, and landing them as bronze.
+
+A search is cut into slices.  The first page of a slice is fetched without a
+cursor; each page names the cursor of the next in ``meta.next_token``, until
+that is absent or empty.  Slices are independent, so tasks fetch them in
+parallel; the pages of one slice follow each other.
+
+Any service can be plugged in: a function that takes a slice's name and returns
+``fetch(cursor) -> str``, the JSON text of a page.  Pages are handed on as they
+arrive.  A slice that fails ends in a row that names the reason, and none of
+its pages is landed.
 """
 
 from __future__ import annotations
 
-import sys
-
-import importlib
 import json
+import sys
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-SOURCE_NAME = "threadlens_pages"
-SCHEMA = (
-    "file_name string, extract_date date, page_seq int, line_no int, n_posts int, status string, line string"
-)
+from threadlens.sources.bronze import land_lines
 
+OK = "ok"
+FETCHED = "file_name string, extract_date date, page_seq int, line string, status string"
 
-class ChainError(Exception):
-    """A cursor chain that cannot be followed; ``status`` names why."""
+Fetch = Callable[[str | None], str]
 
-    def __init__(self, status: str, message: str):
-        super().__init__(message)
-        self.status = status
 
+def _next_cursor(page: str) -> str | None:
+    """The cursor that a page names; ValueError if the page is not one JSON object."""
+    parsed = json.loads(page)
+    if not isinstance(parsed, dict):
+        raise ValueError("not a JSON object")
+    return (parsed.get("meta") or {}).get("next_token") or None
 
-class Page:
-    __slots__ = ("text", "line_no", "extract_date")
 
-    def __init__(self, text: str, line_no: int | None = None, extract_date=None):
-        self.text = text
-        self.line_no = line_no
-        self.extract_date = extract_date
-
-
-def follow_chain(fetch: Callable[[str | None], Page]) -> Iterator[tuple[int, Page, dict]]:
-    """Yield (page_seq, page, parsed) along a chain; raise ChainError when it breaks."""
-    cursor: str | None = None
-    seen: set[str | None] = set()
-    seq = 0
+def _pages(fetch: Fetch) -> Iterator[tuple[str | None, str]]:
+    """(page, status) along a slice; after a failure one last row without a page."""
+    cursor, asked = None, set()
     while True:
-        if cursor in seen:
-            raise ChainError("repeated", f"cursor {cursor!r} reached twice")
-        seen.add(cursor)
-        page = fetch(cursor)
+        asked.add(cursor)
         try:
-            parsed = json.loads(page.text)
-        except (ValueError, TypeError) as exc:
-            raise ChainError("corrupt", f"page after cursor {cursor!r} is not JSON") from exc
-        if not isinstance(parsed, dict):
-            raise ChainError("corrupt", f"page after cursor {cursor!r} is not a JSON object")
-        seq += 1
-        yield seq, page, parsed
-        token = (parsed.get("meta") or {}).get("next_token")
-        if token is None or token == "":
+            page = fetch(cursor)
+        except LookupError:
+            yield None, "broken"
+            return
+        try:
+            cursor = _next_cursor(page)
+        except ValueError:
+            yield None, "corrupt"
+            return
+        yield page, OK
+        if cursor is None:
+            return
+        if cursor in asked:
+            yield None, "repeated"
             return
-        cursor = token
-
-
-class RecordedPages:
-    """Replays recorded pages of one slice from a Parquet table of landed lines.
-
-    The table has file_name, extract_date, line_no, cursor and line; a slice
-    is a file_name.  Each task reads only its own slice: with the
-    ``by_slice`` layout of :func:`record_pages` that is one folder, with a
-    flat table a filter on file_name pushed into the Parquet reader.
-    """
-
-    def __init__(self, options: dict):
-        self.path = options["path"].rstrip("/")
-        self.by_slice = options.get("layout", "flat") == "by_slice"
-
-    def __call__(self, slice_name: str) -> Callable[[str | None], Page]:
-        import pyarrow.dataset as ds
-
-        columns = ["extract_date", "line_no", "cursor", "line"]
-        if self.by_slice:
-            folder = f"{self.path}/file_name={_escape_partition_value(slice_name)}"
-            table = ds.dataset(folder, format="parquet").to_table(columns=columns)
-        else:
-            table = ds.dataset(self.path, format="parquet").to_table(columns=columns, filter=ds.field("file_name") == slice_name)
-        by_cursor: dict[str | None, list[Page]] = {}
-        for row in table.to_pylist():
-            by_cursor.setdefault(row["cursor"], []).append(Page(row["line"], row["line_no"], row["extract_date"]))
-
-        def fetch(cursor: str | None) -> Page:
-            found = by_cursor.get(cursor, [])
-            if len(found) > 1:
-                raise ChainError("repeated", f"cursor {cursor!r} serves {len(found)} pages")
-            if not found:
-                raise ChainError("broken", f"cursor {cursor!r} serves no page")
-            return found[0]
-
-        return fetch
-
-
-# Characters that Spark escapes as %XX in partition folder names.
-_PATH_ESCAPES = set('"#%\'*/:=?\\\x7f{[]^')
-
-
-def _escape_partition_value(value: str) -> str:
-    return "".join(f"%{ord(c):02X}" if c in _PATH_ESCAPES or ord(c) < 0x20 else c for c in value)
 
 
-def record_pages(lines, root: str) -> None:
-    """Store landed lines (with their cursors) as a replayable table, one folder per slice.
+def fetch_searches(slices: DataFrame, service: Callable[[str], Fetch]) -> DataFrame:
+    """All pages of the slices (``file_name``, ``extract_date``), each slice fetched by one task.
 
-    Read it back with ``read_paged(..., path=root, layout="by_slice")``: each
-    task then opens only its own slice's folder.
+    ``fetch`` raises LookupError for a cursor that the service does not know.
+    Other errors end the task, which Spark tries again.  Write the result
+    before using it twice, or the service is asked twice.
     """
-    cols = ["file_name", "extract_date", "line_no", "cursor", "line"]
-    lines.select(*cols).repartition("file_name").write.mode("overwrite").partitionBy("file_name").parquet(root)
-
-
-def _load(spec: str):
-    module, _, name = spec.partition(":")
-    return getattr(importlib.import_module(module), name)
-
-
-class _SlicePartition(InputPartition):
-    def __init__(self, slices: list[str]):
-        super().__init__(slices)
-        self.slices = slices
 
+    def fetch_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, day in zip(batch["file_name"], batch["extract_date"]):
+                for seq, (page, status) in enumerate(_pages(service(name)), 1):
+                    yield pd.DataFrame({"file_name": [name], "extract_date": [day], "page_seq": [seq], "line": [page], "status": [status]})
 
-class PagedSearchReader(DataSourceReader):
-    def __init__(self, options: dict):
-        self.options = dict(options)
-        self.slices = json.loads(self.options["slices"])
-        self.n_partitions = int(self.options.get("partitions", len(self.slices)) or 1)
+    return slices.select("file_name", "extract_date").mapInPandas(fetch_all, FETCHED)
 
-    def partitions(self):
-        # Slices are dealt round-robin to at most n_partitions tasks.
-        n = max(1, min(self.n_partitions, len(self.slices)))
-        return [_SlicePartition(self.slices[i::n]) for i in range(n)]
 
-    def read(self, partition):
-        spec = self.options.get("fetcher")
-        factory = (_load(spec) if spec else RecordedPages)(self.options)
-        for name in partition.slices:
-            yield from _read_slice(factory, name)
+def land_searches(fetched: DataFrame, root: str) -> DataFrame:
+    """Land the pages of whole slices in fetching order; returns the failed slices and why.
 
-
-def _read_slice(factory, name: str):
-    rows = []
-    try:
-        fetch = factory(name)
-        for seq, page, parsed in follow_chain(fetch):
-            data = parsed.get("data") or []
-            rows.append((name, page.extract_date, seq, page.line_no, len(data), "ok", page.text))
-    except ChainError as err:
-        # The whole chain is dropped; only its failure is reported.
-        yield (name, None, None, None, None, err.status, None)
-        return
-    yield from rows
-
-
-class PagedSearchSource(DataSource):
-    """``spark.read.format("threadlens_pages")``.
-
-    Options: ``slices`` (JSON list of slice names), ``partitions`` (tasks to
-    spread them over; one per slice by default), ``fetcher``
-    (``module:callable`` factory; recorded pages by default) and whatever
-    the fetcher reads (``path``, ``layout`` for recorded pages).
+    All run dates of ``fetched`` are replaced, also those whose slices all
+    failed.  Nothing of a failed slice is landed.
     """
-
-    @classmethod
-    def name(cls):
-        return SOURCE_NAME
-
-    def schema(self):
-        return SCHEMA
-
-    def reader(self, schema):
-        return PagedSearchReader(self.options)
-
-
-def read_paged(spark, slices: list[str], **options):
-    """Read every slice's chain in parallel; returns pages plus one row per failed slice."""
-    spark.dataSource.register(PagedSearchSource)
-    return spark.read.format(SOURCE_NAME).option("slices", json.dumps(list(slices))).options(**options).load()
+    failed = fetched.where(F.col("status") != OK).select("file_name", "extract_date", "status")
+    whole = fetched.where(F.col("status") == OK).join(failed, ["file_name", "extract_date"], "left_anti")
+    lines = whole.select("extract_date", "file_name", F.col("page_seq").alias("line_no"), "line")
+    land_lines(lines, root, dates=fetched.select("extract_date").distinct())
+    return failed
 
 
 # Executors need not have this package installed: its worker-side code is
