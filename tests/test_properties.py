@@ -141,16 +141,15 @@ def test_post_state_merge_is_idempotent_and_incremental(spark, scratch):
 
     posts = spark.read.parquet(os.path.join(data_dir(), "odd", "silver_tweet.parquet"))
     dates = sorted(r[0] for r in posts.select("process_date").distinct().collect())
-    one_by_one = f"{scratch}/a"
-    for d in dates[:3]:
-        state.merge_post_state(posts, one_by_one, [d])
-    state.merge_post_state(posts, one_by_one, [dates[1]])  # replaying a date changes nothing
-    state.merge_post_state(posts, one_by_one, dates[3:])
-    at_once = f"{scratch}/b"
-    state.merge_post_state(posts, at_once, dates)
-    a = state.current_post_state(state.read_post_state(spark, one_by_one))
-    b = state.current_post_state(state.read_post_state(spark, at_once))
-    assert Counter(map(tuple, a.collect())) == Counter(map(tuple, b.collect()))
+    table = None
+    # A few dates one by one, an earlier one again, then the rest.
+    for n, merged in enumerate([[dates[0]], [dates[1]], [dates[2]], [dates[1]], dates[3:]]):
+        state.upsert_post_table(spark, posts.where(F.col("process_date").isin(merged)), table, f"{scratch}/v{n}")
+        table = f"{scratch}/v{n}"
+    by_date = spark.read.parquet(table)
+    assert by_date.count() == posts.select("id").distinct().count()
+    at_once = state.current_posts(state.merge_posts(None, posts))
+    assert Counter(map(tuple, state.current_posts(by_date).collect())) == Counter(map(tuple, at_once.collect()))
 
 
 def test_profile_upsert_is_idempotent(spark, scratch):

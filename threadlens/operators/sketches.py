@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.dates import created_date
-from threadlens.operators.ranking import top_k
 
 DAY = "created_date"
 # HLL sketch size (log2 of slots): about 0.8% relative standard error, and
@@ -32,17 +31,18 @@ def daily_unique_authors_approx(posts: DataFrame, brand: str) -> DataFrame:
     return approx_distinct_per_day(posts, "author_id", "n_authors_approx", F.col("author_id") != F.lit(brand))
 
 
-def heavy_authors(posts: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` accounts with most rows, with their row counts.
+def heavy_authors(posts: DataFrame, k: int = 20, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` accounts with most rows, with estimated row counts, in one pass.
 
-    Counted with a map-side-combined aggregation (one pass over the rows,
-    one shuffle of per-task partial counts) and a per-task top-k, so the
-    driver only ever sees k rows.  The counts are exact, which is the
-    tightest case of the approximation bound f <= estimate <= f + e.
+    Each task keeps a frequent-items sketch of at most ``tracked`` accounts,
+    however many there are, and the sketches are merged.  With 10,000 of them an
+    estimate exceeds the true count by less than 0.03 per cent of all rows.
     """
-    counts = posts.where(F.col("author_id").isNotNull()).groupBy("author_id").agg(F.count(F.lit(1)).alias("n_rows_est"))
-    top = top_k(counts, [F.col("n_rows_est").desc(), F.col("author_id").asc()], k)
-    return top.select("rank", "author_id", "n_rows_est")
+    rows = posts.where(F.col("author_id").isNotNull())
+    top = rows.agg(F.expr(f"approx_top_k(author_id, {k}, {tracked})").alias("_t")).select(F.inline("_t"))
+    # At most k rows are ranked here.
+    rank = F.row_number().over(Window.orderBy(F.col("count").desc(), "item"))
+    return top.select(rank.cast("int").alias("rank"), F.col("item").alias("author_id"), F.col("count").alias("n_rows_est"))
 
 
 def sample_posts(posts: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:

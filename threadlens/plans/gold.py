@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from threadlens.functions.dates import created_date
 from threadlens.operators.engagement import DAY, daily_engagement
@@ -11,6 +12,9 @@ from threadlens.schemas import GOLD
 from threadlens.session import cut_lineage
 from threadlens.sources.lake import read_table, replace_table
 
+REFRESH = "refresh"
+REFRESHED_GOLD = T.StructType([*GOLD.fields, T.StructField(REFRESH, T.IntegerType())])
+
 
 def build_gold(posts: DataFrame, brand: str, gold_path: str, single_file: bool = True) -> None:
     """Recompute gold from all silver posts and replace the gold table (JSON Lines).
@@ -26,8 +30,13 @@ def read_gold(spark: SparkSession, gold_path: str) -> DataFrame:
 
 
 def write_gold_by_day(gold: DataFrame, gold_root: str) -> None:
-    """Write gold partitioned by created_date, the layout that refreshes in place."""
-    gold.write.mode("overwrite").partitionBy(DAY).json(gold_root)
+    """Start a gold table that can be refreshed day by day.
+
+    Every row carries the number of its refresh, and of each day the newest row
+    counts.  A refresh only adds one file, so readers see either all of it or
+    nothing, and never miss a day.
+    """
+    gold.withColumn(REFRESH, F.lit(0)).write.mode("overwrite").json(gold_root)
 
 
 def affected_days(all_posts: DataFrame, new_posts: DataFrame, brand: str) -> DataFrame:
@@ -54,8 +63,7 @@ def refresh_gold(spark: SparkSession, all_posts: DataFrame, new_posts: DataFrame
 
     Only affected days are recomputed (``m`` still counts the brand's rows of
     the whole table), and of those only the days whose values changed are
-    rewritten with a dynamic partition overwrite, so readers keep seeing
-    every other day while the refresh runs.  Returns the rewritten rows.
+    written.  Returns these rows.
     """
     days = affected_days(all_posts, new_posts, brand)
     dated = all_posts.withColumn(DAY, created_date("created_at"))
@@ -63,14 +71,17 @@ def refresh_gold(spark: SparkSession, all_posts: DataFrame, new_posts: DataFrame
     scoped = dated.join(days, dated[DAY].eqNullSafe(days[DAY]), "left_semi").drop(DAY)
     fresh = daily_engagement(scoped, brand, brand_rows=all_posts)
     old = read_gold_by_day(spark, gold_root)
-    # Materialised in the shared checkpoint folder: the write below replaces
-    # files that the comparison read.
+    # Kept in the shared checkpoint folder: the caller reads it after gold has changed.
     changed = cut_lineage(fresh.join(old, [fresh[c].eqNullSafe(old[c]) for c in GOLD.names], "left_anti"))
-    if changed.limit(1).count() > 0:
-        changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).json(gold_root)
+    latest = read_table(spark, gold_root, REFRESHED_GOLD, fmt="json").agg(F.max(REFRESH)).first()[0]
+    if not changed.isEmpty():
+        # One row per calendar day, in one file.
+        changed.withColumn(REFRESH, F.lit((latest or 0) + 1)).coalesce(1).write.mode("append").json(gold_root)
     return changed
 
 
 def read_gold_by_day(spark: SparkSession, gold_root: str) -> DataFrame:
-    """Read day-partitioned gold with its declared types."""
-    return read_table(spark, gold_root, GOLD, fmt="json").select(*GOLD.names)
+    """The newest row of each day of a gold table written by :func:`write_gold_by_day`."""
+    rows = read_table(spark, gold_root, REFRESHED_GOLD, fmt="json")
+    newest = rows.groupBy(DAY).agg(F.max_by(F.struct(*[c for c in GOLD.names if c != DAY]), F.col(REFRESH)).alias("_g"))
+    return newest.select(DAY, "_g.*").select(*GOLD.names)

@@ -321,12 +321,13 @@ def post_sample(spark: SparkSession, tables: str, fraction: float = 0.01, seed:
 
 
 def latest_post_state(spark: SparkSession, tables: str) -> DataFrame:
-    """Merge every run date of silver into the post state table, then read the current state."""
+    """The post table loaded with all run dates but the last, which is then merged in as a daily run does."""
     posts = _posts(spark, tables)
     root = new_run_dir(spark, "post-state")
-    dates = sorted(r[0] for r in posts.select("process_date").distinct().collect())
-    state.merge_post_state(posts, root, dates)
-    return state.current_post_state(state.read_post_state(spark, root))
+    last = posts.agg(F.max("process_date")).first()[0]
+    state.upsert_post_table(spark, posts.where(F.col("process_date") < F.lit(last)), None, f"{root}/v1")
+    state.upsert_post_table(spark, posts.where(F.col("process_date") == F.lit(last)), f"{root}/v1", f"{root}/v2")
+    return state.current_posts(spark.read.parquet(f"{root}/v2"))
 
 
 # ---------------------------------------------------------------- authors
@@ -347,11 +348,14 @@ def daily_new_authors(spark: SparkSession, tables: str) -> DataFrame:
     return profiles.daily_new_authors(_users(spark, tables))
 
 
-def author_profile_current(spark: SparkSession, tables: str) -> DataFrame:
-    """Upsert every observed profile into a persistent profile table and read it."""
-    out = new_run_dir(spark, "profiles")
-    state.upsert_profile_table(spark, _authors(spark, tables), None, out)
-    return spark.read.parquet(out)
+def author_profile_current(spark: SparkSession, tables: str, loaded_until: str = "2024-06-01") -> DataFrame:
+    """The profile table loaded with the observations before a date, then upserted with those since."""
+    observed = _authors(spark, tables)
+    early = F.to_date("observed_at") < F.lit(_d(loaded_until))
+    root = new_run_dir(spark, "profiles")
+    state.upsert_profile_table(spark, observed.where(early), None, f"{root}/v1")
+    state.upsert_profile_table(spark, observed.where(~early), f"{root}/v1", f"{root}/v2")
+    return spark.read.parquet(f"{root}/v2")
 
 
 def author_profile_history(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,16 +2,10 @@
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from threadlens.functions.dates import hour_of, iso_instant
 from threadlens.functions.text import mentions
@@ -24,9 +18,12 @@ def land_archive(archive: DataFrame, root: str) -> None:
     archive.withColumn("arrival_date", F.to_date("archived_at")).write.mode("append").partitionBy("arrival_date").parquet(root)
 
 
+def _landed(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField("arrival_date", T.DateType())])
+
+
 def _archive_stream(spark: SparkSession, root: str, schema: T.StructType, max_files: int | None) -> DataFrame:
-    full = T.StructType(schema.fields + [T.StructField("arrival_date", T.DateType())])
-    reader = spark.readStream.schema(full)
+    reader = spark.readStream.schema(_landed(schema))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(root)
@@ -69,20 +66,6 @@ def start_mention_counts(
 
 
 DEDUP_COLUMNS = ["id", "author_id", "conversation_id", "created_at", "text", "archived_at"]
-_SEEN = "seen boolean"
-
-
-def _first_arrival(key, batches, state):
-    """Emit a post's earliest row the first time its id is seen; remember the id."""
-    if state.exists:
-        return
-    parts = list(batches)
-    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    if len(rows) > 1:
-        rows = rows.nsmallest(1, "archived_at")
-    state.update((True,))
-    yield rows
-
 
 def start_archive_dedup(
     spark: SparkSession,
@@ -94,27 +77,34 @@ def start_archive_dedup(
 ) -> StreamingQuery:
     """Emit each post once, from its earliest archived row, as the archive streams in.
 
-    A stateful operator keyed by post id keeps one flag per id seen (in the
-    state store, checkpointed with the query); a batch emits the earliest
-    row of every id it sees for the first time.  Batches follow arrival
-    order, so an id's first batch holds its earliest row.  The Parquet file
-    sink commits each batch exactly once, so a restart emits nothing twice.
+    The query's state holds, per post id, its earliest arrival and the times
+    of the first and last batch that saw it; a post is new when these are the
+    same.  The rows of new posts are then read from the landed days that the
+    batch covers.  Batches follow arrival order, so an id's first batch
+    holds its earliest row.  Each batch has a folder of its own, which a batch
+    that is run again after a stop replaces.
     """
-    rows = _archive_stream(spark, landing_root, schema, max_files).select(*DEDUP_COLUMNS)
-    out_schema = T.StructType([schema[c] for c in DEDUP_COLUMNS])
-    firsts = rows.groupBy("id").applyInPandasWithState(
-        _first_arrival, out_schema, _SEEN, "append", GroupStateTimeout.NoTimeout
-    )
+    rows = _archive_stream(spark, landing_root, schema, max_files)
+    # One instant per batch, the same when the batch is run again.
+    timed = rows.select("id", "archived_at", F.current_timestamp().alias("_batch"))
+    seen = timed.groupBy("id").agg(F.min("archived_at").alias("archived_at"), F.min("_batch").alias("_first"), F.max("_batch").alias("_last"))
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("_first") == F.col("_last")).select("id", "archived_at").persist()
+        try:
+            days = [r[0] for r in new.select(F.to_date("archived_at")).distinct().collect()]
+            landed = batch.sparkSession.read.schema(_landed(schema)).parquet(landing_root)
+            rows = landed.where(F.col("arrival_date").isin([F.lit(d) for d in days])).select(*DEDUP_COLUMNS)
+            # Rows that share id and arrival are equal copies.
+            firsts = rows.join(new, ["id", "archived_at"], "left_semi").dropDuplicates(["id"])
+            firsts.write.mode("overwrite").parquet(f"{out_root}/batch={batch_id}")
+        finally:
+            new.unpersist()
+
     return (
-        firsts.writeStream.format("parquet")
-        .option("path", out_root)
+        seen.writeStream.outputMode("update")
+        .foreachBatch(emit)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
-
-
-# Executors need not have this package installed: the stateful function is
-# shipped with the job, by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
