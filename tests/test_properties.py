@@ -119,6 +119,16 @@ def test_landing_round_trip_keeps_bytes(spark, scratch):
     assert Counter(map(tuple, back.collect())) == Counter(map(tuple, lines.collect()))
 
 
+def test_long_files_are_landed_in_blocks(spark, scratch):
+    def land(n):
+        rows = spark.range(1, n + 1).selectExpr("date'2024-05-01' extract_date", "'f' file_name", "cast(id as int) line_no", "concat('line ', id) line")
+        bronze.land_lines(rows, scratch)
+        return {r["line_no"]: r["line"] for r in bronze.read_landed(spark, scratch).collect()}
+
+    for n in (1203, 501, 500):  # a shorter run leaves nothing of a longer one
+        assert land(n) == {i: f"line {i}" for i in range(1, n + 1)}
+
+
 def test_extraction_windows_two_consecutive_runs(spark):
     posts = spark.createDataFrame(
         [(1, "2024-05-03T22:00:00Z"), (2, "2024-05-03T21:59:59.999Z"), (3, "bad")], "id long, created_at string"

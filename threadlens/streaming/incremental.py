@@ -34,7 +34,7 @@ def start_incremental_silver(
     files = reader.text(bronze_root, wholetext=True).select("extract_date")
 
     def rebuild_dates(batch: DataFrame, batch_id: int) -> None:
-        # One row per new file: the dates are a handful of values.
+        # One row per new block: the dates are a handful of values.
         dates = sorted(r[0] for r in batch.distinct().collect() if r[0] is not None)
         if not dates:
             return
