@@ -176,21 +176,20 @@ def metric_growth(posts: DataFrame) -> DataFrame:
 
 def extract_overlap_audit(posts: DataFrame) -> DataFrame:
     """Per run date: rows, distinct ids, ids shared with the previous run, duplicate rows."""
-    rows = posts.groupBy("process_date").agg(F.count(F.lit(1)).alias("n_rows"))
-    distinct_rows = posts.groupBy(*posts.columns).agg(F.count(F.lit(1)).alias("_c")).groupBy("process_date").agg(
-        F.count(F.lit(1)).alias("_distinct")
-    )
-    ids = posts.where(F.col("id").isNotNull()).select("process_date", "id").distinct()
-    n_ids = ids.groupBy("process_date").agg(F.count(F.lit(1)).alias("n_ids"))
-    prev = ids.select(F.date_add("process_date", 1).alias("process_date"), "id")
-    shared = ids.join(prev, ["process_date", "id"], "left_semi").groupBy("process_date").agg(F.count(F.lit(1)).alias("n_shared_prev"))
-    out = rows.join(n_ids, "process_date", "left").join(shared, "process_date", "left").join(distinct_rows, "process_date", "left")
-    return out.select(
-        "process_date",
-        "n_rows",
-        F.coalesce("n_ids", F.lit(0)).alias("n_ids"),
-        F.coalesce("n_shared_prev", F.lit(0)).alias("n_shared_prev"),
-        (F.col("n_rows") - F.col("_distinct")).alias("n_duplicate_rows"),
+    # A row's digest stands for it, so no text is shuffled.
+    rows = posts.select("id", "process_date", F.sha2(F.to_json(F.struct(*posts.columns)), 256).alias("_row"))
+    per_id = rows.groupBy("id", "process_date").agg(F.count(F.lit(1)).alias("_n"), F.count_distinct("_row").alias("_distinct"))
+    previous = F.lag("process_date").over(Window.partitionBy("id").orderBy("process_date"))
+    known = F.col("id").isNotNull()
+    return (
+        per_id.withColumn("_shared", known & (previous == F.date_sub("process_date", 1)))
+        .groupBy("process_date")
+        .agg(
+            F.sum("_n").alias("n_rows"),
+            F.count_if(known).alias("n_ids"),
+            F.count_if("_shared").alias("n_shared_prev"),
+            F.sum(F.col("_n") - F.col("_distinct")).alias("n_duplicate_rows"),
+        )
     )
 
 
