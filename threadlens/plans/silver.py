@@ -21,6 +21,9 @@ from threadlens.schemas import SILVER_POST_COLUMNS, SILVER_USER_COLUMNS
 from threadlens.session import spread
 from threadlens.sources.lake import replace_partitions
 
+# Parsed pages are kept while their outputs are written; a long backfill keeps a month of them at a time.
+DATES_AT_ONCE = 31
+
 
 def posts_of(lines: DataFrame) -> DataFrame:
     """Silver post rows of landed lines: silver columns and process_date."""
@@ -45,6 +48,11 @@ def transform(
     other dates are untouched.  The same input always gives the same
     partitions, so a rerun is harmless.
     """
+    for first in range(0, len(dates), DATES_AT_ONCE):
+        _transform(lines, dates[first : first + DATES_AT_ONCE], silver_root, quarantine_root, fmt)
+
+
+def _transform(lines: DataFrame, dates: Sequence[dt.date], silver_root: str, quarantine_root: str, fmt: str) -> None:
     wanted = lines.where(F.col("extract_date").isin([F.lit(d) for d in dates]))
     # Parsed once and kept for the three outputs; a lost block is re-parsed from bronze.
     raw = spread(wanted.select("extract_date", "file_name", "line_no", "line"))
