@@ -80,6 +80,14 @@ def test_weak_parts_need_their_complement_nearby(spark):
     assert linked[1] == []
 
 
+def test_a_long_part_does_not_hide_what_follows_it(spark):
+    key = "Ab1+" * 500
+    found = spans_of(spark, f"{key} username: admin", f"username: admin {key}", f"{key}{' x' * 199} login=maria", f"{key}{' x' * 201} login=maria")
+    assert found[0] == [("key", key), ("identifier", "username: admin")]
+    assert found[1] == found[0][::-1]
+    assert [kind for kind, _ in found[2]] == ["key", "identifier"] and found[3] == []
+
+
 def test_masking_leaves_the_rest_of_the_text(spark):
     docs = spark.createDataFrame([(1, "é password=abcdef0123456789abcdef0123 end", "x"), (2, "clean", "y"), (3, None, "z")], DOCS)
     out = credentials.redact(docs)

@@ -3,8 +3,8 @@
 Some spans are secrets by themselves (an assignment to a secret's name, an
 access key id, a long hexadecimal token).  Others are weak: a user name, a
 bare key or an address is harmless alone.  Those are reported only if the
-parts that complete them stand within ``scope`` characters.  All of it is
-Spark SQL expressions; positions count code points from 0.
+parts that complete them stand within ``scope`` characters, from the end of
+one to the start of the other.  All of it is Spark SQL expressions; positions count code points from 0.
 """
 
 from __future__ import annotations
@@ -53,9 +53,9 @@ def find_credentials(documents: DataFrame, scope: int = 400) -> DataFrame:
     """Secrets in every document: doc_id, text_key (hash of the text), spans.
 
     ``spans`` is an array of (start, kind, end, strong), by start and then in
-    the order of ``KINDS``.  A weak identifier or key is kept if a part of the
-    other sort starts within ``scope`` characters, an endpoint if both do.  A
-    weak match that overlaps a strong one is not reported again.  A NULL text
+    the order of ``KINDS``.  A weak identifier or key is kept if at most
+    ``scope`` characters part it from a part of the other sort, an endpoint if
+    that holds for both.  A weak match that overlaps a strong one is not reported again.  A NULL text
     is empty.  Rows that repeat both id and text give one row.
     """
     text = F.col("text")
@@ -69,8 +69,18 @@ def find_credentials(documents: DataFrame, scope: int = 400) -> DataFrame:
 
     parts = [part for _, part, *_ in STRONG + WEAK]
     part = F.element_at(F.array(*map(F.lit, parts)), F.col("s.rank") + 1)
-    near = Window.partitionBy("doc_id", "text_key").orderBy(F.col("s.start").cast("long")).rangeBetween(-scope, scope)
-    has = {p: F.coalesce(F.max(part == p).over(near), F.lit(False)) for p in ("identifier", "secret")}
+    # Of the parts that start no later the last end is the nearest, of those that start no earlier the first start.
+    # Both frames only grow, so that a document with many parts takes one pass each way.
+    one, begin = Window.partitionBy("doc_id", "text_key"), F.col("s.start")
+    before = one.orderBy(begin.asc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    after = one.orderBy(begin.desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def near(p: str) -> Column:
+        last_end = F.max(F.when(part == p, F.col("s.end"))).over(before)
+        next_start = F.min(F.when(part == p, begin)).over(after)
+        return F.coalesce(begin - last_end <= scope, F.lit(False)) | F.coalesce(next_start - F.col("s.end") <= scope, F.lit(False))
+
+    has = {p: near(p) for p in ("identifier", "secret")}
     linked = (
         F.when(F.col("s.rank") < len(STRONG), True)
         .when(part == "identifier", has["secret"])
