@@ -74,6 +74,24 @@ def test_a_bad_host_loses_its_doubtful_documents_only(spark):
     assert host_rules.passing(docs.limit(0)).count() == 0
 
 
+def test_small_hosts_are_judged_by_all_the_others(spark):
+    # Every host has five documents: a third of the hosts fail throughout, the others hardly ever.
+    rows = [(f"h{h}", h % 3 == 0 or (h % 10 == 1 and d == 0)) for h in range(90) for d in range(5)]
+    rates = {r.host: r.rate for r in host_rules.host_rates(spark.createDataFrame(rows, "host string, failed boolean")).collect()}
+    assert all((rate > 0.5) == (int(host[1:]) % 3 == 0) for host, rate in rates.items())
+
+
+def test_the_prior_is_that_of_the_hosts(spark):
+    rng = np.random.default_rng(4)
+    sizes = np.where(np.arange(20_000) % 100 == 0, 200, rng.integers(1, 8, 20_000))
+    failed = rng.binomial(sizes, rng.beta(2, 6, 20_000))
+    hosts = spark.createDataFrame(list(zip(sizes.tolist(), failed.tolist(), strict=True)), "n_docs long, n_failed long")
+    mean, weight = host_rules.fit_prior(hosts)
+    assert abs(mean - 0.25) < 0.01 and abs(weight - 8) < 1
+    assert host_rules.fit_prior(hosts.where("n_docs = 1"))[1] == 10  # single documents don't show how hosts differ
+    assert host_rules.fit_prior(hosts.limit(0)) == (0.1, 10)
+
+
 def test_templates_accept_exact_mandatory_wording_only(spark):
     a = licenses.compile_template("x", "granted [[free of charge]] to {{2}} under [[the|this]] license")
     at = lambda text: a.accepts_at(text.encode().split(), 0)

@@ -90,17 +90,46 @@ def fails_soft(m: Column) -> Column:
     return (10 * m["n_symbols"] > m["n_words"]) | (m["n_dup_lines"] >= 3) | ~mean.between(2.5, 14)
 
 
+def fit_prior(hosts: DataFrame, rounds: int = 20) -> tuple[float, float]:
+    """Mean and weight (in documents) of the beta prior, from n_docs and n_failed of every host.
+
+    With a correlation r between documents of one host, the rate of a host of
+    n documents has the variance m (1 - m) (r + (1 - r) / n).  Hosts count by
+    the inverse of that, so a host of one document counts less than a large
+    one, but no host outweighs the others by its size alone.  As these weights
+    depend on r, they and r are computed in turns until r settles; the prior
+    weighs 1 / r - 1 documents, from 1 to 1000.  If the counts say nothing about
+    r (no host has two documents, or all documents agree), it weighs ten.
+    """
+    n, rate = F.col("n_docs"), F.col("n_failed") / F.col("n_docs")
+    mean, r = 0.1, 0.1
+    for _ in range(rounds):
+        w = n / (1 + (n - 1) * r)
+        terms = {"w": w, "wp": w * rate, "wpp": w * rate * rate, "ww": w * w, "w_n": w / n, "ww_n": w * w / n}
+        s = hosts.agg(*[F.sum(x).alias(name) for name, x in terms.items()]).first()
+        if not s["w"]:
+            return mean, 10.0
+        mean = s["wp"] / s["w"]
+        # The weighted squares are expected to be m (1 - m) (r * between + (1 - r) * chance).
+        squares = s["wpp"] - s["w"] * mean * mean
+        between, chance = s["w"] - s["ww"] / s["w"], s["w_n"] - s["ww_n"] / s["w"]
+        if between - chance < 1e-9 * s["w"] or not 1e-9 < mean < 1 - 1e-9:
+            return min(max(mean, 0.001), 0.999), 10.0
+        old, r = r, min(max((squares / (mean * (1 - mean)) - chance) / (between - chance), 1 / 1001), 0.5)
+        if abs(r - old) < 1e-4:
+            break
+    return min(max(mean, 0.001), 0.999), 1 / r - 1
+
+
 def host_rates(failures: DataFrame) -> DataFrame:
     """Shrunken failure rate per host from (host, failed): host, n_docs, n_failed, rate.
 
-    The prior is a beta distribution with the mean and variance of the hosts'
-    rates, each host counting once; the moments are sums over all hosts.
-    Without two hosts of ten documents, or when all rates agree, it weighs ten documents.
+    The prior is a beta distribution fitted to the counts of all hosts by
+    beta-binomial moments: what the rates of small hosts vary by chance is not
+    taken for a difference between hosts.  See ``fit_prior``.
     """
     hosts = cut_lineage(failures.groupBy("host").agg(F.count(F.lit(1)).alias("n_docs"), F.sum(F.col("failed").cast("long")).alias("n_failed")))
-    large = hosts.where("n_docs >= 10").agg(F.avg(F.col("n_failed") / F.col("n_docs")).alias("m"), F.var_samp(F.col("n_failed") / F.col("n_docs")).alias("v")).first()
-    mean = 0.1 if large["m"] is None else min(max(large["m"], 0.001), 0.999)
-    weight = min(max(mean * (1 - mean) / large["v"] - 1, 1.0), 1000.0) if large["v"] else 10.0
+    mean, weight = fit_prior(hosts)
     return hosts.withColumn("rate", (F.col("n_failed") + mean * weight) / (F.col("n_docs") + weight))
 
 
