@@ -104,6 +104,42 @@ def test_templates_accept_exact_mandatory_wording_only(spark):
     assert rows == {1: (9, 3, 1, 6, "gpl,mit", "gpl,mit", 0.5), 2: (8, 1, 3, 3, "apache", "apache,apache-2.0", 1.0), 3: (0, 0, None, None, "", "", 0.0)}
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+GPL = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+
+
+def test_standard_license_wording_is_accepted_and_altered_texts_are_not():
+    scanner = licenses.Scanner(licenses.PHRASES, licenses.TEMPLATES)
+    found = lambda text: scanner.scan("Some text. " + text + " More text.")[2]
+    cc = "This work is licensed under a Creative Commons {} License."
+    for kind in ("Attribution 4.0 International", "Attribution-NonCommercial-ShareAlike 4.0 International", "Attribution-NoDerivs 3.0 Unported", "Attribution 2.5 Generic"):
+        assert found(cc.format(kind)) == {"cc"}
+    assert found("Licensed under CC BY-SA 4.0.") == {"cc"}
+    assert found(GPL) == found(GPL.replace("GNU", "GNU Lesser").replace("3", "2.1")) == {"gpl-notice"}
+    assert found(MIT) == found(MIT.replace("THE AUTHORS OR COPYRIGHT HOLDERS", "EXAMPLE LTD")) == {"mit-text"}
+    two = BSD[: BSD.index("3. Neither")] + BSD[BSD.index("THIS SOFTWARE IS") :]
+    assert found(BSD) == found(two) == found(BSD.replace("the copyright holder nor", "Example Ltd nor")) == {"bsd-text"}
+    # The openings alone, and texts deliberately altered for the test: a condition more, one less, another word.
+    assert found(MIT[:250]) == found(BSD[:150]) == set()
+    assert found(MIT.replace("THE SOFTWARE IS PROVIDED", "The Software shall be used for Good, not Evil.\n\nTHE SOFTWARE IS PROVIDED")) == set()
+    assert found(MIT[: MIT.index(", subject to")] + ". " + MIT[MIT.index("THE SOFTWARE IS") :]) == set()
+    assert found(BSD.replace("are permitted", "for research are permitted")) == set()
+    assert found(GPL.replace("modify it", "sell it")) == found(cc.format("Sampling Plus 1.0")) == set()
+
+
 def test_packed_pieces_rebuild_every_document(spark):
     rng = random.Random(5)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

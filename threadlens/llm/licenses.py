@@ -21,17 +21,44 @@ from threadlens.llm.common import text_words
 
 # Short names of licenses as they stand in running text.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-# Usual notices and grants; words are compared without case and punctuation.
+_CC_TERMS = "[[noncommercial|non commercial]] [[sharealike|share alike|noderivatives|no derivatives|noderivs|no derivs|no derivative works]]"
+_GPL = "gnu [[lesser|library|affero]] general public license [[as published by the free software foundation]] [[either]] version {{1}}"
+# Usual notices, and whole license texts; words are compared without case and punctuation.
 TEMPLATES = {
     "apache-2.0": ["licensed under the apache license [[,]] version 2 [[0]]"],
     "mit-notice": ["[[this {{3}} is]] [[released|licensed|distributed]] under the [[terms of the]] mit license"],
     "mit-text": [
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"
-        " the software to deal in the software without restriction"
+        " the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish"
+        " distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to"
+        " the following conditions the above copyright notice and this permission notice [[including the next paragraph]] shall be included in"
+        " all copies or substantial portions of the software the software is provided as is without warranty of any kind express or implied"
+        " including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement in no event shall"
+        " {{20}} be liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from out of or in"
+        " connection with the software or the use or other dealings in the software"
+    ],
+    "gpl-notice": [f"licensed under the [[terms of the]] {_GPL}", f"redistribute it and or modify it under the terms of the {_GPL}"],
+    "cc": [
+        "licensed under [[a|the]] [[cc|creative commons]] [[attribution]] by [[nc]] [[sa|nd]] {{1}} 0 [[international]] [[license]]",
+        *[f"licensed under [[a|the]] [[creative commons]] attribution {_CC_TERMS} {version}" for version in ("{{1}} 0", "2 1", "2 5")],
+    ],
+    # With two, three or four conditions; the third and fourth name the holders and an acknowledgement.
+    "bsd-text": [
+        "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"
+        " [[1|a]] redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"
+        " [[2|b]] redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer"
+        " in the documentation and or other materials provided with the distribution"
+        " [[ [[3|c]] all advertising materials mentioning features or use of this software must display the following acknowledgement"
+        " this product includes software developed by {{30}}]]"
+        " [[ [[3|4|c|d]] neither the name of {{20}} nor the names of [[its|the]] contributors may be used to endorse or promote products"
+        " derived from this software without specific prior written permission]]"
+        " this software is provided by {{20}} as is and any express or implied warranties including but not limited to the implied warranties"
+        " of merchantability and fitness for a particular purpose are disclaimed in no event shall {{20}} be liable for any direct indirect"
+        " incidental special exemplary or consequential damages including but not limited to procurement of substitute goods or services"
+        " loss of use data or profits or business interruption however caused and on any theory of liability whether in contract strict"
+        " liability or tort including negligence or otherwise arising in any way out of the use of this software even if advised of the"
+        " possibility of such damage"
     ],
-    "gpl-notice": ["licensed under the [[terms of the]] gnu [[lesser|affero]] general public license [[as published by the free software foundation]] [[either]] version {{1}}"],
-    "cc": ["licensed under [[a|the]] [[cc|creative commons]] [[attribution]] by [[nc]] [[sa|nd]] {{1}} 0 [[international]] [[license]]"],
-    "bsd-text": ["redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"],
 }
 ANY = None
 
