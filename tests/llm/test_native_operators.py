@@ -48,6 +48,13 @@ def test_passages_match_a_search_of_every_window(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, _, n, _ in expected if n == 0}
 
 
+def test_a_very_short_item_alone_drops_no_long_document(spark):
+    benchmark = spark.createDataFrame([("a", "Yes"), ("b", "five words are an item")], "item_id string, text string")
+    texts = ["she said yes and went home", "yes", "Yes, yes! no", "here five words are an item of a longer text that goes on and on", "nothing"]
+    kept = decontamination.without_contaminated(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS), benchmark)
+    assert {r.doc_id for r in kept.collect()} == {0, 4}
+
+
 def test_empty_tables_give_no_passages(spark):
     docs = spark.createDataFrame([(1, "a b", "x")], DOCS)
     none = spark.createDataFrame([], "item_id string, text string")

@@ -79,8 +79,15 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     return per_doc.select("doc_id", "text_key", "n_words", covered.alias("n_hit"), "items", "passages")
 
 
-def without_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents in which no benchmark passage occurs, with all their columns."""
-    bad = find_passages(documents, benchmark, window).where("n_hit > 0").select(F.col("doc_id").alias("bad_id"), "text_key")
+def without_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10, min_words: int = 5) -> DataFrame:
+    """The documents that benchmark passages don't contaminate, with all their columns.
+
+    One passage of at least ``min_words`` words is enough to drop a document.
+    Shorter ones, which are whole items such as "yes", also stand in clean
+    texts; they count only if passages make up a third of the document's words or more.
+    """
+    found = find_passages(documents, benchmark, window)
+    long = F.exists("passages", lambda p: p["end"] - p["start"] >= min(min_words, window))
+    bad = found.where(long | ((F.col("n_hit") > 0) & (3 * F.col("n_hit") >= F.col("n_words")))).select(F.col("doc_id").alias("bad_id"), "text_key")
     same = documents["doc_id"].eqNullSafe(F.col("bad_id")) & (F.xxhash64(documents["text"]) == bad["text_key"])
     return documents.join(bad, same, "left_anti")
