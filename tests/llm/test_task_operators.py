@@ -46,10 +46,20 @@ def test_near_duplicates_match_all_pairs(spark):
     got = {tuple(r) for r in near_duplicates.find_groups(docs, shingle=4).collect()}
     assert got == {(i, len(sets[i]), group[i], group[i] == i) for i in range(len(texts))} | {(None, 1, None, True)}
     kept = near_duplicates.first_of_each_group(docs, shingle=4)
-    assert kept.columns == docs.columns and kept.count() == 1 + sum(g == i for i, g in enumerate(group))
+    assert kept.columns == docs.columns and kept.count() == sum(g == i for i, g in enumerate(group))
     assert near_duplicates.find_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(5)
+    a, b, c, d = (prose(rng, ["ka", "lo", "mi", "ren", "tu"], 60) for _ in range(4))
+    # Repeated rows, an id with two texts, and rows without an id.
+    rows = [(1, a), (1, a), (2, a + " x"), (3, b), (4, a), (4, c), (5, b + " y"), (None, c + " z"), (None, d), (None, d), (None, d + " w"), (6, None), (7, "")]
+    kept = near_duplicates.first_of_each_group(docs_of(spark, [(i, t, None, None) for i, t in rows])).collect()
+    got = sorted(((r.doc_id or 0, r.text or "") for r in kept))
+    assert got[1:] == sorted([(1, a), (3, b), (4, c), (6, ""), (7, "")]) and got[0] in {(0, d), (0, d + " w")}
+
+
 def test_blocks_of_a_large_bucket_compare_only_across():
     sets = [np.arange(n, n + 20, dtype=np.uint64) for n in (0, 1, 0, 1)]
     assert near_duplicates.linked_in_group(sets, np.array([0, 0, 0, 0]), 80) == [(0, 1), (0, 2), (0, 3)]

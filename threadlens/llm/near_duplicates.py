@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 
 from threadlens.llm.common import hash64
 from threadlens.operators.graph import connected_components
+from threadlens.operators.similarity import comparison_groups, linked_in_group
 from threadlens.session import cut_lineage
 
 # A pair at similarity 0.8 shares no band with probability (1 - 0.8**4)**32, about 5e-8.
 BANDS, ROWS = 32, 4
 PLACES = 20  # the circle has 2**20 places
-BLOCK = 1000
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
@@ -84,61 +84,51 @@ def _sketch(size: int):
                 rows.append((len(s), xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None, circle.bands(s) if len(s) else None))
             n, key, bands = zip(*rows, strict=True) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(n, pa.int64()), pa.array(key, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_key", "bands"]
+                [batch["doc_id"], batch["text_key"], pa.array(n, pa.int64()), pa.array(key, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "text_key", "n_shingles", "set_key", "bands"]
             )
 
     return work
 
 
-def linked_in_group(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """What hangs together in a group: pairs of the first position and each other one.
-
-    Two members are compared unless they hang together already, or both lie
-    on side 1 or both on side 2 (another group compares those).
-    """
-    parent = list(range(len(sets)))
-
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
-    sizes = np.array([len(s) for s in sets])
-    if len(sets) == 2:
-        common = len(np.intersect1d(*sets, assume_unique=True))
-        return [(0, 1)] if 100 * common >= percent * (sizes.sum() - common) else []
-    _, number = np.unique(np.concatenate(sets), return_inverse=True)
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    inside = np.zeros(int(number.max()) + 1, np.int32)
-    label = np.arange(len(sets))
-    for i in range(len(sets) - 1):
-        rest = slice(i + 1, None)
-        wanted = (label[rest] != label[i]) & ((side[rest] != side[i]) | (side[i] == 0))
-        if not wanted.any():
-            continue
-        own = number[starts[i] : starts[i] + sizes[i]]
-        inside[own] = 1
-        common = np.add.reduceat(inside[number[starts[i + 1] :]], starts[rest] - starts[i + 1])
-        inside[own] = 0
-        for j in np.flatnonzero(wanted & (100 * common >= percent * (sizes[rest] + sizes[i] - common))) + i + 1:
-            a, b = root(i), root(int(j))
-            if a != b:
-                parent[max(a, b)] = min(a, b)
-        label = np.array([root(k) for k in range(len(sets))])
-    return [(root(k), k) for k in range(len(sets)) if root(k) != k]
-
-
 def _links(size: int, percent: int):
     def work(group: pa.Table) -> pa.Table:
-        group = group.sort_by("doc_id")
-        ids, side = group["doc_id"].to_numpy(), group["side"].to_numpy()
+        group = group.sort_by("class_id")
+        ids, side = group["class_id"].to_numpy(), group["side"].to_numpy()
         found = linked_in_group([shingles(t, size) for t in group["text"].to_pylist()], side, percent)
         return pa.table({"u": pa.array([ids[i] for i, _ in found], pa.int64()), "v": pa.array([ids[j] for _, j in found], pa.int64())})
 
     return work
 
 
+def _rows_and_groups(documents: DataFrame, shingle: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Every row (doc_id, text_key, n_shingles, set_key), and the group of every set_key: set_key, first.
+
+    A row is known by its id and the hash of its text.  ``first`` is the
+    group's first row (no_id, id, text_key): the one with the smallest id; rows without an id come last.
+    """
+    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
+    seen = cut_lineage(docs.mapInArrow(_sketch(shingle), "doc_id long, text_key long, n_shingles long, set_key binary, bands array<long>"))
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), "text_key")
+    classes = seen.where("set_key is not null").groupBy("set_key").agg(F.min(row).alias("first"), F.min("bands").alias("bands"))
+    # The checkpoint fixes the numbers.
+    classes = cut_lineage(classes.withColumn("class_id", F.monotonically_increasing_id()))
+
+    members = comparison_groups(classes.select("class_id", F.explode("bands").alias("bucket")))
+    members = members.join(classes.select("class_id", "first.id", "first.text_key"), "class_id")
+    # One text for each class, also if its first row is repeated.
+    texts = docs.select(F.coalesce("doc_id", F.lit(0)).alias("id"), "text_key", "text")
+    texts = texts.join(members.select("id", "text_key").distinct(), ["id", "text_key"], "left_semi").dropDuplicates(["id", "text_key"])
+    texts = texts.join(members, ["id", "text_key"]).select("bucket", "low", "high", "side", "class_id", "text")
+    links = texts.groupBy("bucket", "low", "high").applyInArrow(_links(shingle, percent), "u long, v long")
+
+    links = cut_lineage(links.distinct())
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    groups = classes.join(connected_components(both), F.col("class_id") == F.col("node"), "left").select("set_key", "first", F.coalesce("component", "class_id").alias("component"))
+    groups = cut_lineage(groups)
+    firsts = groups.groupBy("component").agg(F.min("first").alias("first"))
+    return seen.drop("bands"), groups.select("set_key", "component").join(firsts, "component").select("set_key", "first")
+
+
 def find_groups(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets are at least ``percent`` per cent alike (Jaccard), directly or through others.
 
@@ -147,40 +137,31 @@ def find_groups(documents: DataFrame, shingle: int = 5, percent: int = 80) -> Da
     are alone.  Rows without an id get no component and are kept.  If an id
     repeats, each of its rows has the result of its own text.
     """
-    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    seen = cut_lineage(docs.mapInArrow(_sketch(shingle), "doc_id long, n_shingles long, set_key binary, bands array<long>"))
-    known = seen.where("doc_id is not null and set_key is not null")
-    classes = known.groupBy("set_key").agg(F.min("doc_id").alias("class_id"), F.min("bands").alias("bands"))
-    classes = cut_lineage(classes)
-
-    # Buckets of two classes or more; of those with the same members, one.
-    spots = classes.select("class_id", F.explode("bands").alias("bucket"))
-    buckets = spots.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("class_id") % (1 << 40)).alias("s"), F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("n > 1")
-    buckets = buckets.groupBy("n", "s", "low", "high").agg(F.min("bucket").alias("bucket"))
-    members = spots.join(buckets.select("bucket", "n"), "bucket")
-    # A large bucket has several blocks; every two of them meet in a group of their own.
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    members = members.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("class_id", "bucket"), F.col("blocks")).cast("int"))
-    members = members.select("bucket", "class_id", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    low, high = F.least("own", "other"), F.greatest("own", "other")
-    side = F.when(low == high, 0).when(F.col("own") == low, 1).otherwise(2)
-    members = members.select("bucket", "class_id", low.alias("low"), high.alias("high"), side.alias("side"))
-    texts = docs.join(members, docs["doc_id"] == members["class_id"]).select("bucket", "low", "high", "side", "doc_id", "text")
-    links = texts.groupBy("bucket", "low", "high").applyInArrow(_links(shingle, percent), "u long, v long")
-
-    links = cut_lineage(links.distinct())
-    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    groups = connected_components(both)
-    groups = classes.select("set_key", "class_id").join(groups, F.col("class_id") == F.col("node"), "left").select("set_key", F.coalesce("component", "class_id").alias("component"))
-    out = seen.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
+    seen, groups = _rows_and_groups(documents, shingle, percent)
+    out = seen.join(groups, "set_key", "left")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("first.id", "doc_id"))
     return out.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
 def first_of_each_group(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """The documents with the smallest id of each group of near duplicates, with all their columns."""
-    dropped = find_groups(documents, shingle, percent).where(~F.col("kept")).select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    """One document of each group of near duplicates, with all its columns.
+
+    It is the one with the smallest id; a document without an id stays only if
+    none in its group has one.  Rows that repeat both id and text are one document.
+    """
+    seen, groups = _rows_and_groups(documents, shingle, percent)
+    is_first = F.col("first.no_id").eqNullSafe(F.col("doc_id").isNull()) & (F.col("first.id") == F.coalesce("doc_id", F.lit(0))) & (F.col("first.text_key") == F.col("text_key"))
+    judged = seen.join(groups, "set_key", "left").select("doc_id", "text_key", (F.col("first").isNull() | is_first).alias("stays"))
+    rows = judged.groupBy("doc_id", "text_key").agg(F.min("stays").alias("stays"), F.count(F.lit(1)).alias("n"))
+    # Only rows that don't simply stay are listed: those to drop, and those to keep once.
+    marked = cut_lineage(rows.where("not stays or n > 1").select(F.col("doc_id").alias("_row_id"), F.col("text_key").alias("_row_key"), "stays"))
+    same = documents["doc_id"].cast("long").eqNullSafe(F.col("_row_id")) & (F.xxhash64(documents["text"]) == F.col("_row_key"))
+    single = documents.join(marked, same, "left_anti")
+    repeated = marked.where("stays")
+    if repeated.isEmpty():
+        return single.select(*documents.columns)
+    once = documents.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.unionByName(once).select(*documents.columns)
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
