@@ -32,6 +32,15 @@ def test_near_duplicates_cluster_rewordings_only(spark):
     assert len({r["cluster_id"] for r in got}) == 1
 
 
+def test_every_pair_above_the_threshold_is_found(spark):
+    # Invented texts in pairs: 20 words each, the last 6 reworded, so 12 of 24 shingles are common.
+    rows = [(str(i), " ".join(f"w{i}x{k}" if k < 14 else f"w{i}x{k}v{v}" for k in range(20))) for i in range(150) for v in range(2)]
+    # In these the first 12 words are common: 10 of 26 shingles.
+    rows += [(str(i), " ".join(f"z{i}x{k}" if k < 12 else f"z{i}x{k}v{v}" for k in range(20))) for i in range(50) for v in range(2)]
+    got = texts.near_duplicate_texts(_df(spark, rows)).collect()
+    assert {int(r["id"]) for r in got} == set(range(300)) and {r["n_texts"] for r in got} == {2}
+
+
 def test_repeated_texts_ignore_case_and_spacing(spark):
     rows = [(str(i % 3), t) for i, t in enumerate(["Buy  NOW", "buy now", " buy\tnow ", "BUY now\n", "buy now", "other"])]
     got = {r["text_norm"]: (r["n_posts"], r["n_authors"]) for r in texts.repeated_texts(_df(spark, rows)).collect()}

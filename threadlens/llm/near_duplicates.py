@@ -26,20 +26,12 @@ from pyspark.sql import functions as F
 
 from threadlens.llm.common import hash64
 from threadlens.operators.graph import connected_components
-from threadlens.operators.similarity import comparison_groups, linked_in_group
+from threadlens.operators.similarity import M1, comparison_groups, linked_in_group, mix
 from threadlens.session import cut_lineage
 
 # A pair at similarity 0.8 shares no band with probability (1 - 0.8**4)**32, about 5e-8.
 BANDS, ROWS = 32, 4
 PLACES = 20  # the circle has 2**20 places
-_M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    """A permutation of the 64-bit integers."""
-    x = (x ^ x >> np.uint64(30)) * _M1
-    x = (x ^ x >> np.uint64(27)) * _M2
-    return x ^ x >> np.uint64(31)
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:
@@ -51,7 +43,7 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     size = min(size, len(h))
     out = np.full(len(h) - size + 1, size, np.uint64)
     for k in range(size):
-        out = _mix(out + h[k : len(h) - size + 1 + k])
+        out = mix(out + h[k : len(h) - size + 1 + k])
     return np.unique(out)
 
 
@@ -64,13 +56,13 @@ class Circle:
 
     def bands(self, shingle_hashes: np.ndarray) -> np.ndarray:
         """One 64-bit key per band of the signature."""
-        places = (_mix(shingle_hashes) >> np.uint64(64 - PLACES)).astype(np.int64)
+        places = (mix(shingle_hashes) >> np.uint64(64 - PLACES)).astype(np.int64)
         signature = np.full(BANDS * ROWS, 0xFFFFFFFF, np.uint32)
         for at in range(0, len(places), 4096):
             np.minimum(signature, self.rows[places[at : at + 4096]].min(0), out=signature)
         keys = np.arange(BANDS, dtype=np.uint64)
         for column in signature.reshape(BANDS, ROWS).T.astype(np.uint64):
-            keys = _mix(keys * _M1 + column)
+            keys = mix(keys * M1 + column)
         return keys.view(np.int64)
 
 

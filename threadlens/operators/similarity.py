@@ -1,15 +1,60 @@
-"""Comparing sets that share a MinHash bucket, in groups of bounded size."""
+"""Similar sets: MinHash bands, and exact comparison inside buckets in groups of bounded size."""
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = 1000
+M1, M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+
+
+def mix(x: np.ndarray) -> np.ndarray:
+    """A permutation of the 64-bit integers."""
+    x = (x ^ x >> np.uint64(30)) * M1
+    x = (x ^ x >> np.uint64(27)) * M2
+    return x ^ x >> np.uint64(31)
+
+
+def with_bands(sets: DataFrame, bands: int, rows: int) -> DataFrame:
+    """(class_id, items) with the column ``bands``: a key for each band of ``rows`` MinHash values of the items."""
+    seeds = np.random.default_rng(1).integers(0, 1 << 64, bands * rows, np.uint64)
+
+    def keys(items: np.ndarray) -> np.ndarray:
+        signature = np.full(bands * rows, 0xFFFFFFFFFFFFFFFF, np.uint64)
+        for at in range(0, len(items), 4096):
+            np.minimum(signature, mix(items[at : at + 4096, None] ^ seeds).min(0), out=signature)
+        out = np.arange(bands, dtype=np.uint64)
+        for column in signature.reshape(bands, rows).T:
+            out = mix(out * M1 + column)
+        return out.view(np.int64)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [keys(x.values.to_numpy().view(np.uint64)) for x in batch["items"]]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int64()))], [*batch.schema.names, "bands"])
+
+    return sets.select("class_id", "items").mapInArrow(work, "class_id long, items array<long>, bands array<long>")
+
+
+def linked_sets(sets: DataFrame, percent: float) -> DataFrame:
+    """Links (u, v) between sets (class_id, items, bands) that share a band and are ``percent`` per cent alike, or hang together through others."""
+
+    def work(group: pa.Table) -> pa.Table:
+        group = group.sort_by("class_id")
+        ids, side = group["class_id"].to_numpy(), group["side"].to_numpy()
+        found = linked_in_group([x.values.to_numpy() for x in group["items"]], side, percent)
+        return pa.table({"u": pa.array([ids[i] for i, _ in found], pa.int64()), "v": pa.array([ids[j] for _, j in found], pa.int64())})
+
+    members = comparison_groups(sets.select("class_id", F.explode("bands").alias("bucket")))
+    groups = members.join(sets.select("class_id", "items"), "class_id").groupBy("bucket", "low", "high")
+    return groups.applyInArrow(work, "u long, v long").distinct()
 
 
 def comparison_groups(spots: DataFrame) -> DataFrame:
