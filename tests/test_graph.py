@@ -69,3 +69,13 @@ def test_pagerank_matches_power_iteration(spark):
     assert set(got) == set(nodes)
     assert abs(sum(got.values()) - 1.0) < 1e-9
     assert max(abs(got[v] - r[idx[v]]) for v in nodes) < 1e-9
+
+
+def test_long_chains_converge_in_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(graph, "cut_lineage", lambda df, cut=graph.cut_lineage: rounds.append(1) or cut(df))
+    chain = [1, *range(10_000, 1, -1)]  # the order in which labels travel slowest
+    pairs = [*zip(chain, chain[1:]), (20_002, 20_001), (30_000, 30_000)]
+    got = {r["node"]: r["component"] for r in graph.connected_components(spark.createDataFrame(pairs, "u long, v long")).collect()}
+    assert got == {**dict.fromkeys(chain, 1), 20_001: 20_001, 20_002: 20_001, 30_000: 30_000}
+    assert len(rounds) < 40

@@ -34,33 +34,36 @@ def reply_edges(posts: DataFrame, exclude: str | None = None) -> DataFrame:
     return pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
-    ``edges`` holds (u, v) in both directions.  Each round takes the minimum
-    label over a node's neighbours (hooking) and then the label of that
-    label (shortcutting), which roughly halves path lengths per round.
-    Returns (node, component).
+    ``edges`` holds (u, v) in one or both directions.  Every edge becomes a
+    link from its larger node to its smaller one.  A round moves links down
+    twice: first the lower end of each link is replaced by the smallest node
+    that this end links to, then all nodes that one node links to are linked to the
+    smallest of them.  Links never join other components, and chains get
+    shorter by a factor each round whatever the order of their ids, until each node
+    links to the smallest of its component alone.  Returns (node, component).
     """
-    edges = edges.select("u", "v").persist(StorageLevel.MEMORY_AND_DISK)
-    labels = edges.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.col("u")).alias("label"))
-    labels = cut_lineage(labels)
-    for i in range(max_rounds):
-        via = edges.join(labels, edges.u == labels.node).select(F.col("v").alias("node"), F.col("label"))
-        hooked = labels.unionByName(via).groupBy("node").agg(F.min("label").alias("label"))
-        parent = hooked.select(F.col("node").alias("p"), F.col("label").alias("pl"))
-        jumped = hooked.join(parent, hooked.label == parent.p, "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label")
-        )
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+    high, low = F.greatest("u", "v"), F.least("u", "v")
+    links = cut_lineage(edges.select(high.alias("node"), low.alias("to")).where("node is not null and to is not null").distinct())
+    nodes = links
+    links = links.where("node != to")
+    before = None
+    for _ in range(max_rounds):
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first()
+        if state == before:
             break
+        before = state
+        smallest = links.groupBy(F.col("node").alias("to")).agg(F.min("to").alias("below"))
+        links = links.join(smallest, "to", "left").select("node", F.coalesce("below", "to").alias("to")).distinct()
+        smallest = links.groupBy("node").agg(F.min("to").alias("below"))
+        others = links.join(smallest, "node").where("to != below").select(F.col("to").alias("node"), F.col("below").alias("to"))
+        links = cut_lineage(others.unionByName(smallest.select("node", F.col("below").alias("to"))).distinct())
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    edges.unpersist()
-    return labels.select("node", F.col("label").alias("component"))
+    tops = nodes.select(F.col("to").alias("node")).distinct().join(links, "node", "left_anti")
+    return links.select("node", F.col("to").alias("component")).unionByName(tops.select("node", F.col("node").alias("component")))
 
 
 def reply_graph_components(posts: DataFrame, brand: str) -> DataFrame:
