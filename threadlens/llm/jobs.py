@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm import chat, credentials, decontamination, host_rules, language, licenses, near_duplicates, packing, quality_ranking, toxicity
+from threadlens.llm import chat, clustering, credentials, decontamination, host_rules, language, licenses, near_duplicates, near_vectors, packing, quality_ranking, toxicity, whitening
 from threadlens.llm.common import held_out
-from threadlens.session import read_table
+from threadlens.llm.vectors import commonest_length, on_grid
+from threadlens.session import cut_lineage, read_table
 
 
 def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
@@ -91,3 +94,35 @@ def license_labels(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles are at least 80 per cent alike."""
     return near_duplicates.find_groups(read_table(spark, tables, "documents"), shingle=4, percent=80)
+
+
+def embedding_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Embeddings in 16 clusters, on a grid of 64ths: each one's cluster and distance, and what the cluster is like."""
+    assigned, places = clustering.cluster(on_grid(read_table(spark, tables, "embeddings"), "embedding", length=64, scale=64), k=16, rounds=3, seed=1)
+    assigned = cut_lineage(assigned)
+    inertia = {row["cluster"]: row["inertia"] for row in assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, place)).encode()).hexdigest() for place in places.tolist()]
+    clusters = spark.createDataFrame([(i, inertia.get(i, 0), sum(inertia.values()), digest) for i, digest in enumerate(digests)], "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Embeddings on a grid of 256ths, whitened along the four components that explain most; one row per embedding and component.
+
+    The components are fitted to each distinct vector once.
+    """
+    embeddings = read_table(spark, tables, "embeddings")
+    vectors = on_grid(embeddings, "embedding", commonest_length(embeddings, "embedding"), scale=256)
+    distinct = cut_lineage(vectors.select("x").distinct())
+    fitted = whitening.fit(distinct)
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    error = whitening.identity_error(distinct, fitted, components=4)
+    shares = F.array(*[F.lit(float(v / fitted.total_variance) if fitted.total_variance else 0.0) for v in fitted.variances[:4]])
+    rows = whitening.apply(vectors, fitted, components=4).select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened"))
+    return rows.select("vec_id", (F.col("i") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened", shares[F.col("i")].alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def near_embedding_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of embeddings with the same label and a cosine of at least 0.98."""
+    return near_vectors.link_groups(read_table(spark, tables, "embeddings"), least=0.98)
