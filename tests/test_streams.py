@@ -61,11 +61,29 @@ def test_mention_counts_resume(spark, scratch):
     archive_stream.start_mention_counts(*args).awaitTermination()
     archive_stream.land_archive(archive.where(F.col("archived_at") >= F.lit(cut)), f"{scratch}/landing")
     archive_stream.start_mention_counts(*args).awaitTermination()
-    resumed = {r[0]: r[1] for r in spark.read.parquet(f"{scratch}/hourly").collect()}
+    resumed = {r[0]: r[1] for r in archive_stream.read_mention_counts(spark, f"{scratch}/hourly").collect()}
     whole = f"{scratch}/whole"
     archive_stream.land_archive(archive, f"{whole}/landing")
     archive_stream.start_mention_counts(spark, f"{whole}/landing", archive.schema, "novaloom", f"{whole}/hourly", f"{whole}/ck").awaitTermination()
-    assert resumed == {r[0]: r[1] for r in spark.read.parquet(f"{whole}/hourly").collect()}
+    assert resumed == {r[0]: r[1] for r in archive_stream.read_mention_counts(spark, f"{whole}/hourly").collect()}
+
+
+def test_mention_counts_survive_future_dates_and_moved_copies(spark, scratch):
+    # Made-up posts: one is dated years ahead, one has copies a second apart, one is archived again.
+    rows = [
+        [(1, "2034-01-01T00:00:00Z", "2024-05-01 10:00:00"), (2, "2024-05-01T09:10:00Z", "2024-05-01 10:00:00")],
+        [(2, "2024-05-01T09:10:01Z", "2024-05-02 10:00:00"), (3, "2024-05-02T09:00:00Z", "2024-05-02 10:00:00")],
+        [(3, "2024-05-02T09:00:00Z", "2024-05-04 09:00:00"), (4, "2024-05-08T09:00:00Z", "2024-05-08 10:00:00"), (1, "2034-01-01T00:00:00Z", "2024-05-08 10:00:00")],
+    ]
+    args = None
+    for landing in rows:
+        posts = spark.createDataFrame(landing, "id long, created_at string, archived_at string")
+        posts = posts.select("id", "created_at", F.lit("novaloom!").alias("text"), F.col("archived_at").cast("timestamp_ntz"))
+        args = (spark, f"{scratch}/landing", posts.schema, "novaloom", f"{scratch}/mentions", f"{scratch}/ck")
+        archive_stream.land_archive(posts, args[1])
+        archive_stream.start_mention_counts(*args).awaitTermination()
+    got = {f"{r['hour']:%Y-%m-%d %H}": r["n_posts"] for r in archive_stream.read_mention_counts(spark, args[4]).collect()}
+    assert got == {"2034-01-01 00": 1, "2024-05-01 09": 1, "2024-05-02 09": 1, "2024-05-08 09": 1}
 
 
 def test_silver_daily_counts_update_past_days(spark, scratch):

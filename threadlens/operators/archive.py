@@ -217,13 +217,13 @@ def archive_lateness(archive: DataFrame, late_hours: int = 24) -> DataFrame:
     """Per creation day (UTC): archived posts, those first arriving ``late_hours`` or more after
     creation, and the greatest lateness in whole hours (rounded down).
 
-    A post's arrival is its earliest archived row; its creation time is read
-    from that row.
+    A post's arrival is its earliest archived row.  Its creation time comes
+    from the earliest row in which that is readable; posts without one are left out.
     """
-    first = archive.groupBy("id").agg(
-        F.min("archived_at").alias("first_at"), F.min_by("created_at", "archived_at").alias("created_at")
-    )
-    dated = first.select("id", "first_at", iso_instant("created_at").alias("t")).where(F.col("t").isNotNull())
+    rows = archive.select("id", "archived_at", iso_instant("created_at").alias("t"))
+    readable = F.when(F.col("t").isNotNull(), F.col("archived_at"))
+    first = rows.groupBy("id").agg(F.min("archived_at").alias("first_at"), F.min_by("t", readable).alias("t"))
+    dated = first.where(F.col("t").isNotNull())
     late_s = F.timestamp_diff("SECOND", F.col("t"), F.col("first_at"))
     return dated.groupBy(F.to_date("t").alias("created_date")).agg(
         F.count(F.lit(1)).alias("n_posts"),

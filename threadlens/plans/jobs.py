@@ -705,10 +705,10 @@ def mention_stream_counts(spark: SparkSession, tables: str, keyword: str = KEYWO
     root = new_run_dir(spark, "archive-stream")
     archive_stream.land_archive(archive, f"{root}/landing")
     q = archive_stream.start_mention_counts(
-        spark, f"{root}/landing", archive.schema, keyword, f"{root}/hourly", f"{root}/_checkpoint"
+        spark, f"{root}/landing", archive.schema, keyword, f"{root}/mentions", f"{root}/_checkpoint"
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/hourly")
+    return archive_stream.read_mention_counts(spark, f"{root}/mentions")
 
 
 def archive_dedup_stream(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,6 +11,7 @@ from threadlens.functions.dates import hour_of, iso_instant
 from threadlens.functions.text import mentions
 
 LATE_AFTER = "48 hours"
+COPIES_WITHIN = "49 hours"
 
 
 def land_archive(archive: DataFrame, root: str) -> None:
@@ -38,35 +39,40 @@ def start_mention_counts(
     checkpoint: str,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Hourly distinct posts mentioning the keyword, late arrivals dropped.
+    """Follow mentions of the keyword, late arrivals dropped; ``read_mention_counts`` counts them.
 
     A row counts when it mentions the keyword, its creation time is an
-    instant and it arrived less than 48 hours after it.  Duplicates of a
-    post are removed with a 48-hour event-time watermark, so their state is
-    bounded; the per-hour counts (one row per hour) are written as a fresh
-    snapshot after every batch.
+    instant and it arrived less than 48 hours after it.  The stream lists each
+    post once for its hour.  Copies can only arrive in the 49 hours after the hour began, so
+    the state forgets a post so long after its arrival; arrival times alone move the
+    watermark, whatever dates posts carry.
     """
     t = iso_instant("created_at")
     rows = _archive_stream(spark, landing_root, schema, max_files)
     counted = rows.where(mentions("text", keyword) & t.isNotNull() & (F.col("archived_at") < t + F.expr(f"INTERVAL {LATE_AFTER}")))
-    timed = counted.select("id", hour_of(t).alias("hour"), t.cast("timestamp").alias("event_time"))
-    deduped = timed.withWatermark("event_time", LATE_AFTER).dropDuplicates(["id", "hour", "event_time"])
-    hourly = deduped.groupBy("hour").agg(F.count(F.lit(1)).alias("n_posts"))
-
-    def snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
-
+    timed = counted.select("id", hour_of(t).alias("hour"), F.col("archived_at").cast("timestamp").alias("_arrived"))
+    listed = timed.withWatermark("_arrived", COPIES_WITHIN).dropDuplicatesWithinWatermark(["id", "hour"]).select("id", "hour")
     return (
-        hourly.writeStream.outputMode("complete")
-        .foreachBatch(snapshot)
+        listed.writeStream.format("parquet")
+        .option("path", out_path)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def read_mention_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """Distinct posts per hour so far.
+
+    A post dated in the future may be listed more than once, as its copies
+    can lie far apart; so ids are counted, not rows.
+    """
+    return spark.read.schema("id long, hour timestamp_ntz").parquet(out_path).groupBy("hour").agg(F.count_distinct("id").alias("n_posts"))
+
+
 DEDUP_COLUMNS = ["id", "author_id", "conversation_id", "created_at", "text", "archived_at"]
 
+
 def start_archive_dedup(
     spark: SparkSession,
     landing_root: str,
