@@ -1,6 +1,6 @@
-"""Reply-network analytics: communities, influence ranks and depths of reply chains.
+"""Reply-network analytics: communities, circles, influence ranks and depths of reply chains.
 
-Both are iterative DataFrame jobs: each round is a join of the edge list
+Most are iterative DataFrame jobs: each round is a join of the edge list
 with the current per-node values and an aggregation.  Every round's result
 is written as a reliable checkpoint, which keeps the plan of the next round
 small (a round reads the previous one twice, so uncut plans would double
@@ -76,6 +76,33 @@ def reply_graph_components(posts: DataFrame, brand: str) -> DataFrame:
     )
 
 
+def reply_triangles(posts: DataFrame) -> DataFrame:
+    """Per account: accounts it exchanges replies with, triangles among them, and the share of possible ones.
+
+    Each link points from the account with fewer links to the one with more (ties by
+    id), so no account points to more than the square root of twice the number of links.  A
+    triangle is a link whose two ends point to a common third; a hub's
+    neighbours are never paired with each other.
+    """
+    a, b = F.col("author_id"), F.col("in_reply_to_user_id")
+    links = posts.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+    ends = links.select(F.explode(F.array("a", "b")).alias("account_id"))
+    degrees = cut_lineage(ends.groupBy("account_id").agg(F.count(F.lit(1)).alias("n_linked")))
+    ranked = lambda name: degrees.select(F.col("account_id").alias(name), F.struct("n_linked", "account_id").alias(f"rank_{name}"))
+    directed = links.join(ranked("a"), "a").join(ranked("b"), "b").select(
+        F.least("rank_a", "rank_b")["account_id"].alias("low"), F.greatest("rank_a", "rank_b")["account_id"].alias("high")
+    )
+    directed = cut_lineage(directed)
+    above = directed.groupBy("low").agg(F.collect_list("high").alias("above"))
+    pairs = directed.join(above, "low").join(above.select(F.col("low").alias("high"), F.col("above").alias("above_high")), "high")
+    thirds = pairs.select("low", "high", F.explode(F.array_intersect("above", "above_high")).alias("third"))
+    corners = thirds.select(F.explode(F.array("low", "high", "third")).alias("account_id")).groupBy("account_id").agg(F.count(F.lit(1)).alias("n_triangles"))
+    found, n = F.coalesce("n_triangles", F.lit(0)), F.col("n_linked")
+    return degrees.join(corners, "account_id", "left").select(
+        "account_id", "n_linked", found.cast("long").alias("n_triangles"), F.when(n > 1, found / (n * (n - 1) / 2)).otherwise(0.0).alias("clustering")
+    )
+
+
 def reply_depths(links: DataFrame) -> DataFrame:
     """Depth of every post in ``links`` (id, in_reply_to_status_id): the replies above it.
 

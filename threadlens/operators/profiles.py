@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.operators.archive import latest_profiles
+from threadlens.functions.dates import iso_instant
+from threadlens.operators.archive import latest_copy, latest_profiles
 
 
 def silver_author_latest(users: DataFrame) -> DataFrame:
@@ -89,3 +90,22 @@ def profile_history(observations: DataFrame) -> DataFrame:
         F.col("observed_at").alias("valid_from"),
         F.lead("observed_at").over(w).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def with_profiles(archive: DataFrame, observations: DataFrame) -> DataFrame:
+    """Each archived post's latest copy with the handle and name that its author had at that time.
+
+    An observation holds until the next one, the first also for the time before it, and the last
+    one for posts without a readable time.  These periods don't overlap, so the join
+    finds at most one for each post.  Posts of unknown authors stay, without a profile.
+    """
+    posts = latest_copy(archive.select("id", "author_id", "conversation_id", "created_at", "text", "archived_at"))
+    known = observations.select(F.col("id").alias("_author"), "username", "name", "observed_at").dropDuplicates(["_author", "observed_at"])
+    by_time = Window.partitionBy("_author").orderBy("observed_at")
+    periods = known.select(
+        "*", F.when(F.lag("observed_at").over(by_time).isNotNull(), F.col("observed_at")).alias("_since"), F.lead("observed_at").over(by_time).alias("_until")
+    )
+    written = F.coalesce(iso_instant("created_at"), F.lit("9999-12-31").cast("timestamp_ntz"))
+    holds = (F.col("_since").isNull() | (written >= F.col("_since"))) & (F.col("_until").isNull() | (written < F.col("_until")))
+    joined = posts.join(periods, (posts["author_id"] == F.col("_author")) & holds, "left")
+    return joined.select("id", "author_id", "conversation_id", "created_at", "text", "username", "name", "observed_at")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from threadlens.functions.dates import created_date, weekday, window_end, window_start
 from threadlens.functions.pages import parse_page
 from threadlens.operators import archive as arc
-from threadlens.operators import audience, chains, engagement, flatten, forecast, graph, profiles, quality, sketches, texts, threads
+from threadlens.operators import activity, audience, chains, engagement, flatten, forecast, graph, phrases, profiles, quality, sketches, texts, threads
 from threadlens.plans import erasure, extract, gold, open_silver, silver, state
 from threadlens.schemas import SILVER_POST
 from threadlens.session import new_run_dir, read_table
@@ -285,6 +285,41 @@ def author_retention(spark: SparkSession, tables: str, brand: str = BRAND) -> Da
     return audience.author_retention(_posts(spark, tables), brand)
 
 
+def rolling_active_authors(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
+    """Distinct authors, and authors replying to the brand, over the 7 and 28 days up to each day."""
+    return activity.rolling_active_authors(_posts(spark, tables), brand)
+
+
+def conversation_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Bursts of activity in each conversation, with quiet times of more than six hours between them."""
+    return activity.conversation_sessions(_posts(spark, tables))
+
+
+def audience_overlap(spark: SparkSession, tables: str) -> DataFrame:
+    """People who reply to both of two tracked accounts, for every pair."""
+    return activity.audience_overlap(_posts(spark, tables), read_table(spark, tables, "tracked_accounts"))
+
+
+def volume_change_points(spark: SparkSession, tables: str) -> DataFrame:
+    """Periods in which the daily number of posts kept its level, and where it shifted."""
+    return activity.volume_change_points(_posts(spark, tables))
+
+
+def trending_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten phrases of each day that are used far more than in the week before."""
+    return phrases.trending_phrases(_posts(spark, tables))
+
+
+def tracked_phrase_mentions(spark: SparkSession, tables: str) -> DataFrame:
+    """Archived posts and authors that mention each watched phrase; the watch list comes from the labelled posts."""
+    return phrases.phrase_mentions(_archive(spark, tables), phrases.watch_list(_labelled(spark, tables)))
+
+
+def reply_triangles(spark: SparkSession, tables: str) -> DataFrame:
+    """How closely the accounts around each account talk with each other."""
+    return graph.reply_triangles(_posts(spark, tables))
+
+
 def conversation_depth(spark: SparkSession, tables: str) -> DataFrame:
     """The longest chain of replies in each archived conversation."""
     return graph.conversation_depth(_archive(spark, tables), read_table(spark, tables, "reply_links"))
@@ -393,6 +428,11 @@ def extraction_windows(spark: SparkSession, tables: str) -> DataFrame:
     return arc.extraction_windows(arc.latest_copy(_archive(spark, tables).select("id", "created_at", "archived_at"))).drop("_t")
 
 
+def posts_with_profiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Every archived post with the handle and name its author had when writing it."""
+    return profiles.with_profiles(_archive(spark, tables), _authors(spark, tables))
+
+
 def archive_lateness(spark: SparkSession, tables: str) -> DataFrame:
     """Per creation day: archived posts, late arrivals (24 h or more) and the worst lateness."""
     return arc.archive_lateness(_archive(spark, tables))
