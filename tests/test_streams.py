@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from threadlens.plans import silver
 from threadlens.schemas import SILVER_POST
 from threadlens.sources import bronze, lake
+from threadlens.streaming import alerts
 from threadlens.streaming import archive as archive_stream
 from threadlens.streaming import incremental
 from threadlens.streaming import silver as silver_stream
@@ -86,6 +87,26 @@ def test_mention_counts_survive_future_dates_and_moved_copies(spark, scratch):
     assert got == {"2034-01-01 00": 1, "2024-05-01 09": 1, "2024-05-02 09": 1, "2024-05-08 09": 1}
 
 
+def test_alerts_are_raised_when_due_and_only_once(spark, scratch):
+    posts = "id long, author_id long, conversation_id long, in_reply_to_user_id long, created_at string, archived_at string"
+    # Made-up posts: replies 1, 2, 5 and 6 to account 99, which posts 3 and 4.
+    landings = [
+        ([(1, 5, 10, 99, "2024-05-01T10:00:00Z", "2024-05-01 10:05:00"), (2, 6, 10, 99, "2024-05-01T11:00:00Z", "2024-05-01 11:05:00")], "2024-05-01 12:00:00", set()),
+        ([(3, 99, 10, 6, "2024-05-01T10:30:00Z", "2024-05-01 13:05:00")], "2024-05-02 11:00:00", {2}),
+        # The answer to 2 comes too late; 5 arrives after its 24 hours; 2 is delivered again.
+        ([(4, 99, 10, 6, "2024-05-02T12:30:00Z", "2024-05-02 13:05:00"), (2, 6, 10, 99, "2024-05-01T11:00:00Z", "2024-05-01 11:05:00"), (5, 6, 11, 99, "2024-05-01T00:00:00Z", "2024-05-03 00:00:00")], "2024-05-03 00:00:00", {2, 5}),
+        ([(6, 6, 11, 99, "2024-05-03T00:00:00Z", "2024-05-03 00:10:00")], "2024-05-03 23:59:59", {2, 5}),
+    ]
+    typed = lambda df: df.withColumn("archived_at", F.col("archived_at").cast("timestamp_ntz"))
+    for rows, clock, expected in landings:
+        landed = typed(spark.createDataFrame(rows, posts))
+        landed.write.mode("append").parquet(f"{scratch}/posts")
+        typed(spark.createDataFrame([(clock,)], "archived_at string")).write.mode("append").parquet(f"{scratch}/clock")
+        args = (spark, f"{scratch}/posts", f"{scratch}/clock", landed.schema, 99, f"{scratch}/alerts", f"{scratch}/ck")
+        alerts.start_unanswered_alerts(*args).awaitTermination()
+        assert sorted(r["id"] for r in spark.read.schema(alerts.ALERTS).parquet(f"{scratch}/alerts").collect()) == sorted(expected)
+
+
 def test_silver_daily_counts_update_past_days(spark, scratch):
     posts = spark.read.parquet(f"{_tables()}/silver_tweet.parquet")
     dates = sorted(r[0] for r in posts.select("process_date").distinct().collect())

@@ -28,6 +28,7 @@ from threadlens.schemas import SILVER_POST
 from threadlens.session import new_run_dir, read_table
 from threadlens.sources import bronze, lake
 from threadlens.sources.paged import land_searches
+from threadlens.streaming import alerts
 from threadlens.streaming import archive as archive_stream
 from threadlens.streaming import incremental
 from threadlens.streaming import silver as silver_stream
@@ -761,6 +762,25 @@ def archive_dedup_stream(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{root}/posts").select(*archive_stream.DEDUP_COLUMNS)
 
 
+def unanswered_replies(spark: SparkSession, tables: str, brand: str = BRAND, landings: int = 3) -> DataFrame:
+    """Replies to the brand left unanswered for 24 hours, reported while the archive arrives in a few landings."""
+    archive = _archive(spark, tables)
+    columns = ["id", "author_id", "conversation_id", "in_reply_to_user_id", "created_at", "archived_at"]
+    root = new_run_dir(spark, "unanswered")
+    shares = [i / landings for i in range(1, landings + 1)]
+    until = archive.agg(F.percentile_approx("archived_at", shares)).first()[0] or []
+    for after, upto in zip([None, *until], until):
+        since = F.lit(True) if after is None else F.col("archived_at") > F.lit(after)
+        archive_stream.land_archive(archive.where(since & (F.col("archived_at") <= F.lit(upto))), f"{root}/landing")
+        archive_stream.start_archive_dedup(
+            spark, f"{root}/landing", archive.schema, f"{root}/posts", f"{root}/_posts", columns=columns, clock_root=f"{root}/clock"
+        ).awaitTermination()
+        alerts.start_unanswered_alerts(
+            spark, f"{root}/posts", f"{root}/clock", archive.select(*columns).schema, int(brand), f"{root}/alerts", f"{root}/_alerts"
+        ).awaitTermination()
+    return spark.read.schema(alerts.ALERTS).parquet(f"{root}/alerts") if until else spark.createDataFrame([], alerts.ALERTS)
+
+
 def silver_stream_daily_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Per-day rows and distinct posts kept up to date by streams over silver."""
     silver_root = _silver_by_run(spark, tables)

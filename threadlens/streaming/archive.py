@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,32 +82,47 @@ def start_archive_dedup(
     out_root: str,
     checkpoint: str,
     max_files: int | None = None,
+    columns: Sequence[str] = DEDUP_COLUMNS,
+    clock_root: str | None = None,
 ) -> StreamingQuery:
     """Emit each post once, from its earliest archived row, as the archive streams in.
 
     The query's state holds, per post id, its earliest arrival and the times
     of the first and last batch that saw it; a post is new when these are the
-    same.  The rows of new posts are then read from the landed days that the
+    same.  The rows of new posts are then read from the landed files that the
     batch covers.  Batches follow arrival order, so an id's first batch
     holds its earliest row.  Each batch has a folder of its own, which a batch
-    that is run again after a stop replaces.
+    that is run again after a stop replaces.  ``clock_root`` gets a row for each batch that says how far
+    arrivals have come, copies included, for streams that wait for a time to pass.
     """
     rows = _archive_stream(spark, landing_root, schema, max_files)
     # One instant per batch, the same when the batch is run again.
-    timed = rows.select("id", "archived_at", F.current_timestamp().alias("_batch"))
-    seen = timed.groupBy("id").agg(F.min("archived_at").alias("archived_at"), F.min("_batch").alias("_first"), F.max("_batch").alias("_last"))
+    timed = rows.select("id", "archived_at", F.current_timestamp().alias("_batch"), F.col("_metadata.file_modification_time").alias("_landed"))
+    seen = timed.groupBy("id").agg(
+        F.min("archived_at").alias("archived_at"),
+        F.min("_batch").alias("_first"),
+        F.max("_batch").alias("_last"),
+        F.max("_landed").alias("_landed"),
+        F.max("archived_at").alias("_latest"),
+    )
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("_first") == F.col("_last")).select("id", "archived_at").persist()
+        batch = batch.select("id", "archived_at", "_landed", "_latest", (F.col("_first") == F.col("_last")).alias("_new")).persist()
         try:
+            new = batch.where("_new").select("id", "archived_at")
             days = [r[0] for r in new.select(F.to_date("archived_at")).distinct().collect()]
+            since, until, latest = batch.agg(F.min("_landed"), F.max("_landed"), F.max("_latest")).first()
             landed = batch.sparkSession.read.schema(_landed(schema)).parquet(landing_root)
-            rows = landed.where(F.col("arrival_date").isin([F.lit(d) for d in days])).select(*DEDUP_COLUMNS)
+            # Folders of other days and files from before or after the batch are not read.
+            landed = landed.where(F.col("arrival_date").isin([F.lit(d) for d in days]) & F.col("_metadata.file_modification_time").between(F.lit(since), F.lit(until)))
             # Rows that share id and arrival are equal copies.
-            firsts = rows.join(new, ["id", "archived_at"], "left_semi").dropDuplicates(["id"])
-            firsts.write.mode("overwrite").parquet(f"{out_root}/batch={batch_id}")
+            firsts = landed.select(*columns).join(new, ["id", "archived_at"], "left_semi").dropDuplicates(["id"])
+            firsts.select(*columns).write.mode("overwrite").parquet(f"{out_root}/batch={batch_id}")
+            if clock_root:
+                clock = batch.sparkSession.range(1).select(F.lit(latest).cast("timestamp_ntz").alias("archived_at"))
+                clock.write.mode("overwrite").parquet(f"{clock_root}/batch={batch_id}")
         finally:
-            new.unpersist()
+            batch.unpersist()
 
     return (
         seen.writeStream.outputMode("update")
