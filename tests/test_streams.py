@@ -1,8 +1,10 @@
 """Streaming jobs: stopping and restarting from the checkpoint loses and repeats nothing."""
 
+import json
 import os
 from collections import Counter
 
+import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from threadlens.schemas import SILVER_POST
 from threadlens.sources import bronze, lake
 from threadlens.streaming import alerts
 from threadlens.streaming import archive as archive_stream
-from threadlens.streaming import incremental
+from threadlens.streaming import incremental, searches
 from threadlens.streaming import silver as silver_stream
 
 
@@ -107,6 +109,36 @@ def test_alerts_are_raised_when_due_and_only_once(spark, scratch):
         assert sorted(r["id"] for r in spark.read.schema(alerts.ALERTS).parquet(f"{scratch}/alerts").collect()) == sorted(expected)
 
 
+def test_searches_go_on_at_the_next_cursor(spark, scratch):
+    page = lambda post, token: json.dumps({"data": [{"id": post}], "meta": {"next_token": token}})
+    # Made-up searches: one ends well, the others meet a missing, a repeated, a cut and an ambiguous page.
+    rows = [("whole", i, None if i == 1 else f"c{i}", page(f"w{i}", f"c{i + 1}" if i < 5 else "")) for i in range(1, 6)]
+    rows += [("missing", 1, None, page("m1", "gone")), ("loop", 1, None, page("l1", "x")), ("loop", 2, "x", page("l2", "x"))]
+    rows += [("cut", 1, None, page("c1", "x")), ("cut", 2, "x", page("c2", "")[:-4]), ("two", 1, None, page("t1", "x")), ("two", 2, "x", page("t2", "")), ("two", 3, "x", page("t3", ""))]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, cursor string, line string")
+    service, calls = searches.recorded(lines), []
+
+    def failing(requests):
+        calls.append(requests.count())
+        if len(calls) == 3:
+            raise ConnectionError("the service is down")
+        return service(requests)
+
+    searches.ask(lines.select("file_name").distinct(), scratch)
+    query = searches.start_search_stream(spark, failing, scratch)
+    with pytest.raises(Exception, match="the service is down"):
+        query.processAllAvailable()
+    assert {r["id"] for r in searches.read_posts(spark, scratch).collect()} == {"w1", "w2", "m1", "l1", "l2", "c1", "t1"}
+    query = searches.start_search_stream(spark, failing, scratch)
+    query.processAllAvailable()
+    query.stop()
+    posts = sorted((r["id"], r["page_seq"], r["position"]) for r in searches.read_posts(spark, scratch).collect())
+    assert posts == sorted([(f"w{i}", i, 1) for i in range(1, 6)] + [("m1", 1, 1), ("l1", 1, 1), ("l2", 2, 1), ("c1", 1, 1), ("t1", 1, 1)])
+    stopped = {tuple(r) for r in searches.read_stopped(spark, scratch).collect()}
+    assert stopped == {("missing", "broken"), ("loop", "repeated"), ("cut", "corrupt"), ("two", "repeated")}
+    assert calls[:2] == [5, 5] and calls[-1] == 1  # nothing is fetched twice but the batch that failed
+
+
 def test_silver_daily_counts_update_past_days(spark, scratch):
     posts = spark.read.parquet(f"{_tables()}/silver_tweet.parquet")
     dates = sorted(r[0] for r in posts.select("process_date").distinct().collect())

@@ -30,7 +30,7 @@ from threadlens.sources import bronze, lake
 from threadlens.sources.paged import land_searches
 from threadlens.streaming import alerts
 from threadlens.streaming import archive as archive_stream
-from threadlens.streaming import incremental
+from threadlens.streaming import incremental, searches
 from threadlens.streaming import silver as silver_stream
 
 # The monitored brand: its account id (as written in silver) and its search keyword.
@@ -781,6 +781,20 @@ def unanswered_replies(spark: SparkSession, tables: str, brand: str = BRAND, lan
     return spark.read.schema(alerts.ALERTS).parquet(f"{root}/alerts") if until else spark.createDataFrame([], alerts.ALERTS)
 
 
+def search_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Recorded searches followed page by page as a stream; posts as delivered, searches that stopped early in a report."""
+    lines = _lines(spark, tables)
+    root = new_run_dir(spark, "searches")
+    searches.ask(lines.select("file_name").distinct(), root)
+    query = searches.start_search_stream(spark, searches.recorded(lines), root)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    searches.read_stopped(spark, root).write.parquet(f"{root}/stopped")
+    return searches.read_posts(spark, root)
+
+
 def silver_stream_daily_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Per-day rows and distinct posts kept up to date by streams over silver."""
     silver_root = _silver_by_run(spark, tables)
