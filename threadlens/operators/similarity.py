@@ -11,7 +11,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A block has about so many members at most, and so many items in them; a task holds two blocks.
 BLOCK = 1000
+BLOCK_ITEMS = 2_000_000
 M1, M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
@@ -52,22 +54,23 @@ def linked_sets(sets: DataFrame, percent: float) -> DataFrame:
         found = linked_in_group([x.values.to_numpy() for x in group["items"]], side, percent)
         return pa.table({"u": pa.array([ids[i] for i, _ in found], pa.int64()), "v": pa.array([ids[j] for _, j in found], pa.int64())})
 
-    members = comparison_groups(sets.select("class_id", F.explode("bands").alias("bucket")))
+    members = comparison_groups(sets.select("class_id", F.explode("bands").alias("bucket"), F.size("items").alias("size")))
     groups = members.join(sets.select("class_id", "items"), "class_id").groupBy("bucket", "low", "high")
     return groups.applyInArrow(work, "u long, v long").distinct()
 
 
 def comparison_groups(spots: DataFrame) -> DataFrame:
-    """Which members meet in which group, from (class_id, bucket): bucket, class_id, low, high, side.
+    """Which members meet in which group, from (class_id, bucket, size): bucket, class_id, low, high, side.
 
+    ``size`` is the number of items of the member.
     Buckets of one member are left out, and of those with the same members
     one stays.  A large bucket has several blocks; every two of them meet in a
     group (bucket, low, high) of their own, on the sides 1 and 2.
     """
-    buckets = spots.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("class_id") % (1 << 40)).alias("s"), F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("n > 1")
-    buckets = buckets.groupBy("n", "s", "low", "high").agg(F.min("bucket").alias("bucket"))
-    members = spots.join(buckets.select("bucket", "n"), "bucket")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    buckets = spots.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("class_id") % (1 << 40)).alias("s"), F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.sum("size").alias("items")).where("n > 1")
+    buckets = buckets.groupBy("n", "s", "low", "high").agg(F.min("bucket").alias("bucket"), F.max("items").alias("items"))
+    members = spots.join(buckets.select("bucket", "n", "items"), "bucket")
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.least(F.col("n"), F.col("items") / BLOCK_ITEMS))).cast("int")
     members = members.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("class_id", "bucket"), F.col("blocks")).cast("int"))
     members = members.select("bucket", "class_id", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     low, high = F.least("own", "other"), F.greatest("own", "other")
