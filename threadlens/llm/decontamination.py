@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.common import words
+from threadlens.llm.common import unused_name, words
 from threadlens.session import cut_lineage
 
 
@@ -88,6 +88,7 @@ def without_contaminated(documents: DataFrame, benchmark: DataFrame, window: int
     """
     found = find_passages(documents, benchmark, window)
     long = F.exists("passages", lambda p: p["end"] - p["start"] >= min(min_words, window))
-    bad = found.where(long | ((F.col("n_hit") > 0) & (3 * F.col("n_hit") >= F.col("n_words")))).select(F.col("doc_id").alias("bad_id"), "text_key")
-    same = documents["doc_id"].eqNullSafe(F.col("bad_id")) & (F.xxhash64(documents["text"]) == bad["text_key"])
+    own_id, own_key = unused_name(documents, "_found_id"), unused_name(documents, "_found_key")
+    bad = found.where(long | ((F.col("n_hit") > 0) & (3 * F.col("n_hit") >= F.col("n_words")))).select(F.col("doc_id").alias(own_id), F.col("text_key").alias(own_key))
+    same = documents["doc_id"].eqNullSafe(F.col(own_id)) & (F.xxhash64(documents["text"]) == F.col(own_key))
     return documents.join(bad, same, "left_anti")

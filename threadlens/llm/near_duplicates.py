@@ -8,7 +8,7 @@
    one group of texts, in which the exact similarity decides; comparisons end
    once its members hang together, and each is linked to the first one it hangs together with.
    Buckets with the same members are compared once, and large buckets are
-   dealt out in pairs of blocks, so that a task holds two blocks at most.
+   dealt out in pairs of blocks, so that a task holds two blocks at most, by number and by length of texts.
 4. Links are followed to connected components.
 """
 
@@ -23,8 +23,9 @@ import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from threadlens.llm.common import hash64
+from threadlens.llm.common import hash64, unused_name
 from threadlens.operators.graph import connected_components
 from threadlens.operators.similarity import M1, comparison_groups, linked_in_group, mix
 from threadlens.session import cut_lineage
@@ -98,14 +99,16 @@ def _rows_and_groups(documents: DataFrame, shingle: int, percent: int) -> tuple[
     A row is known by its id and the hash of its text.  ``first`` is the
     group's first row (no_id, id, text_key): the one with the smallest id; rows without an id come last.
     """
+    if not isinstance(documents.schema["doc_id"].dataType, T.IntegralType):
+        raise TypeError("doc_id must be a whole number; number the documents first")
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     seen = cut_lineage(docs.mapInArrow(_sketch(shingle), "doc_id long, text_key long, n_shingles long, set_key binary, bands array<long>"))
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), "text_key")
-    classes = seen.where("set_key is not null").groupBy("set_key").agg(F.min(row).alias("first"), F.min("bands").alias("bands"))
+    classes = seen.where("set_key is not null").groupBy("set_key").agg(F.min(row).alias("first"), F.min("bands").alias("bands"), F.first("n_shingles").alias("size"))
     # The checkpoint fixes the numbers.
     classes = cut_lineage(classes.withColumn("class_id", F.monotonically_increasing_id()))
 
-    members = comparison_groups(classes.select("class_id", F.explode("bands").alias("bucket")))
+    members = comparison_groups(classes.select("class_id", F.explode("bands").alias("bucket"), "size"))
     members = members.join(classes.select("class_id", "first.id", "first.text_key"), "class_id")
     # One text for each class, also if its first row is repeated.
     texts = docs.select(F.coalesce("doc_id", F.lit(0)).alias("id"), "text_key", "text")
@@ -126,7 +129,7 @@ def find_groups(documents: DataFrame, shingle: int = 5, percent: int = 80) -> Da
 
     Returns one row per document: doc_id, n_shingles, component_id (smallest
     id in its group) and kept (its id is that one).  Documents without words
-    are alone.  Rows without an id get no component and are kept.  If an id
+    are alone.  Ids are whole numbers; others are refused.  Rows without an id get no component and are kept.  If an id
     repeats, each of its rows has the result of its own text.
     """
     seen, groups = _rows_and_groups(documents, shingle, percent)
@@ -145,11 +148,12 @@ def first_of_each_group(documents: DataFrame, shingle: int = 5, percent: int = 8
     is_first = F.col("first.no_id").eqNullSafe(F.col("doc_id").isNull()) & (F.col("first.id") == F.coalesce("doc_id", F.lit(0))) & (F.col("first.text_key") == F.col("text_key"))
     judged = seen.join(groups, "set_key", "left").select("doc_id", "text_key", (F.col("first").isNull() | is_first).alias("stays"))
     rows = judged.groupBy("doc_id", "text_key").agg(F.min("stays").alias("stays"), F.count(F.lit(1)).alias("n"))
+    own_id, own_key, own_stays = (unused_name(documents, name) for name in ("_row_id", "_row_key", "_stays"))
     # Only rows that don't simply stay are listed: those to drop, and those to keep once.
-    marked = cut_lineage(rows.where("not stays or n > 1").select(F.col("doc_id").alias("_row_id"), F.col("text_key").alias("_row_key"), "stays"))
-    same = documents["doc_id"].cast("long").eqNullSafe(F.col("_row_id")) & (F.xxhash64(documents["text"]) == F.col("_row_key"))
+    marked = cut_lineage(rows.where("not stays or n > 1").select(F.col("doc_id").alias(own_id), F.col("text_key").alias(own_key), F.col("stays").alias(own_stays)))
+    same = documents["doc_id"].cast("long").eqNullSafe(F.col(own_id)) & (F.xxhash64(documents["text"]) == F.col(own_key))
     single = documents.join(marked, same, "left_anti")
-    repeated = marked.where("stays")
+    repeated = marked.where(F.col(own_stays))
     if repeated.isEmpty():
         return single.select(*documents.columns)
     once = documents.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
