@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from threadlens.functions.dates import created_date, weekday, window_end, window_start
 from threadlens.functions.pages import parse_page
 from threadlens.operators import archive as arc
-from threadlens.operators import activity, audience, chains, engagement, flatten, forecast, graph, phrases, profiles, quality, sketches, texts, threads
+from threadlens.operators import activity, audience, chains, communities, engagement, flatten, forecast, graph, phrases, profiles, quality, sketches, texts, threads
 from threadlens.plans import erasure, extract, gold, open_silver, silver, state
 from threadlens.schemas import SILVER_POST
 from threadlens.session import new_run_dir, read_table
@@ -316,6 +316,11 @@ def tracked_phrase_mentions(spark: SparkSession, tables: str) -> DataFrame:
     return phrases.phrase_mentions(_archive(spark, tables), phrases.watch_list(_labelled(spark, tables)))
 
 
+def reply_communities(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
+    """Circles of accounts that mostly reply to each other, inside the groups that replies connect."""
+    return communities.reply_communities(_posts(spark, tables), brand)
+
+
 def reply_triangles(spark: SparkSession, tables: str) -> DataFrame:
     """How closely the accounts around each account talk with each other."""
     return graph.reply_triangles(_posts(spark, tables))
