@@ -151,15 +151,17 @@ def test_post_state_merge_is_idempotent_and_incremental(spark, scratch):
 
     posts = spark.read.parquet(os.path.join(data_dir(), "odd", "silver_tweet.parquet"))
     dates = sorted(r[0] for r in posts.select("process_date").distinct().collect())
-    table = None
+    table, whole = f"{scratch}/merged", f"{scratch}/whole"
+    files = lambda day: {f for f in spark.read.parquet(table).inputFiles() if f"process_date={day}/" in f}
     # A few dates one by one, an earlier one again, then the rest.
-    for n, merged in enumerate([[dates[0]], [dates[1]], [dates[2]], [dates[1]], dates[3:]]):
-        state.upsert_post_table(spark, posts.where(F.col("process_date").isin(merged)), table, f"{scratch}/v{n}")
-        table = f"{scratch}/v{n}"
-    by_date = spark.read.parquet(table)
-    assert by_date.count() == posts.select("id").distinct().count()
-    at_once = state.current_posts(state.merge_posts(None, posts))
-    assert Counter(map(tuple, state.current_posts(by_date).collect())) == Counter(map(tuple, at_once.collect()))
+    for merged in ([dates[0]], [dates[1]], [dates[2]], [dates[1]], dates[3:]):
+        before = files(dates[0]) if merged != [dates[0]] else None
+        state.merge_posts(posts.where(F.col("process_date").isin(merged)), table)
+        assert before is None or files(dates[0]) == before  # other dates keep their files
+    state.merge_posts(posts, whole)
+    by_date, at_once = (state.current_posts(spark.read.parquet(path)) for path in (table, whole))
+    assert by_date.count() == posts.select("id").where("id is not null").distinct().count()
+    assert Counter(map(tuple, by_date.collect())) == Counter(map(tuple, at_once.collect()))
 
 
 def test_profile_upsert_is_idempotent(spark, scratch):

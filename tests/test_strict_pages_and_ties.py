@@ -47,3 +47,13 @@ def test_landing_a_date_again_leaves_nothing_old(spark, scratch):
     land(("2024-05-01", "a.json", 1, "{}"), ("2024-05-01", "a.json", 2, "cut"))
     got = sorted((str(r.extract_date), r.file_name, r.line_no, r.line) for r in bronze.read_landed(spark, scratch + "/bronze").collect())
     assert got == [("2024-05-01", "a.json", 1, "{}"), ("2024-05-01", "a.json", 2, "cut"), ("2024-05-02", "c.json", 1, "{}")]
+
+
+def test_searches_group_only_posts_with_a_matching_copy(spark):
+    # Made-up copies: 1 matches at first but not at last, 2 at last, 3 never.
+    rows = [(1, "novaloom", 1), (1, "edited", 2), (2, "old", 1), (2, "novaloom!", 2), (3, "other", 1)]
+    df = spark.createDataFrame(rows, "id long, text string, archived_at long")
+    found = archive.keyword_search(df, "novaloom")
+    assert [tuple(r) for r in found.collect()] == [(2, "novaloom!", 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [id") < plan.index("Join LeftSemi")  # the semi-join lies below the grouping

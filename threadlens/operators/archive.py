@@ -31,16 +31,19 @@ def latest_copy(archive: DataFrame, key: str = "id", order: str = "archived_at")
 
 
 def latest_matching(archive: DataFrame, condition: Column, key: str = "id", order: str = "archived_at") -> DataFrame:
-    """``latest_copy`` where ``condition`` holds; of other copies only key and order are shuffled."""
-    others = [c for c in archive.columns if c != key]
-    row = F.struct(F.when(condition, F.struct(*others)).alias("r"))
-    latest = archive.groupBy(key).agg(F.max_by(row, F.col(order)).alias("_l"))
-    return latest.where(F.col("_l.r").isNotNull()).select(key, "_l.r.*")
+    """``latest_copy`` where ``condition`` holds for that copy.
+
+    If it does, the post has a matching copy.  So only the copies of posts with one
+    are gathered and grouped, however large the archive is.
+    """
+    hits = archive.where(condition).select(key).distinct()
+    return latest_copy(archive.join(hits, key, "left_semi"), key, order).where(condition)
 
 
-def keyword_search(archive: DataFrame, keyword: str) -> DataFrame:
-    """Latest copies of archived posts that mention ``keyword`` as a whole token."""
-    return latest_matching(archive, mentions("text", keyword))
+def keyword_search(archive: DataFrame, keyword: str, within: Column | None = None) -> DataFrame:
+    """Latest copies of archived posts that mention ``keyword`` as a whole token, and for which ``within`` holds."""
+    found = mentions("text", keyword)
+    return latest_matching(archive, found if within is None else within & found)
 
 
 def time_range_filter(posts: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.functions.dates import iso_instant, window_end, window_start
 from threadlens.operators.archive import PAGE_SIZE, SLICES_PER_RUN, assign_runs, chains_with_posts, keyword_search, number_pages, pack_pages
 
 RUN_KEYS = ["extract_date"]
@@ -39,7 +40,9 @@ def _token(chain: Sequence[F.Column], page_no: F.Column) -> F.Column:
 
 def search_runs(archive: DataFrame, keyword: str, run_dates: Sequence[dt.date]) -> DataFrame:
     """Latest copies of matching posts, one row per (post, run) whose window holds it."""
-    return assign_runs(keyword_search(archive, keyword), list(run_dates))
+    t = iso_instant("created_at")
+    in_reach = (t >= window_start(F.lit(min(run_dates)))) & (t < window_end(F.lit(max(run_dates))))
+    return assign_runs(keyword_search(archive, keyword, in_reach), list(run_dates))
 
 
 def extract_pages(

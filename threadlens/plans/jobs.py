@@ -362,13 +362,13 @@ def post_sample(spark: SparkSession, tables: str, fraction: float = 0.01, seed:
 
 
 def latest_post_state(spark: SparkSession, tables: str) -> DataFrame:
-    """The post table loaded with all run dates but the last, which is then merged in as a daily run does."""
+    """The post table: the history merged date by date, the last run date as a daily run does, and that again."""
     posts = _posts(spark, tables)
     root = new_run_dir(spark, "post-state")
-    last = posts.agg(F.max("process_date")).first()[0]
-    state.upsert_post_table(spark, posts.where(F.col("process_date") < F.lit(last)), None, f"{root}/v1")
-    state.upsert_post_table(spark, posts.where(F.col("process_date") == F.lit(last)), f"{root}/v1", f"{root}/v2")
-    return state.current_posts(spark.read.parquet(f"{root}/v2"))
+    last = F.lit(posts.agg(F.max("process_date")).first()[0])
+    for batch in (posts.where(F.col("process_date") < last), posts.where(F.col("process_date") == last), posts.where(F.col("process_date") == last)):
+        state.merge_posts(batch, root)
+    return state.current_posts(spark.read.parquet(root))
 
 
 # ---------------------------------------------------------------- authors

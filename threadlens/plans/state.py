@@ -1,8 +1,8 @@
 """Persistent state tables maintained by merging batches: posts and profiles.
 
-Both hold one row per key.  Merging a batch writes a new version of the table
-in the shared folder, so readers of the current version are never disturbed,
-and merging the same batch again changes nothing.
+Merging the same batch again changes nothing.  The post table is merged run date by
+run date and writes only these; a merge of profiles writes a new version of that table, so
+readers of the current version are never disturbed.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from threadlens.operators.profiles import upsert_profiles
 from threadlens.schemas import METRICS
+from threadlens.sources.lake import replace_partitions
 
 POST_TEXT = ["author_id", "conversation_id", "created_at", "in_reply_to_user_id", "text"]
 
@@ -25,45 +26,24 @@ def compact_by_date(posts: DataFrame) -> DataFrame:
     )
 
 
-def merge_posts(current: DataFrame | None, posts: DataFrame) -> DataFrame:
-    """The post state (None: empty) with silver rows of one or more run dates merged in.
+def merge_posts(posts: DataFrame, root: str) -> None:
+    """Merge silver rows into the post table at ``root``, each run date on its own.
 
-    One row per post: the values of its latest run date as ``latest``, and the
-    rows seen per date as ``copies``, which is why merging a date again counts
-    nothing twice.  A post is seen on a few dates only, so its row stays small.
+    The table keeps one row per post and run date, in a folder for each date.  Merging
+    a date writes that folder alone, whatever the size of the table, and merging it again replaces it.
     """
-    by_date = compact_by_date(posts)
-    latest = F.max(F.struct("process_date", *POST_TEXT, *METRICS)).alias("latest")
-    copies = F.map_from_entries(F.collect_list(F.struct("process_date", "n_copies"))).alias("copies")
-    new = by_date.groupBy("id").agg(latest, copies)
-    if current is None:
-        return new
-    old = current.select("id", F.col("latest").alias("_latest"), F.col("copies").alias("_copies"))
-    newer = F.col("_latest").isNull() | (F.col("latest.process_date") >= F.col("_latest.process_date"))
-    kept = F.map_filter("_copies", lambda day, n: ~F.map_contains_key("copies", day))
-    return new.join(old, "id", "full").select(
-        "id",
-        F.when(newer, F.col("latest")).otherwise(F.col("_latest")).alias("latest"),
-        F.when(F.col("_copies").isNull(), F.col("copies")).when(F.col("copies").isNull(), F.col("_copies")).otherwise(F.map_concat(kept, "copies")).alias("copies"),
-    )
-
-
-def upsert_post_table(spark: SparkSession, posts: DataFrame, current_path: str | None, out_path: str) -> None:
-    """Merge silver rows into the post table at ``current_path`` (None: empty), as a new version at ``out_path``."""
-    current = spark.read.parquet(current_path) if current_path else None
-    merge_posts(current, posts).write.parquet(out_path)
+    replace_partitions(compact_by_date(posts), root, "process_date")
 
 
 def current_posts(state: DataFrame) -> DataFrame:
-    """Current row per post: values of its latest date, first/last seen, copies."""
-    days = F.map_keys("copies")
-    return state.select(
-        "id",
-        *[F.col(f"latest.{c}").alias(c) for c in ["author_id", "conversation_id", "created_at", "in_reply_to_user_id", *METRICS, "text"]],
-        F.array_min(days).alias("first_seen"),
-        F.array_max(days).alias("last_seen"),
-        F.aggregate(F.map_values("copies"), F.lit(0).cast("long"), lambda total, n: total + n).alias("n_copies"),
-    )
+    """Current row per post: values of its latest date, first/last seen, copies.
+
+    A post is seen on a few dates only, so few rows meet for each.
+    """
+    latest = F.max(F.struct("process_date", *POST_TEXT, *METRICS)).alias("latest")
+    posts = state.groupBy("id").agg(latest, F.min("process_date").alias("first_seen"), F.sum("n_copies").alias("n_copies"))
+    values = [F.col(f"latest.{c}").alias(c) for c in ["author_id", "conversation_id", "created_at", "in_reply_to_user_id", *METRICS, "text"]]
+    return posts.select("id", *values, "first_seen", F.col("latest.process_date").alias("last_seen"), "n_copies")
 
 
 def upsert_profile_table(spark: SparkSession, observations: DataFrame, current_path: str | None, out_path: str) -> None:
