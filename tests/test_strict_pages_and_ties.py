@@ -57,3 +57,18 @@ def test_searches_group_only_posts_with_a_matching_copy(spark):
     assert [tuple(r) for r in found.collect()] == [(2, "novaloom!", 2)]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate [id") < plan.index("Join LeftSemi")  # the semi-join lies below the grouping
+
+
+def test_slices_are_fetched_side_by_side_and_odd_pages_fail_alone(spark):
+    from threadlens.sources.paged import fetch_searches
+
+    def service(name):
+        from pyspark import TaskContext
+
+        # Made-up pages: slice 0 has a text where an object belongs, the others name the task that fetched them.
+        return lambda cursor: '{"meta": "x"}' if name == "0" else f'{{"task": {TaskContext.get().partitionId()}}}'
+
+    slices = spark.range(0, 16, 1, 1).selectExpr("string(id) AS file_name", "date'2024-05-01' AS extract_date")
+    pages = fetch_searches(slices, service).collect()
+    assert {r["file_name"]: r["status"] for r in pages} == {"0": "corrupt"} | {str(i): "ok" for i in range(1, 16)}
+    assert len({r["line"] for r in pages if r["line"]}) > 4

@@ -22,6 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.session import spread
 from threadlens.sources.bronze import land_lines
 
 OK = "ok"
@@ -35,7 +36,10 @@ def _next_cursor(page: str) -> str | None:
     parsed = json.loads(page)
     if not isinstance(parsed, dict):
         raise ValueError("not a JSON object")
-    return (parsed.get("meta") or {}).get("next_token") or None
+    meta = parsed.get("meta") or {}
+    if not isinstance(meta, dict):
+        raise ValueError("meta is not a JSON object")
+    return meta.get("next_token") or None
 
 
 def _pages(fetch: Fetch) -> Iterator[tuple[str | None, str]]:
@@ -64,6 +68,7 @@ def _pages(fetch: Fetch) -> Iterator[tuple[str | None, str]]:
 def fetch_searches(slices: DataFrame, service: Callable[[str], Fetch]) -> DataFrame:
     """All pages of the slices (``file_name``, ``extract_date``), each slice fetched by one task.
 
+    Slices are dealt over the session's shuffle partitions first, so they are fetched side by side.
     ``fetch`` raises LookupError for a cursor that the service does not know.
     Other errors end the task, which Spark tries again.  Write the result
     before using it twice, or the service is asked twice.
@@ -75,7 +80,7 @@ def fetch_searches(slices: DataFrame, service: Callable[[str], Fetch]) -> DataFr
                 for seq, (page, status) in enumerate(_pages(service(name)), 1):
                     yield pd.DataFrame({"file_name": [name], "extract_date": [day], "page_seq": [seq], "line": [page], "status": [status]})
 
-    return slices.select("file_name", "extract_date").mapInPandas(fetch_all, FETCHED)
+    return spread(slices.select("file_name", "extract_date")).mapInPandas(fetch_all, FETCHED)
 
 
 def land_searches(fetched: DataFrame, root: str) -> DataFrame:
