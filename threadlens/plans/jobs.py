@@ -767,8 +767,11 @@ def archive_dedup_stream(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{root}/posts").select(*archive_stream.DEDUP_COLUMNS)
 
 
-def unanswered_replies(spark: SparkSession, tables: str, brand: str = BRAND, landings: int = 3) -> DataFrame:
-    """Replies to the brand left unanswered for 24 hours, reported while the archive arrives in a few landings."""
+def unanswered_replies(spark: SparkSession, tables: str, brand: str = BRAND, landings: int = 3, partitions: int = 16) -> DataFrame:
+    """Replies to the brand left unanswered for 24 hours, reported while the archive arrives in a few landings.
+
+    Only replies to one account wait in the state, so few ``partitions`` hold them.
+    """
     archive = _archive(spark, tables)
     columns = ["id", "author_id", "conversation_id", "in_reply_to_user_id", "created_at", "archived_at"]
     root = new_run_dir(spark, "unanswered")
@@ -781,7 +784,7 @@ def unanswered_replies(spark: SparkSession, tables: str, brand: str = BRAND, lan
             spark, f"{root}/landing", archive.schema, f"{root}/posts", f"{root}/_posts", columns=columns, clock_root=f"{root}/clock"
         ).awaitTermination()
         alerts.start_unanswered_alerts(
-            spark, f"{root}/posts", f"{root}/clock", archive.select(*columns).schema, int(brand), f"{root}/alerts", f"{root}/_alerts"
+            spark, f"{root}/posts", f"{root}/clock", archive.select(*columns).schema, int(brand), f"{root}/alerts", f"{root}/_alerts", partitions
         ).awaitTermination()
     return spark.read.schema(alerts.ALERTS).parquet(f"{root}/alerts") if until else spark.createDataFrame([], alerts.ALERTS)
 

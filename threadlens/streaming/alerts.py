@@ -20,6 +20,7 @@ from threadlens.functions.dates import iso_instant
 from threadlens.session import SESSION_SETTINGS
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+SHARES_OF_STATE = "spark.sql.shuffle.partitions"
 PATIENCE_HOURS = 24
 # One conversation is dealt over so many keys, so that a viral one is no task of its own; the brand's posts go to all of them.
 SHARES = 8
@@ -70,13 +71,15 @@ class Waiting(StatefulProcessor):
 
 
 def start_unanswered_alerts(
-    spark: SparkSession, first_arrivals: str, clock: str, schema: T.StructType, brand: int, out_path: str, checkpoint: str
+    spark: SparkSession, first_arrivals: str, clock: str, schema: T.StructType, brand: int, out_path: str, checkpoint: str, partitions: int | None = None
 ) -> StreamingQuery:
     """Append a row to ``out_path`` for every reply to ``brand`` that is still unanswered when it is due.
 
     ``first_arrivals`` and ``clock`` are what ``start_archive_dedup`` writes: each post once, and how far the archive has come.
     A reply is due 24 hours after it was written, or on arrival if that is later.  An
     answer is a later post of the brand in the same conversation that arrives in time.
+    ``partitions`` is the number of parts that the state is kept in from the first start on (None: the session's
+    shuffle partitions); each costs a Python worker in every batch.
     """
     posts = spark.readStream.schema(schema).parquet(first_arrivals)
     author = F.col("author_id")
@@ -96,15 +99,18 @@ def start_unanswered_alerts(
     alerts = waiting.transformWithState(Waiting(), ALERTS, "append", "eventTime")
     writer = alerts.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint).trigger(availableNow=True)
     # Timers need the RocksDB state store.  A query keeps the settings it started with, so others are not affected.
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, SESSION_SETTINGS[STATE_STORE])
+    wanted = {STATE_STORE: SESSION_SETTINGS[STATE_STORE]} | ({SHARES_OF_STATE: str(partitions)} if partitions else {})
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
     try:
         return writer.start()
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
