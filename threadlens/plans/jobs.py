@@ -23,7 +23,7 @@ from threadlens.functions.dates import created_date, weekday, window_end, window
 from threadlens.functions.pages import parse_page
 from threadlens.operators import archive as arc
 from threadlens.operators import activity, audience, chains, communities, engagement, flatten, forecast, graph, phrases, profiles, quality, sketches, texts, threads
-from threadlens.plans import erasure, extract, gold, open_silver, silver, state
+from threadlens.plans import erasure, extract, gold, open_silver, repair, silver, state
 from threadlens.schemas import SILVER_POST
 from threadlens.session import new_run_dir, read_table
 from threadlens.sources import bronze, lake
@@ -494,6 +494,21 @@ def scheduled_daily_run(spark: SparkSession, tables: str, keyword: str = KEYWORD
     return _extract_and_transform(spark, tables, keyword, [_d(run_date)])
 
 
+def repair_damaged_runs(spark: SparkSession, tables: str, keyword: str = KEYWORD) -> DataFrame:
+    """Landed run dates with cut or broken files searched again; silver posts of all dates, marked where repaired."""
+    lines = _lines(spark, tables)
+    root = new_run_dir(spark, "repair")
+    lake.replace_partitions(lines, f"{root}/pages", "extract_date")
+    dates = sorted(r[0] for r in lines.select("extract_date").distinct().collect())
+    silver.transform(lines, dates, f"{root}/silver", f"{root}/silver/quarantine")
+    damaged = repair.repair_damaged_runs(
+        spark, f"{root}/pages", f"{root}/silver", _archive(spark, tables), _authors(spark, tables), keyword, f"{root}/work"
+    )
+    repaired = [r[0] for r in damaged.select("extract_date").distinct().collect()]
+    posts = lake.read_table(spark, f"{root}/silver/tweet", SILVER_POST)
+    return posts.withColumn("repaired", F.col("process_date").isin(repaired))
+
+
 # ---------------------------------------------------------------- bronze pages
 
 
