@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Stands for the text as a whole in the model; no text has such a word.
-PRIOR = ""
+# Words that stand for a text as a whole and carry the priors; no text has them.
+# Every post has one of them, so there are several: none gathers all posts.
+PRIORS = [f"#{i}" for i in range(64)]
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,8 @@ def fit(examples: DataFrame, label: str, labels: list[str] | None = None) -> Lab
     totals = counts.agg(F.count(F.lit(1)), *[F.coalesce(F.sum(f"_{i}"), F.lit(0)) for i in range(len(names))]).first()
     logs = [F.log((F.col(f"_{i}") + 1) / F.lit(float(totals[i + 1] + totals[0]))) for i in range(len(names))]
     n = sum(sizes.values())
-    priors = examples.sparkSession.createDataFrame([(PRIOR, [math.log(sizes[x] / n) for x in names])], "word string, logs array<double>")
+    prior = [math.log(sizes[x] / n) for x in names]
+    priors = examples.sparkSession.createDataFrame([(word, prior) for word in PRIORS], "word string, logs array<double>")
     return LabelModel(names, counts.select("word", F.array(*logs).alias("logs")).unionByName(priors))
 
 
@@ -60,7 +62,8 @@ def classify(posts: DataFrame, model: LabelModel, keys: list[str]) -> DataFrame:
     Words that no example has are ignored.  Scores within 1e-9 tie, and the
     alphabetically first label wins.
     """
-    words = posts.select(*keys, F.explode(F.array_append(F.coalesce(text_words("text"), F.array().cast("array<string>")), F.lit(PRIOR))).alias("word"))
+    whole = F.concat(F.lit("#"), F.pmod(F.xxhash64(*keys), F.lit(len(PRIORS))).cast("string"))
+    words = posts.select(*keys, F.explode(F.array_append(F.coalesce(text_words("text"), F.array().cast("array<string>")), whole)).alias("word"))
     scored = words.join(model.words, "word")
     n = len(model.labels)
     sums = scored.groupBy(*keys).agg(*[F.sum(F.col("logs")[i]).alias(f"_{i}") for i in range(n)])

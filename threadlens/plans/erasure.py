@@ -1,18 +1,17 @@
 """Erasing one account on request: its posts and profiles leave bronze, silver and gold.
 
-Other accounts' replies to it stay.  New tables are written beside the old
-ones, which remain for the caller to retire once the new ones are in use.
+Other accounts' replies to it stay.  Run dates without the account keep their files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.pages import page_is_valid, parse_page
 from threadlens.plans.gold import build_gold
-from threadlens.sources.bronze import land_lines
-from threadlens.sources.lake import replace_partitions
+from threadlens.sources.bronze import land_lines, read_landed
+from threadlens.sources.lake import read_table, replace_partitions
 
 
 def _without(elements: Column, member: str, account: str) -> Column:
@@ -57,24 +56,38 @@ def erase_from_pages(lines: DataFrame, account: str) -> DataFrame:
     )
 
 
-def erase_account(lines: DataFrame, posts: DataFrame, users: DataFrame, account: str, brand: str, root: str) -> DataFrame:
-    """Write bronze, silver and gold without the account under ``root``; returns what was removed.
+def _counts(rows: DataFrame, dataset: str, date: str, erased: Column, left: Column) -> DataFrame:
+    return rows.groupBy(F.lit(dataset).alias("dataset"), F.col(date).alias("run_date")).agg(erased.alias("n_erased"), left.alias("n_left"))
 
-    One row per dataset (pages, posts, authors) and run date, those with
-    nothing to erase included.
+
+def erase_account(spark: SparkSession, bronze_root: str, silver_root: str, gold_path: str, account: str, brand: str, work: str) -> DataFrame:
+    """Erase the account from landed pages and silver, then recompute gold; returns what was removed.
+
+    Only run dates that hold the account are written.  Their remaining rows
+    go to ``work``, a new folder, before they replace the old ones: a job
+    that stops halfway loses nothing and can be run again.  One row per
+    dataset (pages, posts, authors) and run date, those with nothing to erase included.
     """
-    pages = erase_from_pages(lines.select("extract_date", "file_name", "line_no", "line"), account)
-    land_lines(pages.where(F.col("line").isNotNull()).drop("n_erased"), f"{root}/bronze")
-    report = pages.groupBy(F.lit("pages").alias("dataset"), F.col("extract_date").alias("run_date")).agg(
-        F.sum("n_erased").alias("n_erased"), F.count("line").alias("n_left")
-    )
-    for dataset, table, rows, owner in (("posts", "tweet", posts, "author_id"), ("authors", "user", users, "id")):
+    pages = erase_from_pages(read_landed(spark, bronze_root), account)
+    report = _counts(pages, "pages", "extract_date", F.sum("n_erased"), F.count("line"))
+    silver = {"posts": ("tweet", "author_id"), "authors": ("user", "id")}
+    for dataset, (table, owner) in silver.items():
         own = F.col(owner).eqNullSafe(F.lit(account))
-        dates = [r[0] for r in rows.select("process_date").distinct().collect()]
-        replace_partitions(rows.where(~own), f"{root}/silver/{table}", "process_date", dates)
-        counts = rows.groupBy(F.lit(dataset).alias("dataset"), F.col("process_date").alias("run_date")).agg(
-            F.count_if(own).alias("n_erased"), F.count_if(~own).alias("n_left")
-        )
-        report = report.unionByName(counts)
-    build_gold(posts.sparkSession.read.parquet(f"{root}/silver/tweet"), brand, f"{root}/gold")
+        report = report.unionByName(_counts(read_table(spark, f"{silver_root}/{table}"), dataset, "process_date", F.count_if(own), F.count_if(~own)))
+    report.write.parquet(f"{work}/report")
+    report = spark.read.parquet(f"{work}/report")
+    touched: dict[str, list] = {}
+    for dataset, date in report.where(F.col("n_erased") > 0).select("dataset", "run_date").collect():
+        touched.setdefault(dataset, []).append(date)
+
+    if dates := touched.get("pages"):
+        left = pages.where(F.col("extract_date").isin(dates) & F.col("line").isNotNull()).drop("n_erased")
+        left.write.parquet(f"{work}/pages")
+        land_lines(spark.read.parquet(f"{work}/pages"), bronze_root, spark.createDataFrame([(d,) for d in dates], "extract_date date"))
+    for dataset, (table, owner) in silver.items():
+        if dates := touched.get(dataset):
+            rows = read_table(spark, f"{silver_root}/{table}").where(F.col("process_date").isin(dates))
+            rows.where(~F.col(owner).eqNullSafe(F.lit(account))).write.parquet(f"{work}/{table}")
+            replace_partitions(spark.read.parquet(f"{work}/{table}"), f"{silver_root}/{table}", "process_date", dates)
+    build_gold(read_table(spark, f"{silver_root}/tweet"), brand, gold_path)
     return report

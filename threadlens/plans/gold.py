@@ -51,10 +51,8 @@ def affected_days(all_posts: DataFrame, new_posts: DataFrame, brand: str) -> Dat
         .select("conversation_id")
         .distinct()
     )
-    # Reduced to (conversation, day) pairs first: a viral conversation is one
-    # row per day before it meets the touched conversations.
-    pairs = all_posts.select("conversation_id", created_date("created_at").alias(DAY)).distinct()
-    conv_days = pairs.join(touched, "conversation_id", "left_semi").select(DAY)
+    # Only rows of touched conversations are kept, before any grouping.
+    conv_days = all_posts.join(touched, "conversation_id", "left_semi").select(created_date("created_at").alias(DAY))
     return new_days.unionByName(conv_days).distinct()
 
 

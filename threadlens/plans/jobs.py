@@ -635,8 +635,11 @@ def silver_all_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
 def account_erasure(spark: SparkSession, tables: str, account: str = "50007919", brand: str = BRAND) -> DataFrame:
     """One account erased from bronze and silver, gold recomputed; rows removed and left per run date."""
-    lines, posts, users = _lines(spark, tables), _posts(spark, tables), _users(spark, tables)
-    return erasure.erase_account(lines, posts, users, account, brand, new_run_dir(spark, "erased"))
+    root = new_run_dir(spark, "erasure")
+    bronze.land_lines(_lines(spark, tables), f"{root}/bronze")
+    lake.replace_partitions(_posts(spark, tables), f"{root}/silver/tweet", "process_date")
+    lake.replace_partitions(_users(spark, tables), f"{root}/silver/user", "process_date")
+    return erasure.erase_account(spark, f"{root}/bronze", f"{root}/silver", f"{root}/gold", account, brand, f"{root}/work")
 
 
 def bronze_to_gold(spark: SparkSession, tables: str, brand: str = BRAND) -> DataFrame:
