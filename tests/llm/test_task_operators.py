@@ -150,6 +150,32 @@ def test_standard_license_wording_is_accepted_and_altered_texts_are_not():
     assert found(GPL.replace("modify it", "sell it")) == found(cc.format("Sampling Plus 1.0")) == set()
 
 
+ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If you use this software in a product, an acknowledgment in the product documentation would be appreciated but is not required.
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.
+3. This notice may not be removed or altered from any source distribution."""
+MPL = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
+CC0 = "To the extent possible under law, Example Ltd has waived all copyright and related or neighboring rights to this work."
+
+
+def test_short_permissive_licenses_and_notices():
+    scanner = licenses.Scanner(licenses.PHRASES, licenses.TEMPLATES)
+    found = lambda text: scanner.scan("Some text. " + text + " More text.")[2]
+    assert found(ISC) == found(ISC.replace("and/or", "and").replace("THE AUTHOR", "EXAMPLE LTD")) == {"isc-text"}
+    assert found(ZLIB) == found(ZLIB.replace("1. ", "").replace("2. ", "").replace("3. ", "")) == {"zlib-text"}
+    assert found(MPL) == found(MPL.replace("https", "http")) == {"mpl-2.0"}
+    assert found(CC0) == found("Licensed under the Creative Commons Zero v1.0 Universal license.") == {"cc0"}
+    # Deliberately altered for the test: a purpose less, a restriction less, another version, rights kept.
+    assert found(ISC.replace("any purpose", "any personal purpose")) == found(ZLIB[: ZLIB.index("3. This")]) == set()
+    assert found(MPL.replace("2.0", "1.1")) == found(CC0.replace("all copyright", "some copyright")) == set()
+
+
 def test_packed_pieces_rebuild_every_document(spark):
     rng = random.Random(5)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

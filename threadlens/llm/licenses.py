@@ -59,6 +59,31 @@ TEMPLATES = {
         " liability or tort including negligence or otherwise arising in any way out of the use of this software even if advised of the"
         " possibility of such damage"
     ],
+    "isc-text": [
+        "permission to use copy modify and [[or]] distribute this software for any purpose with or without fee is hereby granted"
+        " provided that the above copyright notice and this permission notice appear in all copies"
+        " the software is provided as is and {{10}} disclaims all warranties with regard to this software including all implied warranties"
+        " of merchantability and fitness in no event shall {{10}} be liable for any special direct indirect or consequential damages"
+        " or any damages whatsoever resulting from loss of use data or profits whether in an action of contract negligence or other"
+        " tortious action arising out of or in connection with the use or performance of this software"
+    ],
+    "zlib-text": [
+        "this software is provided as is without any express or implied warranty in no event will {{10}} be held liable for any damages"
+        " arising from the use of this software permission is granted to anyone to use this software for any purpose including commercial"
+        " applications and to alter it and redistribute it freely subject to the following restrictions"
+        " [[1]] the origin of this software must not be misrepresented you must not claim that you wrote the original software if you use"
+        " this software in a product an [[acknowledgment|acknowledgement]] in the product documentation would be appreciated but is not required"
+        " [[2]] altered source versions must be plainly marked as such and must not be misrepresented as being the original software"
+        " [[3]] this notice may not be removed or altered from any source distribution"
+    ],
+    "mpl-2.0": [
+        "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not distributed with this"
+        " file you can obtain one at [[http|https]] [[www]] mozilla org mpl 2 0"
+    ],
+    "cc0": [
+        "to the extent possible under law {{20}} [[has|have]] waived all copyright and related or neighboring rights to",
+        "licensed under [[a|the]] [[cc0|creative commons zero]] [[v1|1]] 0 universal",
+    ],
 }
 ANY = None
 
