@@ -39,25 +39,26 @@ def test_dates_without_the_account_keep_their_files(spark, scratch):
     other, later = DAY + dt.timedelta(1), DAY + dt.timedelta(2)
     page = '{"data":[{"id":"%s","author_id":"%s","created_at":"2024-05-01T10:00:00Z"}],"includes":{"users":[{"id":"%s"}]}}'
     lines = _lines(spark, [page % (1, 9, 9), page % (2, 8, 8)]).unionByName(_lines(spark, [page % (3, 8, 8)], other))
-    lines = lines.unionByName(_lines(spark, ['{"cut":"9"'], later))
+    lines = lines.unionByName(_lines(spark, ['{"cut":"9"', "{cut"], later))
     land_lines(lines, f"{scratch}/bronze")
     silver.transform(lines, [DAY, other, later], f"{scratch}/silver", f"{scratch}/quarantine")
     files = lambda day: {os.path.join(d, f) for d, _, names in os.walk(scratch) for f in names if f"={day}" in d and "/quarantine" not in d and "/work" not in d}
     before = {day: files(day) for day in (DAY, other)}
 
     def erase(work):
-        got = erasure.erase_account(spark, f"{scratch}/bronze", f"{scratch}/silver", f"{scratch}/gold", "9", "8", f"{scratch}/{work}")
+        got = erasure.erase_account(spark, f"{scratch}/bronze", f"{scratch}/silver", f"{scratch}/gold", "9", "8", f"{scratch}/{work}", f"{scratch}/quarantine")
         return {(r["dataset"], r["run_date"]): (r["n_erased"], r["n_left"]) for r in got.collect()}
 
     assert erase("work1") == {
-        ("pages", DAY): (2, 2), ("pages", other): (0, 1), ("pages", later): (1, 0),
+        ("pages", DAY): (2, 2), ("pages", other): (0, 1), ("pages", later): (1, 1),
         ("posts", DAY): (1, 1), ("posts", other): (0, 1), ("authors", DAY): (1, 1), ("authors", other): (0, 1),
     }
     assert files(other) == before[other] and not files(DAY) & before[DAY]
     landed = [(r["extract_date"], r["line"]) for r in read_landed(spark, f"{scratch}/bronze").collect()]
-    assert len(landed) == 3 and not any('"9"' in line for _, line in landed)
+    assert len(landed) == 4 and not any('"9"' in line for _, line in landed)
     assert sorted(r["id"] for r in spark.read.parquet(f"{scratch}/silver/tweet").collect()) == ["2", "3"]
     assert [r["n_tweets"] for r in spark.read.json(f"{scratch}/gold").collect()] == [2]
+    assert [r["line"] for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == ["{cut"]
     after = files(DAY)
     assert all(erased == 0 for erased, _ in erase("work2").values()) and files(DAY) == after
 

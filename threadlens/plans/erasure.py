@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from threadlens.functions.pages import page_is_valid, parse_page
 from threadlens.plans.gold import build_gold
 from threadlens.sources.bronze import land_lines, read_landed
-from threadlens.sources.lake import read_table, replace_partitions
+from threadlens.sources.lake import existing_partitions, read_table, replace_partitions
 
 
 def _without(elements: Column, member: str, account: str) -> Column:
@@ -60,13 +60,22 @@ def _counts(rows: DataFrame, dataset: str, date: str, erased: Column, left: Colu
     return rows.groupBy(F.lit(dataset).alias("dataset"), F.col(date).alias("run_date")).agg(erased.alias("n_erased"), left.alias("n_left"))
 
 
-def erase_account(spark: SparkSession, bronze_root: str, silver_root: str, gold_path: str, account: str, brand: str, work: str) -> DataFrame:
+def _drop_rows(spark: SparkSession, root: str, gone: Column, dates: list, work: str) -> None:
+    """Replace the run dates of a silver table by their rows for which ``gone`` doesn't hold, written to ``work`` first."""
+    read_table(spark, root).where(F.col("process_date").isin(dates) & ~gone).write.parquet(work)
+    replace_partitions(spark.read.parquet(work), root, "process_date", dates)
+
+
+def erase_account(
+    spark: SparkSession, bronze_root: str, silver_root: str, gold_path: str, account: str, brand: str, work: str, quarantine_root: str | None = None
+) -> DataFrame:
     """Erase the account from landed pages and silver, then recompute gold; returns what was removed.
 
     Only run dates that hold the account are written.  Their remaining rows
     go to ``work``, a new folder, before they replace the old ones: a job
     that stops halfway loses nothing and can be run again.  One row per
     dataset (pages, posts, authors) and run date, those with nothing to erase included.
+    Quarantined lines that name the account go too, if their table is given.
     """
     pages = erase_from_pages(read_landed(spark, bronze_root), account)
     report = _counts(pages, "pages", "extract_date", F.sum("n_erased"), F.count("line"))
@@ -86,8 +95,11 @@ def erase_account(spark: SparkSession, bronze_root: str, silver_root: str, gold_
         land_lines(spark.read.parquet(f"{work}/pages"), bronze_root, spark.createDataFrame([(d,) for d in dates], "extract_date date"))
     for dataset, (table, owner) in silver.items():
         if dates := touched.get(dataset):
-            rows = read_table(spark, f"{silver_root}/{table}").where(F.col("process_date").isin(dates))
-            rows.where(~F.col(owner).eqNullSafe(F.lit(account))).write.parquet(f"{work}/{table}")
-            replace_partitions(spark.read.parquet(f"{work}/{table}"), f"{silver_root}/{table}", "process_date", dates)
+            _drop_rows(spark, f"{silver_root}/{table}", F.col(owner).eqNullSafe(F.lit(account)), dates, f"{work}/{table}")
+    if quarantine_root and existing_partitions(spark, quarantine_root, "process_date"):
+        named = F.coalesce(F.col("line").contains(f'"{account}"'), F.lit(False))
+        dates = [r[0] for r in read_table(spark, quarantine_root).where(named).select("process_date").distinct().collect()]
+        if dates:
+            _drop_rows(spark, quarantine_root, named, dates, f"{work}/quarantine")
     build_gold(read_table(spark, f"{silver_root}/tweet"), brand, gold_path)
     return report
