@@ -72,4 +72,17 @@ def test_forecast_beats_flat_mean_on_held_out_week(spark):
     mean = train.agg(F.avg("n_posts")).first()[0]
     err = sum(abs(pred[d] - v) for d, v in held.items())
     flat = sum(abs(mean - v) for v in held.values())
-    assert err <= flat * 1.1
+    assert err < flat
+
+
+def test_forecast_follows_the_week_and_ignores_a_viral_day(spark):
+    # Invented: quiet weekends for half a year, and one day with fifty times the posts.
+    start = dt.date(2024, 1, 1)
+    usual = lambda day: 40 if day.weekday() >= 5 else 100
+    days = [start + dt.timedelta(days=i) for i in range(7 * 26)]
+    rows = [(day, 5000 if i == 100 else usual(day)) for i, day in enumerate(days)]
+    got = forecast.fit_and_forecast(spark.createDataFrame(rows, "created_date date, n_posts long"), 7).collect()
+    assert [r["forecast_date"] for r in sorted(got)] == [days[-1] + dt.timedelta(days=i) for i in range(1, 8)]
+    for r in got:
+        assert abs(r["n_posts_forecast"] - usual(r["forecast_date"])) < 0.12 * usual(r["forecast_date"])
+        assert r["lower"] <= r["n_posts_forecast"] <= r["upper"] < 150

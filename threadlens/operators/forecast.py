@@ -10,6 +10,8 @@ from threadlens.functions.text import mentions
 from threadlens.session import cut_lineage
 
 DAY = "created_date"
+# A weekday's ratio is drawn towards 1 as if this many ordinary weeks had been seen too.
+ORDINARY_WEEKS = 2
 
 
 def daily_mentions(posts: DataFrame, keyword: str) -> DataFrame:
@@ -24,7 +26,7 @@ def fit_and_forecast(series: DataFrame, horizon: int = 7) -> DataFrame:
     Mention counts are bursty (a viral day can triple the volume), so the
     model is robust rather than least-squares: the level is the median of
     all observed days and each weekday gets the median ratio of
-    its days to that level.  The band spans the 10th to 90th percentile of
+    its days to that level, drawn towards 1 while few weeks are known.  The band spans the 10th to 90th percentile of
     the observed ratio of actual to fitted values.  All statistics are Spark
     aggregates over the daily series; only a few numbers reach the driver.
     Returns forecast_date, weekday, n_posts_forecast, lower and upper.
@@ -36,7 +38,9 @@ def fit_and_forecast(series: DataFrame, horizon: int = 7) -> DataFrame:
     history = s.withColumn("weekday", weekday(DAY))
     level = history.agg(F.percentile_approx("y", 0.5, 10000).alias("m")).first()["m"] or 0.0
     ratio = F.col("y") / F.lit(level if level > 0 else 1.0)
-    profile = history.groupBy("weekday").agg(F.percentile_approx(ratio, 0.5, 10000).alias("f"))
+    weeks = F.count(F.lit(1))
+    usual = (F.percentile_approx(ratio, 0.5, 10000) * weeks + ORDINARY_WEEKS) / (weeks + ORDINARY_WEEKS)
+    profile = history.groupBy("weekday").agg(usual.alias("f"))
     fitted = history.join(profile, "weekday").select((F.col("y") / F.greatest(F.col("f") * F.lit(level), F.lit(1e-9))).alias("r"))
     q = fitted.agg(F.percentile_approx("r", [0.1, 0.9], 10000).alias("q")).first()["q"] or [1.0, 1.0]
     days = s.sparkSession.range(1, horizon + 1).select(F.date_add(F.lit(last), F.col("id").cast("int")).alias("forecast_date"))
