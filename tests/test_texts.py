@@ -6,7 +6,7 @@ import os
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from threadlens.operators import forecast, texts
+from threadlens.operators import forecast, similarity, texts
 
 SCHEMA = "id string, author_id string, text string, created_at string, process_date date"
 D = dt.date(2024, 5, 1)
@@ -86,3 +86,9 @@ def test_forecast_follows_the_week_and_ignores_a_viral_day(spark):
     for r in got:
         assert abs(r["n_posts_forecast"] - usual(r["forecast_date"])) < 0.12 * usual(r["forecast_date"])
         assert r["lower"] <= r["n_posts_forecast"] <= r["upper"] < 150
+
+
+def test_sets_of_shingles_are_not_broadcast(spark, capsys):
+    sets = spark.createDataFrame([(i, [i, i + 1]) for i in range(9)], "class_id long, items array<long>")
+    similarity.linked_sets(similarity.with_bands(sets, 4, 1).localCheckpoint(), 50.0).explain()
+    assert "SortMergeJoin [class_id" in capsys.readouterr().out
