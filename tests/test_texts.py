@@ -6,7 +6,7 @@ import os
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from threadlens.operators import forecast, similarity, texts
+from threadlens.operators import forecast, phrases, similarity, texts
 
 SCHEMA = "id string, author_id string, text string, created_at string, process_date date"
 D = dt.date(2024, 5, 1)
@@ -92,3 +92,9 @@ def test_sets_of_shingles_are_not_broadcast(spark, capsys):
     sets = spark.createDataFrame([(i, [i, i + 1]) for i in range(9)], "class_id long, items array<long>")
     similarity.linked_sets(similarity.with_bands(sets, 4, 1).localCheckpoint(), 50.0).explain()
     assert "SortMergeJoin [class_id" in capsys.readouterr().out
+
+
+def test_texts_are_split_once_for_all_their_phrases(spark, capsys):
+    phrases.trending_phrases(_df(spark, [("1", "made up words")])).explain()
+    runs = [x for x in capsys.readouterr().out.splitlines() if "Generate explode" in x]
+    assert runs and not any("split(" in x for x in runs)

@@ -53,7 +53,9 @@ def trending_phrases(posts: DataFrame, days: int = 7, least: int = 3, k: int = 1
     """
     day = created_date("created_at")
     once = posts.groupBy("id").agg(F.max(F.struct("process_date", "text")).alias("p"), F.min(day).alias("day")).where("day is not null")
-    pairs = once.select("day", F.explode(word_runs(words("p.text"), 2)).alias("phrase")).groupBy("day", "phrase").agg(F.count(F.lit(1)).alias("a"))
+    # Words get a column of their own: inside the runs a text would be split again for each of its words.
+    split = once.select("day", words("p.text").alias("words"))
+    pairs = split.select("day", F.explode(word_runs(F.col("words"), 2)).alias("phrase")).groupBy("day", "phrase").agg(F.count(F.lit(1)).alias("a"))
     number = F.unix_date("day")
     before = lambda *keys: Window.partitionBy(*keys).orderBy(number).rangeBetween(-days, -1)
     history = Window.partitionBy("phrase")
