@@ -139,6 +139,15 @@ def test_searches_go_on_at_the_next_cursor(spark, scratch):
     assert calls[:2] == [5, 5] and calls[-1] == 1  # nothing is fetched twice but the batch that failed
 
 
+def test_recorded_pages_are_not_shuffled_for_each_request(spark, capsys):
+    # A made-up page that is delivered twice.
+    lines = spark.createDataFrame([("a", 1, None, "{}"), ("a", 1, None, "{}")], "file_name string, line_no int, cursor string, line string")
+    found = searches.recorded(lines)(spark.createDataFrame([("a", None), ("b", None)], "file_name string, cursor string"))
+    found.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert [tuple(r) for r in found.collect()] == [("a", None, "{}")]
+
+
 def test_silver_daily_counts_update_past_days(spark, scratch):
     posts = spark.read.parquet(f"{_tables()}/silver_tweet.parquet")
     dates = sorted(r[0] for r in posts.select("process_date").distinct().collect())

@@ -18,10 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadlens.functions.pages import parse_page
 from threadlens.schemas import PAGE
-from threadlens.session import cut_lineage
+from threadlens.session import cut_lineage, new_run_dir
 
 REQUEST = "file_name string, cursor string, page_seq int, asked array<string>"
 DELIVERED = "delivered"
+# So many requests, of about a hundred bytes each, are sent to all tasks; more are shuffled with the pages.
+BROADCAST_REQUESTS = 500_000
 POST = ["id", "author_id", "conversation_id", "created_at", "text"]
 
 # Takes requests (file_name, cursor), returns (file_name, cursor, line): the pages that the service has for them.
@@ -35,11 +37,20 @@ def ask(searches: DataFrame, root: str) -> None:
 
 
 def recorded(lines: DataFrame) -> Fetch:
-    """A service that answers from recorded pages (file_name, line_no, cursor, line)."""
-    pages = lines.select("file_name", "line_no", "cursor", "line").dropDuplicates(["file_name", "line_no"])
+    """A service that answers from recorded pages (file_name, line_no, cursor, line).
+
+    The pages are written once, each line once.  A request then reads them
+    in place: the list of what is asked for goes to the pages, not the pages to the list.
+    """
+    spark = lines.sparkSession
+    path = new_run_dir(spark, "recorded-pages")
+    lines.select("file_name", "line_no", "cursor", "line").dropDuplicates(["file_name", "line_no"]).drop("line_no").write.parquet(path)
+    pages = spark.read.schema("file_name string, cursor string, line string").parquet(path)
 
     def fetch(requests: DataFrame) -> DataFrame:
         wanted = requests.select(F.col("file_name").alias("_file"), F.col("cursor").alias("_cursor"))
+        if wanted.count() <= BROADCAST_REQUESTS:
+            wanted = F.broadcast(wanted)
         return pages.join(wanted, (F.col("file_name") == F.col("_file")) & F.col("cursor").eqNullSafe(F.col("_cursor"))).select("file_name", "cursor", "line")
 
     return fetch
@@ -57,8 +68,10 @@ def start_search_stream(spark: SparkSession, fetch: Fetch, root: str) -> Streami
     def follow(batch: DataFrame, batch_id: int) -> None:
         asked = cut_lineage(batch.distinct())
         found = fetch(asked).groupBy("file_name", "cursor").agg(F.count(F.lit(1)).alias("n"), F.first("line").alias("line"))
-        found = found.select(F.col("file_name").alias("_file"), F.col("cursor").alias("_cursor"), "n", parse_page("line").alias("page"))
+        found = found.select(F.col("file_name").alias("_file"), F.col("cursor").alias("_cursor"), "n", "line")
         answered = asked.join(found, (F.col("file_name") == F.col("_file")) & F.col("cursor").eqNullSafe(F.col("_cursor")), "left")
+        # Parsed only now: lines are smaller to shuffle than what they hold.
+        answered = answered.withColumn("page", parse_page("line"))
         status = (
             F.when(F.col("n").isNull(), "broken")
             .when((F.col("n") > 1) | F.coalesce(F.array_contains("asked", F.col("cursor")), F.lit(False)), "repeated")
