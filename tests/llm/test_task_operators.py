@@ -249,3 +249,18 @@ def test_classifier_on_held_out_documents(spark, labelled, operator, label, thre
     assert np.mean([(r.score >= threshold) == r[label] for r in rows]) > 0.98
     empty = docs_of(spark, [(1, None, None, None), (2, "", None, None)])
     assert all(0 <= r.score <= 1 for r in operator.score(empty, operator.train(docs, labels.limit(0))).collect())
+
+
+def test_quality_is_learned_from_every_labelled_document(spark, monkeypatch):
+    # Made-up texts: one good document among many poor ones, dealt into several slots.
+    docs = docs_of(spark, [(i, "fine words here." if i == 7 else f"#### {i} $$$", None, None) for i in range(60)])
+    labels = docs.select("doc_id", (F.col("doc_id") == 7).cast("int").alias("quality"))
+    seen = []
+    monkeypatch.setattr(quality_ranking, "SLOT", 10)
+    monkeypatch.setattr(quality_ranking, "cut_lineage", lambda df, cut=quality_ranking.cut_lineage: seen.append(cut(df)) or seen[-1])
+    model = quality_ranking.train(docs, labels)
+    known = labels.where(~held_out(F.col("doc_id"))).count()
+    sides = seen[1].select(F.size("good"), F.size("poor")).collect()
+    assert seen[0].count() == known and sum(p for _, p in sides) == known - 1 and all(g for g, _ in sides)
+    scores = {r.doc_id: r.score for r in quality_ranking.score(docs, model).collect()}
+    assert [i for i, x in scores.items() if x >= quality_ranking.THRESHOLD] == [7]

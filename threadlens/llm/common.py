@@ -70,6 +70,12 @@ def draw(doc_id: str = "doc_id") -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(DRAWS))
 
 
+def known_labels(labels: DataFrame, label: str) -> DataFrame:
+    """(doc_id, label) of all labelled documents outside the held-out fifth; one with several labels counts as 1 if any of them is 1."""
+    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("doc_id is not null and label is not null")
+    return known.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("label").alias("label"))
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
     """(text, label) of at most ``size`` labelled documents outside the held-out fifth.
 
@@ -77,8 +83,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: i
     agree.  A document with several labels counts as 1 if any of them is 1.
     Only the bounded list of ids is broadcast; texts are not shuffled.
     """
-    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("doc_id is not null and label is not null")
-    known = known.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("label").alias("label"))
+    known = known_labels(labels, label)
     # Twice as many as needed are ranked, not all labels.
     upto = int(min(1.0, 2 * size / max(known.count(), 1)) * DRAWS)
     chosen = known.where(draw() < upto).orderBy(draw(), "doc_id").limit(size)
