@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pytest
 from conftest import data_dir
 
 from threadlens.operators import graph
@@ -71,6 +72,23 @@ def test_pagerank_matches_power_iteration(spark):
     assert max(abs(got[v] - r[idx[v]]) for v in nodes) < 1e-9
 
 
+def test_ranks_hold_when_links_of_one_account_are_dealt_over_parts(spark):
+    links = [("hub", f"a{i}", 1.0 + i % 3) for i in range(40)] + [(f"a{i}", "hub", 1.0) for i in range(0, 40, 2)] + [("a1", "a2", 2.0)]
+    edges = spark.createDataFrame(links, "src string, dst string, w double")
+    whole, dealt = ({r["node"]: r["rank"] for r in graph.pagerank(edges, edges_per_part=size).collect()} for size in (1000, 3))
+    out = {}
+    for src, _, w in links:
+        out[src] = out.get(src, 0.0) + w
+    rank = dict.fromkeys({v for src, dst, _ in links for v in (src, dst)}, 1 / 41)
+    for _ in range(300):
+        base = (0.15 + 0.85 * sum(r for v, r in rank.items() if v not in out)) / 41
+        moved = dict.fromkeys(rank, base)
+        for src, dst, w in links:
+            moved[dst] += 0.85 * rank[src] * w / out[src]
+        rank = moved
+    assert whole == pytest.approx(rank, abs=1e-9) and dealt == pytest.approx(rank, abs=1e-9)
+
+
 def test_long_chains_converge_in_few_rounds(spark, monkeypatch):
     rounds = []
     monkeypatch.setattr(graph, "cut_lineage", lambda df, cut=graph.cut_lineage: rounds.append(1) or cut(df))
