@@ -51,6 +51,24 @@ def test_file_counts(spark, scratch):
     assert sum(r["n_rows"] for r in clustered) == posts.count()
 
 
+def test_sized_export_shuffles_no_rows_into_its_files(spark, scratch, monkeypatch):
+    posts = spark.read.parquet(f"{_tables()}/silver_tweet.parquet").repartition(3)
+    plans = []
+    monkeypatch.setattr(lake, "_writer", lambda df, fmt, writer=lake._writer: plans.append(_plan(df)) or writer(df, fmt))
+    lake.export_sized(posts, f"{scratch}/sized", 4)
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    back = spark.read.parquet(f"{scratch}/sized")
+    sizes = [r["n_rows"] for r in lake.data_files(back).collect()]
+    assert len(sizes) == 4 and max(sizes) - min(sizes) <= 3
+    assert back.schema == posts.schema and back.exceptAll(posts).isEmpty() and posts.exceptAll(back).isEmpty()
+
+
+def test_sized_export_of_an_empty_table(spark, scratch):
+    lake.export_sized(spark.createDataFrame([], "id string, n long"), f"{scratch}/none", 5)
+    back = spark.read.parquet(f"{scratch}/none")
+    assert back.columns == ["id", "n"] and back.isEmpty()
+
+
 def test_sized_export_round_trip(spark):
     row = jobs.sized_export(spark, _tables()).first()
     assert (row["n_files"], row["n_rows"]) == (5, spark.read.parquet(f"{_tables()}/silver_tweet.parquet").count())

@@ -13,12 +13,15 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from threadlens.session import new_run_dir
+
 
 def _as_date(d: dt.date | str) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
@@ -186,8 +189,22 @@ def export_clustered(
 
 
 def export_sized(df: DataFrame, path: str, n_files: int, fmt: str = "parquet") -> None:
-    """Rebalance rows round-robin into exactly ``n_files`` files of similar size."""
-    _writer(df.repartition(n_files), fmt).mode("overwrite").save(path)
+    """Deal the rows in turn into exactly ``n_files`` files of similar size.
+
+    One task writes each file, so it has to read all of its rows.  They come to
+    it in compressed columns, by way of a new folder for each file under the
+    shared folder, which takes far fewer bytes than shuffled rows.
+    """
+    spark, share = df.sparkSession, "_export_file"
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # its number within the partition
+    dealt = df.withColumn(share, F.pmod(row + F.spark_partition_id(), F.lit(n_files)).cast("int"))
+    work = new_run_dir(spark, "export-parts")
+    dealt.write.option("compression", "zstd").partitionBy(share).parquet(work)
+    rows = spark.read.schema(dealt.schema).parquet(work)
+    files = [rows.where(F.col(share) == i).coalesce(1) for i in range(n_files)]
+    # A union of single partitions alone would run as one task; the scan that finds nothing keeps them apart.
+    apart = reduce(DataFrame.unionAll, files, rows.where(F.col(share) < 0)).drop(share)
+    _writer(apart, fmt).mode("overwrite").save(path)
 
 
 def data_files(df: DataFrame) -> DataFrame:
