@@ -63,6 +63,18 @@ def test_dates_without_the_account_keep_their_files(spark, scratch):
     assert all(erased == 0 for erased, _ in erase("work2").values()) and files(DAY) == after
 
 
+def test_each_page_is_edited_once(spark, scratch, monkeypatch):
+    lines = _lines(spark, ['{"data":[{"id":"1","author_id":"9"}]}', '{"data":[]}'])
+    land_lines(lines, f"{scratch}/bronze")
+    silver.transform(lines, [DAY], f"{scratch}/silver", f"{scratch}/quarantine")
+    plans = []
+    count = lambda rows, *args, counts=erasure._counts: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()) or counts(rows, *args)
+    monkeypatch.setattr(erasure, "_counts", count)
+    got = erasure.erase_account(spark, f"{scratch}/bronze", f"{scratch}/silver", f"{scratch}/gold", "9", "8", f"{scratch}/work").collect()
+    assert ("pages", DAY, 1, 2) in [tuple(r) for r in got]
+    assert not any("json" in plan.lower() for plan in plans)  # what is counted was written before
+
+
 def test_every_metric_is_kept_under_its_own_name(spark, scratch):
     metrics = {"like_count": 1, "Like_Count": 2, "text": 3, "a b.c`d": 4, "half": 0.5, "word": "6", "none": None, "process_date": 7}
     texts = [json.dumps({"data": [{"id": "1", "text": "t", "public_metrics": metrics}, {"id": "2"}], "includes": {"users": [{"id": "5", "verified": True}]}}), "{cut"]

@@ -5,11 +5,14 @@ Other accounts' replies to it stay.  Run dates without the account keep their fi
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.pages import page_is_valid, parse_page
 from threadlens.plans.gold import build_gold
+from threadlens.session import side_by_side
 from threadlens.sources.bronze import land_lines, read_landed
 from threadlens.sources.lake import existing_partitions, read_table, replace_partitions
 
@@ -26,6 +29,11 @@ def _edited(members: Column, name: str, elements: Column, kept: Column) -> Colum
     return F.when(elements.isNull(), members).otherwise(swap)
 
 
+def _may_name(account: str) -> Column:
+    """True for lines that can hold the account at all; its digits may also be written as \\u0030 to \\u0039."""
+    return F.col("line").contains(account) | F.col("line").contains("\\u003")
+
+
 def erase_from_pages(lines: DataFrame, account: str) -> DataFrame:
     """Landed lines without the account: ``line`` edited, or NULL where it has to go, and ``n_erased``.
 
@@ -34,9 +42,7 @@ def erase_from_pages(lines: DataFrame, account: str) -> DataFrame:
     the account in double quotes.  Lines without the account stay byte for byte.
     """
     objects = "map<string,variant>"
-    # Digits may also be written as \\u0030 to \\u0039.
-    suspect = F.col("line").contains(account) | F.col("line").contains("\\u003")
-    checked = lines.withColumn("_page", F.when(suspect, page_is_valid(parse_page("line"))))
+    checked = lines.withColumn("_page", F.when(_may_name(account), page_is_valid(parse_page("line"))))
     top = checked.withColumn("_top", F.when(F.col("_page"), F.try_variant_get(F.try_parse_json("line"), "$", objects)))
     parts = top.withColumn("_posts", F.try_variant_get(F.try_element_at("_top", F.lit("data")), "$", "array<variant>")).withColumn(
         "_inc", F.try_variant_get(F.try_element_at("_top", F.lit("includes")), "$", objects)
@@ -77,8 +83,14 @@ def erase_account(
     dataset (pages, posts, authors) and run date, those with nothing to erase included.
     Quarantined lines that name the account go too, if their table is given.
     """
-    pages = erase_from_pages(read_landed(spark, bronze_root), account)
-    report = _counts(pages, "pages", "extract_date", F.sum("n_erased"), F.count("line"))
+    landed = read_landed(spark, bronze_root)
+    named = [r[0] for r in landed.where(_may_name(account)).select("extract_date").distinct().collect()]
+    # Each page is edited once: what is written here is counted, and then replaces the old lines.
+    on_named = F.col("extract_date").isin(named)
+    erase_from_pages(landed.where(on_named), account).write.parquet(f"{work}/pages")
+    pages = spark.read.parquet(f"{work}/pages")
+    others = landed.where(~on_named).withColumn("n_erased", F.lit(0).cast("long"))
+    report = _counts(pages.unionByName(others), "pages", "extract_date", F.sum("n_erased"), F.count("line"))
     silver = {"posts": ("tweet", "author_id"), "authors": ("user", "id")}
     for dataset, (table, owner) in silver.items():
         own = F.col(owner).eqNullSafe(F.lit(account))
@@ -89,13 +101,14 @@ def erase_account(
     for dataset, date in report.where(F.col("n_erased") > 0).select("dataset", "run_date").collect():
         touched.setdefault(dataset, []).append(date)
 
+    steps = []
     if dates := touched.get("pages"):
         left = pages.where(F.col("extract_date").isin(dates) & F.col("line").isNotNull()).drop("n_erased")
-        left.write.parquet(f"{work}/pages")
-        land_lines(spark.read.parquet(f"{work}/pages"), bronze_root, spark.createDataFrame([(d,) for d in dates], "extract_date date"))
+        steps.append(partial(land_lines, left, bronze_root, spark.createDataFrame([(d,) for d in dates], "extract_date date")))
     for dataset, (table, owner) in silver.items():
         if dates := touched.get(dataset):
-            _drop_rows(spark, f"{silver_root}/{table}", F.col(owner).eqNullSafe(F.lit(account)), dates, f"{work}/{table}")
+            steps.append(partial(_drop_rows, spark, f"{silver_root}/{table}", F.col(owner).eqNullSafe(F.lit(account)), dates, f"{work}/{table}"))
+    side_by_side(*steps)
     if quarantine_root and existing_partitions(spark, quarantine_root, "process_date"):
         named = F.coalesce(F.col("line").contains(f'"{account}"'), F.lit(False))
         dates = [r[0] for r in read_table(spark, quarantine_root).where(named).select("process_date").distinct().collect()]
